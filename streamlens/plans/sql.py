@@ -1,0 +1,5 @@
+"""DuckDB SQL stating what each job returns, used to check the Spark jobs on small tables."""
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
