@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import aggregates, bloom, changelog, hash_sink, records
 from streamlens.plans.common import arrival_buckets, topic
+from streamlens.plans.sqltext import parsed_activity_sql, records_sql, split_sql, int_sql
 
 ACTIVITY_HASH = "ACTIVITY_UID"
 
@@ -80,3 +81,38 @@ def activity_province_hash(spark: SparkSession, data_dir: str) -> DataFrame:
         hash_sink.composite_field(F.col("aid"), F.col("province")), F.col("uid"),
         order=[F.col("arrival_ts"), F.col("kafka_partition"), F.col("kafka_offset")])
     return hash_sink.latest_per_field(writes)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ACTIVITY_EVENTS_SQL = parsed_activity_sql()
+
+ACTIVITY_REJECTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, line,
+       CASE WHEN line IS NULL THEN 'null' WHEN len(f) < 5 THEN 'fields' ELSE 'type' END AS reason
+FROM (SELECT *, {split_sql('line', ',')} AS f FROM ({records_sql('activity_log')}))
+WHERE line IS NULL OR len(f) < 5 OR {int_sql('f[4]')} IS NULL"""
+
+USERS_PER_ACTIVITY_SQL = f"""
+SELECT aid, type, count(DISTINCT uid) AS users FROM ({parsed_activity_sql()}) GROUP BY aid, type"""
+
+USERS_PER_ACTIVITY_EACH_SQL = f"""
+SELECT kafka_partition, kafka_offset, aid, type,
+       CAST(sum(first_seen) OVER (PARTITION BY aid, type
+                                  ORDER BY arrival_ts, kafka_partition, kafka_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+       AS users
+FROM (SELECT *, CASE WHEN row_number() OVER (PARTITION BY aid, type, uid
+                     ORDER BY arrival_ts, kafka_partition, kafka_offset) = 1
+                     THEN 1 ELSE 0 END AS first_seen
+      FROM ({parsed_activity_sql()}))"""
+
+ACTIVITY_USERS_HASH_SQL = f"""
+SELECT 'ACTIVITY_UID' AS hash_key, aid || '_' || CAST(type AS VARCHAR) AS field,
+       CAST(count(DISTINCT uid) AS VARCHAR) AS value
+FROM ({parsed_activity_sql()}) GROUP BY aid, type"""
+
+ACTIVITY_PROVINCE_HASH_SQL = f"""
+SELECT 'ACTIVITY_UID' AS hash_key, aid || '_' || province AS field,
+       arg_max({{'v': uid}}, (arrival_ts, kafka_partition, kafka_offset)).v AS value
+FROM ({parsed_activity_sql()}) GROUP BY aid || '_' || province"""

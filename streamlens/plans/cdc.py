@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import cdc, records
 from streamlens.plans.common import arrival_buckets, topic
+from streamlens.plans.sqltext import changes_sql, parsed_activity_sql, records_sql
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +82,62 @@ def named_activity_users(spark: SparkSession, data_dir: str) -> DataFrame:
     e = enriched_events(spark, data_dir)
     return (e.select("aname", "type", "uid").distinct()
             .groupBy("aname", "type").agg(F.count(F.lit(1)).alias("users")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CHANGES_SQL = changes_sql()
+
+CHANGE_REJECTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, payload,
+       CASE WHEN payload IS NULL THEN 'null'
+            WHEN NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'json'
+            ELSE 'data' END AS reason
+FROM ({records_sql('activity_cdc', 'payload')})
+WHERE payload IS NULL OR NOT json_valid(payload) OR json_type(payload) <> 'OBJECT'
+   OR (lower(json_extract_string(payload, '$.type')) IN ('insert', 'update', 'delete')
+       AND coalesce(json_type(json_extract(payload, '$.data')), 'NULL') = 'NULL')"""
+
+_LAST_CHANGE = f"""
+SELECT aid, arg_max({{'n': aname}}, (arrival_ts, kafka_partition, kafka_offset, pos)).n AS aname,
+       arg_max(lower(op) <> 'delete', (arrival_ts, kafka_partition, kafka_offset, pos)) AS present
+FROM ({changes_sql()}) WHERE aid IS NOT NULL __CUTOFF__ GROUP BY aid"""
+
+CURRENT_DIMENSION_SQL = f"""
+SELECT aid, aname FROM ({_LAST_CHANGE.replace('__CUTOFF__', '')}) WHERE present"""
+
+DIMENSION_AS_OF_SQL = f"""
+SELECT aid, aname FROM ({_LAST_CHANGE.replace('__CUTOFF__', '''AND epoch_us(arrival_ts) <= (
+    SELECT (min(epoch_us(arrival_ts)) + max(epoch_us(arrival_ts))) // 2 FROM activity_cdc)''')})
+WHERE present"""
+
+NAME_VERSIONS_SQL = f"""
+SELECT aid,
+       row_number() OVER w AS version,
+       lower(op) <> 'delete' AS present,
+       CASE WHEN lower(op) <> 'delete' THEN aname END AS aname,
+       arrival_ts AS valid_from,
+       lead(arrival_ts) OVER w AS valid_to
+FROM ({changes_sql()}) WHERE aid IS NOT NULL
+WINDOW w AS (PARTITION BY aid ORDER BY arrival_ts, kafka_partition, kafka_offset, pos)"""
+
+_ENRICHED = f"""
+SELECT e.kafka_partition, e.kafka_offset, e.uid, e.aid, e.type, e.time, e.province,
+       CASE WHEN c.present THEN c.aname END AS aname
+FROM ({parsed_activity_sql()}) e
+ASOF LEFT JOIN (
+    SELECT aid, arrival_ts,
+           arg_max({{'n': aname}}, (kafka_partition, kafka_offset, pos)).n AS aname,
+           arg_max(lower(op) <> 'delete', (kafka_partition, kafka_offset, pos)) AS present
+    FROM ({changes_sql()}) WHERE aid IS NOT NULL GROUP BY aid, arrival_ts) c
+ON e.aid = c.aid AND e.arrival_ts >= c.arrival_ts"""
+
+ENRICHED_EVENTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, uid, aname, time, province FROM ({_ENRICHED})"""
+
+ENRICH_MISS_COUNT_SQL = f"""
+SELECT aid, count(*) AS events, count(*) FILTER (WHERE aname IS NULL) AS missed
+FROM ({_ENRICHED}) GROUP BY aid"""
+
+NAMED_ACTIVITY_USERS_SQL = f"""
+SELECT aname, type, count(DISTINCT uid) AS users FROM ({_ENRICHED}) GROUP BY aname, type"""

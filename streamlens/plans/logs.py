@@ -12,6 +12,7 @@ from streamlens.operators import aggregates
 from streamlens.sources import logs
 from streamlens.sources.topics import distinct_records
 from streamlens.plans.common import topic
+from streamlens.plans.sqltext import tokens_sql
 
 
 def tailed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,47 @@ def topics_once(spark: SparkSession, data_dir: str,
             F.lit(name).alias("topic"), "kafka_partition", "kafka_offset", "arrival_ts",
             F.col(value).alias("value")), ["topic", "kafka_partition", "kafka_offset"]))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Whole files are assembled and cut in one pass here; fine for checking small inputs.
+
+_FILE_PIECES = r"""
+SELECT file_name, i AS piece_no, piece,
+       CAST(sum(strlen(piece)) OVER (PARTITION BY file_name ORDER BY i
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+       AS end_offset,
+       regexp_matches(piece, '[\r\n]$') AS terminated
+FROM (SELECT file_name, pieces[i] AS piece, i
+      FROM (SELECT file_name, pieces, unnest(range(1, len(pieces) + 1)) AS i
+            FROM (SELECT file_name,
+                         regexp_extract_all(content, '[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+$') AS pieces
+                  FROM (SELECT file_name,
+                               decode(unhex(string_agg(hex(data), '' ORDER BY chunk_no))) AS content
+                        FROM (SELECT DISTINCT file_name, chunk_no, data FROM log_chunks)
+                        GROUP BY file_name))))"""
+
+_FILE_LINES = rf"""
+SELECT file_name, piece_no AS line_no, end_offset, terminated,
+       regexp_replace(piece, '(\r\n|\r|\n)$', '') AS line
+FROM ({_FILE_PIECES})"""
+
+TAILED_LINES_SQL = rf"""
+SELECT regexp_replace(file_name, '\.[^.]*$', '') AS source_id, end_offset AS "offset", line
+FROM ({_FILE_LINES}) WHERE terminated AND regexp_matches(line, '[^\s]')"""
+
+LANDED_LINES_SQL = f"""
+SELECT file_name, line_no, line FROM ({_FILE_LINES}) WHERE terminated OR line <> ''"""
+
+LOG_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count
+FROM ({tokens_sql("SELECT 0 AS kafka_partition, 0 AS kafka_offset, NULL AS arrival_ts, line "
+                  "FROM (" + TAILED_LINES_SQL + ")")})
+GROUP BY word"""
+
+TOPICS_ONCE_SQL = """
+SELECT DISTINCT 'activity_log' AS topic, kafka_partition, kafka_offset, arrival_ts, line AS value
+FROM activity_log
+UNION ALL
+SELECT DISTINCT 'word_lines' AS topic, kafka_partition, kafka_offset, arrival_ts, line AS value
+FROM word_lines"""

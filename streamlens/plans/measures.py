@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import changelog, hash_sink, records, windows
 from streamlens.plans.common import arrival_buckets, topic
+from streamlens.plans.sqltext import (int_sql, parsed_pair_sql, parsed_timed_sql, records_sql,
+                                      split_sql)
 
 LAST_READING_HASH = "meter_last"
 
@@ -104,3 +106,108 @@ def count_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = topic(spark, data_dir, "number_lines")
     n = records.parse_int_or_zero(raw, dedupe=False)
     return windows.count_window_sum(n, arrival_buckets(raw), size=5)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MEASURES_SQL = parsed_pair_sql("measure_lines", ",", "key", "value")
+
+TIMED_EVENTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, arrival_ts, event_ts, key, value FROM ({parsed_timed_sql()})"""
+
+NUMBERS_OR_ZERO_SQL = f"""
+SELECT kafka_partition, kafka_offset, arrival_ts, coalesce({int_sql('line')}, 0) AS value
+FROM ({records_sql('number_lines')})"""
+
+
+def _rejects(table: str, sep: str, min_fields: int, time_check: bool) -> str:
+    time_reason = (f"WHEN {int_sql('f[1]', 'BIGINT')} IS NULL THEN 'time' " if time_check else "")
+    value_field = "f[3]" if time_check else "f[2]"
+    return f"""
+    SELECT '{table}' AS source, kafka_partition, kafka_offset, line,
+           CASE WHEN len(f) < {min_fields} THEN 'fields' {time_reason}ELSE 'value' END AS reason
+    FROM (SELECT *, {split_sql('line', sep)} AS f FROM ({records_sql(table)}))
+    WHERE len(f) < {min_fields} {f"OR {int_sql('f[1]', 'BIGINT')} IS NULL" if time_check else ""}
+       OR {int_sql(value_field)} IS NULL"""
+
+
+LINE_REJECTS_SQL = " UNION ALL ".join([
+    _rejects("measure_lines", ",", 2, False),
+    _rejects("timed_lines", ",", 3, True),
+    _rejects("tally_lines", " ", 2, False)])
+
+_ARRIVAL = "arrival_ts, kafka_partition, kafka_offset"
+
+MEASURE_RUNNING_SUM_SQL = f"""
+SELECT kafka_partition, kafka_offset, key,
+       CAST(sum(value) OVER (PARTITION BY key ORDER BY {_ARRIVAL}
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
+FROM ({MEASURES_SQL})"""
+
+MEASURE_UPSERTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, key, total FROM (
+    SELECT *, CAST(sum(value) OVER w AS BIGINT) AS total, row_number() OVER w AS n
+    FROM ({MEASURES_SQL})
+    WINDOW w AS (PARTITION BY key ORDER BY {_ARRIVAL}
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE n = 1 OR value <> 0"""
+
+LAST_READING_HASH_SQL = f"""
+SELECT 'meter_last' AS hash_key, key AS field,
+       CAST(arg_max({{'v': value}}, ({_ARRIVAL})).v AS VARCHAR) AS value
+FROM ({MEASURES_SQL}) GROUP BY key"""
+
+TUMBLING_WINDOW_SUM_SQL = f"""
+SELECT key, make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS total
+FROM (SELECT *, (epoch_us(arrival_ts) // 5000000) * 5000000 AS s FROM ({MEASURES_SQL}))
+GROUP BY key, s"""
+
+SLIDING_WINDOW_SUM_SQL = f"""
+SELECT key, make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS total
+FROM (SELECT *, (epoch_us(arrival_ts) // 5000000) * 5000000 - d AS s
+      FROM ({MEASURES_SQL}), (VALUES (0), (5000000)) AS t(d))
+GROUP BY key, s"""
+
+SESSION_WINDOW_SUM_SQL = f"""
+SELECT key, min(arrival_ts) AS window_start,
+       make_timestamp(max(epoch_us(arrival_ts)) + 10000000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS total
+FROM (SELECT *, sum(new_session) OVER (PARTITION BY key ORDER BY {_ARRIVAL}
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM (SELECT *, CASE WHEN epoch_us(arrival_ts) - lag(epoch_us(arrival_ts)) OVER
+                                (PARTITION BY key ORDER BY {_ARRIVAL}) <= 10000000
+                           THEN 0 ELSE 1 END AS new_session
+            FROM ({MEASURES_SQL})))
+GROUP BY key, sid"""
+
+_WATERMARKED = f"""
+SELECT *, max(ms) OVER (ORDER BY {_ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+          - 1000 AS wm_ms
+FROM ({parsed_timed_sql()})"""
+
+_PAIRS = f"""
+SELECT *, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 10000) * 1000) AS window_end,
+       coalesce(wm_ms >= s + 10000 - 1, false) AS late
+FROM (SELECT *, ms - ((ms % 5000) + 5000) % 5000 - d AS s
+      FROM ({_WATERMARKED}), (VALUES (0), (5000)) AS t(d))"""
+
+ON_TIME_WINDOWS_SQL = f"""
+SELECT kafka_partition, kafka_offset, key, value, window_start, window_end
+FROM ({_PAIRS}) WHERE NOT late"""
+
+LATE_EVENT_REPORT_SQL = f"""
+SELECT kafka_partition, kafka_offset, key, any_value(event_ts) AS event_ts,
+       any_value(make_timestamp(wm_ms * 1000)) AS watermark,
+       CAST(count(*) FILTER (WHERE late) AS INTEGER) AS windows_missed
+FROM ({_PAIRS}) GROUP BY kafka_partition, kafka_offset, key"""
+
+EVENT_SLIDING_WINDOW_SUM_SQL = f"""
+SELECT key, window_start, window_end, CAST(sum(value) AS BIGINT) AS total
+FROM ({_PAIRS}) WHERE NOT late GROUP BY key, window_start, window_end"""
+
+COUNT_WINDOW_SUM_SQL = f"""
+SELECT (rn - 1) // 5 AS window_id, CAST(sum(value) AS BIGINT) AS total
+FROM (SELECT *, row_number() OVER (ORDER BY {_ARRIVAL}) AS rn FROM ({NUMBERS_OR_ZERO_SQL}))
+GROUP BY (rn - 1) // 5 HAVING count(*) = 5"""

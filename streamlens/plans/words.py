@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.functions import space_tokens
 from streamlens.operators import aggregates, changelog, records
 from streamlens.plans.common import arrival_buckets, topic
+from streamlens.plans.sqltext import parsed_pair_sql, records_sql, tokens_sql
 
 WORD_COUNT_HASH = "world_count"
 
@@ -76,3 +77,52 @@ def tally_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = topic(spark, data_dir, "tally_lines")
     t = records.parse_tally(raw, dedupe=False)
     return changelog.upserts(t, arrival_buckets(raw), "word", "cnt", "counts")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LINES = records_sql("word_lines")
+_ARRIVAL = "arrival_ts, kafka_partition, kafka_offset"
+
+TOKENS_SQL = f"SELECT kafka_partition, kafka_offset, pos, word FROM ({tokens_sql(_LINES)})"
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM ({tokens_sql(_LINES)}) GROUP BY word"
+
+WORD_COUNT_HASH_SQL = f"""
+SELECT 'world_count' AS hash_key, word AS field, CAST(count(*) AS VARCHAR) AS value
+FROM ({tokens_sql(_LINES)}) GROUP BY word"""
+
+LINE_COUNT_SQL = f"""
+SELECT line, count(*) AS count FROM ({_LINES}) WHERE line IS NOT NULL GROUP BY line"""
+
+KEYED_LINE_COUNT_SQL = f"""
+SELECT kafka_partition, kafka_offset, line,
+       row_number() OVER (PARTITION BY line ORDER BY {_ARRIVAL}) AS count
+FROM ({_LINES}) WHERE line IS NOT NULL"""
+
+STREAM_WORD_COUNT_SQL = f"""
+SELECT kafka_partition, kafka_offset, pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY {_ARRIVAL}, pos) AS count
+FROM ({tokens_sql(_LINES)})"""
+
+TALLIES_SQL = parsed_pair_sql("tally_lines", " ", "word", "cnt")
+
+TALLY_GROUP_SUM_SQL = f"""
+SELECT word, CAST(sum(cnt) AS BIGINT) AS counts FROM ({TALLIES_SQL}) GROUP BY word"""
+
+_TALLY_STEPS = f"""
+SELECT *, CAST(sum(cnt) OVER w AS BIGINT) AS total, row_number() OVER w AS n
+FROM ({TALLIES_SQL})
+WINDOW w AS (PARTITION BY word ORDER BY {_ARRIVAL}
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+TALLY_CHANGELOG_SQL = f"""
+SELECT kafka_partition, kafka_offset, true AS is_add, word, total AS counts
+FROM ({_TALLY_STEPS}) WHERE n = 1 OR cnt <> 0
+UNION ALL
+SELECT kafka_partition, kafka_offset, false AS is_add, word, total - cnt AS counts
+FROM ({_TALLY_STEPS}) WHERE n > 1 AND cnt <> 0"""
+
+TALLY_UPSERTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, word, total AS counts
+FROM ({_TALLY_STEPS}) WHERE n = 1 OR cnt <> 0"""
