@@ -11,26 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EMPTY = F.array().cast("array<string>")
-
-
-def _quoted(sep: str) -> str:
-    return "\\Q" + sep + "\\E"
-
 
 def java_split(line: Column, sep: str = ",") -> Column:
-    """Fields of ``line`` split at every ``sep``; null stays null.
+    """Fields of ``line`` split at every ``sep`` (one character); null stays null.
 
     ``"a,,b,,"`` gives ``["a", "", "b"]``, ``""`` gives ``[""]`` and ``",,"`` gives ``[]``.  No quoting
-    and no trimming: spaces and carriage returns stay part of their field.
+    and no trimming: spaces and carriage returns stay part of their field.  Trailing separators are
+    cut with ``rtrim`` and the split itself is a plain one-character split (no regular expression
+    work), so the parse costs about as much as reading the column.
     """
-    q = _quoted(sep)
-    stripped = F.regexp_replace(line, "(?:" + q + ")+\\z", "")
+    if len(sep) != 1:
+        raise ValueError("separator must be a single character")
+    stripped = F.rtrim(line, F.lit(sep))
+    pattern = sep if sep not in ".$|()[]{}^?*+\\" else "\\" + sep
     return (
-        F.when(line.isNull(), F.lit(None).cast("array<string>"))
-        .when(line == "", F.array(F.lit("")))
-        .when(stripped == "", _EMPTY)
-        .otherwise(F.split(stripped, q, -1))
+        F.when(line == "", F.array(F.lit("")))
+        .when(stripped == "", F.array().cast("array<string>"))
+        .otherwise(F.split(stripped, pattern, -1))
     )
 
 

@@ -85,7 +85,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
 
     ``bucket`` is a bucket expression (see ``plan_time_buckets``) or the name of a column that
     already holds one.  ``dedupe_on`` lists columns that, with the keys and bucket, identify a
-    record: copies are dropped right after the exchange, without a shuffle of their own.  Pass
+    record whose copies are identical rows: copies are dropped right after the exchange, without a
+    shuffle of their own.  Pass
     ``repartition=False`` when ``df`` is already hash-partitioned by ``keys`` and the bucket column
     (for example the output of an earlier scan with the same keys).
     """
@@ -94,11 +95,18 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
     else:
         d = df.withColumn(BUCKET, bucket)
     part = list(keys) + [BUCKET]
+    # The join below would infer these not-null filters and push them into one branch only;
+    # stating them up front keeps both branches identical, so the exchange is computed once and
+    # reused by the summary.
+    d = d.where(F.col(BUCKET).isNotNull())
+    for k in keys:
+        d = d.where(F.col(k).isNotNull())
     if repartition or dedupe_on:
         if repartition:
             d = d.repartition(*part)
         if dedupe_on:
-            d = d.dropDuplicates(part + list(dedupe_on))
+            # Copies are identical rows: a hash distinct, clustered by the exchange above.
+            d = d.distinct()
 
     # Values are materialised as columns once, so summary and finishing window share them.
     vals = {s.name: f"_v_{i}" for i, s in enumerate(scans)}

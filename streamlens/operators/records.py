@@ -16,6 +16,8 @@ from streamlens.functions import java_split, space_tokens, strict_int, strict_lo
 from streamlens.sources.topics import distinct_records
 
 META = ["kafka_partition", "kafka_offset", "arrival_ts"]
+# Largest epoch-millisecond magnitude that still fits a microsecond timestamp.
+MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
 def _fail_on_reason(df: DataFrame, what: str) -> DataFrame:
@@ -25,6 +27,16 @@ def _fail_on_reason(df: DataFrame, what: str) -> DataFrame:
     ).drop("_checked")
 
 
+def _with_fields(records: DataFrame, fields: Column) -> DataFrame:
+    """``records`` plus ``_f``, the split fields, computed exactly once per row.
+
+    The split is produced by a one-row ``inline`` generator: the optimizer cannot push the
+    accept/reject filter below a generator, so it never copies the split expression into the
+    filter condition (which would re-run it for every check).
+    """
+    return records.select("*", F.inline(F.array(F.struct(fields.alias("_f")))))
+
+
 def _reason(checks: list[tuple[Column, str]]) -> Column:
     out = None
     for cond, name in checks:
@@ -36,8 +48,7 @@ def _reason(checks: list[tuple[Column, str]]) -> Column:
 
 def classify_activity(records: DataFrame, line: str = "line") -> DataFrame:
     """Activity records with their parsed fields and ``reason`` (null, 'null', 'fields' or 'type')."""
-    fields = java_split(F.col(line), ",")
-    typed = records.select(*records.columns, fields.alias("_f"))
+    typed = _with_fields(records, java_split(F.col(line), ","))
     typ = strict_int(F.get("_f", 3))
     typed = typed.select(*records.columns, "_f", typ.alias("_type"))
     return typed.withColumn("reason", _reason([
@@ -79,8 +90,7 @@ def activity_quarantine(records: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def classify_pair(records: DataFrame, sep: str = ",", line: str = "line") -> DataFrame:
     """Two-field records (``key<sep>value``) with ``_f``, ``_value`` and ``reason``."""
-    fields = java_split(F.col(line), sep)
-    typed = records.select(*records.columns, fields.alias("_f"))
+    typed = _with_fields(records, java_split(F.col(line), sep))
     typed = typed.select(*records.columns, "_f", strict_int(F.get("_f", 1)).alias("_value"))
     return typed.withColumn("reason", _reason([
         (F.col(line).isNull(), "null"),
@@ -110,15 +120,15 @@ def parse_tally(records: DataFrame, dedupe: bool = True, on_error: str = "drop")
 
 def classify_timed(records: DataFrame, line: str = "line") -> DataFrame:
     """Timed records with ``_f``, ``_ms``, ``_value`` and ``reason`` ('fields', 'time', 'value')."""
-    fields = java_split(F.col(line), ",")
-    typed = records.select(*records.columns, fields.alias("_f"))
+    typed = _with_fields(records, java_split(F.col(line), ","))
     typed = typed.select(*records.columns, "_f",
                          strict_long(F.get("_f", 0)).alias("_ms"),
                          strict_int(F.get("_f", 2)).alias("_value"))
     return typed.withColumn("reason", _reason([
         (F.col(line).isNull(), "null"),
         (F.size("_f") < 3, "fields"),
-        (F.col("_ms").isNull(), "time"),
+        # Also rejected: 64-bit values whose microseconds overflow a timestamp.
+        (F.col("_ms").isNull() | (F.abs(F.col("_ms")) > MAX_EPOCH_MS), "time"),
         (F.col("_value").isNull(), "value"),
     ]))
 

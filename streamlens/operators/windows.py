@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from streamlens.operators.ordered import Scan, ordered_scan
 
 RECORD = ["kafka_partition", "kafka_offset"]
-ARRIVAL = [F.col("arrival_ts"), F.col("kafka_partition"), F.col("kafka_offset")]
+ARRIVAL_COLUMNS = ["arrival_ts", "kafka_partition", "kafka_offset"]
+
+
+def _arrival() -> list[Column]:
+    return [F.col(c) for c in ARRIVAL_COLUMNS]
 
 
 def _window_sum(df: DataFrame, key: str, win: Column, value: str, out: str) -> DataFrame:
@@ -47,14 +51,14 @@ def session_sum(df: DataFrame, bucket: Column | str, gap_seconds: int = 10,
     each record's previous time (a session starts after a larger gap) and then its session start.
     """
     gap_us = gap_seconds * 1_000_000
-    prev = ordered_scan(df, [key], ARRIVAL, bucket,
+    prev = ordered_scan(df, [key], _arrival(), bucket,
                         [Scan("_prev", "max_before", F.col("arrival_ts"))],
                         dedupe_on=RECORD if dedupe else None)
     starts = prev.withColumn(
         "_start", F.when(F.col("_prev").isNull()
                          | ((F.unix_micros("arrival_ts") - F.unix_micros("_prev")) > gap_us),
                          F.col("arrival_ts")))
-    sess = ordered_scan(starts, [key], ARRIVAL, "_bucket",
+    sess = ordered_scan(starts, [key], _arrival(), "_bucket",
                         [Scan("_session", "last", F.col("_start"))], repartition=False)
     return (sess.groupBy(key, "_session")
             .agg(F.max("arrival_ts").alias("_last"),
@@ -72,7 +76,7 @@ def with_watermark_before(df: DataFrame, bucket: Column | str, delay_ms: int = 1
     A global running maximum: buckets of arrival time are scanned in parallel and only the
     per-bucket maxima pass through one small window.
     """
-    scanned = ordered_scan(df, [], ARRIVAL, bucket,
+    scanned = ordered_scan(df, [], _arrival(), bucket,
                            [Scan("_max_before", "max_before", F.col(event_time))],
                            dedupe_on=RECORD if dedupe else None)
     return scanned.withColumn(
@@ -106,6 +110,19 @@ def late_windows(with_wm: DataFrame, size_ms: int = 10_000, slide_ms: int = 5_00
                     (~closed).alias("on_time")).drop("_w")
 
 
+def windows_missed(size_ms: int = 10_000, slide_ms: int = 5_000,
+                   event_time: str = "event_ts", watermark: str = "watermark") -> Column:
+    """How many of the windows holding ``event_time`` had closed for the record's watermark.
+
+    A per-row expression (no explode, no shuffle): 0, 1 or 2 for 10 s windows every 5 s.
+    """
+    wm = F.col(watermark)
+    return F.aggregate(
+        _sliding_bounds(event_time, size_ms, slide_ms), F.lit(0),
+        lambda acc, w: acc + F.when(
+            wm.isNotNull() & (wm >= w["end"] - F.expr("INTERVAL 1 MILLISECOND")), 1).otherwise(0))
+
+
 def event_window_sum(on_time_rows: DataFrame, key: str = "key", value: str = "value",
                      out: str = "total") -> DataFrame:
     """Sum per key and event-time window of the on-time (record, window) rows."""
@@ -121,7 +138,7 @@ def count_window_sum(df: DataFrame, bucket: Column | str, size: int = 5, value:
     then numbering inside each bucket); windows then group by ``(row - 1) div size`` and only
     complete windows are kept.
     """
-    numbered = ordered_scan(df, [], ARRIVAL, bucket,
+    numbered = ordered_scan(df, [], _arrival(), bucket,
                             [Scan("_rn", "sum", F.lit(1).cast("bigint"))],
                             dedupe_on=RECORD if dedupe else None)
     return (numbered.groupBy(F.floor((F.col("_rn") - 1) / size).cast("bigint").alias("window_id"))

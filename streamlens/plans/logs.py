@@ -40,7 +40,7 @@ def topics_once(spark: SparkSession, data_dir: str,
         value = "payload" if "payload" in raw.columns else "line"
         parts.append(distinct_records(raw.select(
             F.lit(name).alias("topic"), "kafka_partition", "kafka_offset", "arrival_ts",
-            F.col(value).alias("value")), ["topic", "kafka_partition", "kafka_offset"]))
+            F.col(value).alias("value"))))
     return reduce(DataFrame.unionByName, parts)
 
 

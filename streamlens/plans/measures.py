@@ -91,9 +91,9 @@ def on_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per timed event: the watermark it met and how many of its two windows it missed."""
-    rows = windows.late_windows(_timed_with_watermark(spark, data_dir), 10_000, 5_000)
-    return (rows.groupBy("kafka_partition", "kafka_offset", "key", "event_ts", "watermark")
-            .agg(F.count(F.when(~F.col("on_time"), 1)).cast("int").alias("windows_missed")))
+    return _timed_with_watermark(spark, data_dir).select(
+        "kafka_partition", "kafka_offset", "key", "event_ts", "watermark",
+        windows.windows_missed(10_000, 5_000).alias("windows_missed"))
 
 
 def event_sliding_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:

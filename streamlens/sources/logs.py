@@ -24,7 +24,7 @@ _TERMINATOR = "(?:\\r\\n|\\r|\\n)\\z"
 
 def distinct_writes(chunks: DataFrame) -> DataFrame:
     """One row per write: repeated ``(file_name, chunk_no)`` rows collapse."""
-    return chunks.dropDuplicates(["file_name", "chunk_no"])
+    return chunks.distinct()
 
 
 def assemble_lines(chunks: DataFrame) -> DataFrame:

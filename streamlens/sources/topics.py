@@ -24,12 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per record: redelivered copies (identical rows sharing the record key) collapse.
+    """One row per record: redelivered copies collapse.
 
-    Planned as a hash aggregate on the record key with a map-side partial step, so local copies
-    never cross the network and the exchange is spread evenly (offsets are unique per partition).
+    Copies of a record are identical rows, so this is ``distinct()``: a hash aggregate keyed by
+    the whole row with a map-side partial step (local copies never cross the network) and no sort.
+    ``key`` restricts the comparison to those columns when rows may differ (``dropDuplicates``).
     """
-    return df.dropDuplicates(key or RECORD_KEY)
+    return df.dropDuplicates(key) if key else df.distinct()
 
 
 def arrival_order(*extra: str) -> list[Column]:
