@@ -12,7 +12,17 @@ def topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+# Session setting that overrides the rows per time bucket of ordered scans.
+ROWS_PER_BUCKET_CONF = "streamlens.rowsPerBucket"
+
+
 def arrival_buckets(raw: DataFrame, rows_per_bucket: int | None = None) -> Column:
-    """Time buckets of ``arrival_ts`` sized to the raw topic (see ``ordered_scan``)."""
-    return plan_time_buckets(raw.select("arrival_ts"), "arrival_ts",
-                             rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)
+    """Time buckets of ``arrival_ts`` sized to the raw topic (see ``ordered_scan``).
+
+    The size comes from the argument, else the session setting ``streamlens.rowsPerBucket``,
+    else ``DEFAULT_ROWS_PER_BUCKET``.
+    """
+    if rows_per_bucket is None:
+        conf = raw.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
+        rows_per_bucket = int(conf) if conf else DEFAULT_ROWS_PER_BUCKET
+    return plan_time_buckets(raw.select("arrival_ts"), "arrival_ts", rows_per_bucket)
