@@ -38,4 +38,5 @@ def scratch():
 def rows(df, cols=None):
     """Sorted tuples of a DataFrame, for order-free comparison."""
     cols = cols or df.columns
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()),
+                  key=lambda t: [(v is None, v if v is not None else "") for v in t])
