@@ -43,8 +43,9 @@ def assemble_lines(chunks: DataFrame) -> DataFrame:
         "file_name", "chunk_no", "_len",
         F.coalesce(F.sum("_len").over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_start"),
-        ((F.substring("_s", -1, 1) == "\r")
-         & (F.lead(F.substring("_s", 1, 1)).over(by_file) == "\n")).alias("_cr_open"))
+        F.coalesce((F.substring("_s", -1, 1) == "\r")
+                   & (F.lead(F.substring("_s", 1, 1)).over(by_file) == "\n"),
+                   F.lit(False)).alias("_cr_open"))
 
     pieces = (writes.join(meta.drop("_len"), ["file_name", "chunk_no"])
               .select("file_name", "chunk_no", "_start", "_len", "_cr_open",
