@@ -33,7 +33,8 @@ def load_settings(path: str) -> dict:
 
     Keys: ``source`` (``{"format": "kafka", "servers", "topics", "group"}`` or
     ``{"format": "parquet", "path"}``), ``output`` (folder of the result tables),
-    optional ``checkpoint`` (defaults to a folder under ``spark.checkpoint.dir``), ``trigger``
+    optional ``checkpoint`` (root of the queries' checkpoint folders; defaults to a folder under
+    ``spark.checkpoint.dir``), ``trigger``
     (``"available_now"`` or an interval such as ``"10 seconds"``) and ``copy_horizon``.
     """
     with open(path, encoding="utf-8") as fh:
@@ -58,7 +59,9 @@ def topic_stream(spark: SparkSession, source: dict) -> DataFrame:
 
 
 def _checkpoint(spark: SparkSession, settings: dict, name: str) -> str:
-    return settings.get("checkpoint") or f"{checkpoint_root(spark)}/{name}"
+    """Each query of a job keeps its own checkpoint folder below the job's checkpoint root."""
+    root = settings.get("checkpoint") or f"{checkpoint_root(spark)}/streamlens"
+    return f"{root.rstrip('/')}/{name}"
 
 
 def _start(writer, settings: dict):
