@@ -23,8 +23,12 @@ _TERMINATOR = "(?:\\r\\n|\\r|\\n)\\z"
 
 
 def distinct_writes(chunks: DataFrame) -> DataFrame:
-    """One row per write: repeated ``(file_name, chunk_no)`` rows collapse."""
-    return chunks.distinct()
+    """One row per write: repeated ``(file_name, chunk_no)`` rows (identical copies) collapse.
+
+    Partitioned by ``(file_name, chunk_no)`` first, so the de-duplication and the later joins with
+    per-write metadata share one exchange of the data.
+    """
+    return chunks.repartition("file_name", "chunk_no").distinct()
 
 
 def assemble_lines(chunks: DataFrame) -> DataFrame:
