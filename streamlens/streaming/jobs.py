@@ -52,10 +52,15 @@ def topic_stream(spark: SparkSession, source: dict) -> DataFrame:
                            source.get("starting_offsets", "earliest"))
         return raw.select("kafka_partition", "kafka_offset", "arrival_ts",
                           F.col("value").alias("line"))
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(source.get("schema", TOPIC_SCHEMA))
     if source.get("max_files_per_trigger"):
         reader = reader.option("maxFilesPerTrigger", int(source["max_files_per_trigger"]))
-    return reader.parquet(source["path"])
+    path = source["path"].rstrip("/")
+    if path.endswith(".parquet"):
+        # A single topic-dump file: the file source lists folders or globs, so the file is
+        # named by a glob that matches only itself.
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path)
 
 
 def _checkpoint(spark: SparkSession, settings: dict, name: str) -> str:
@@ -203,3 +208,24 @@ def start_count_windows(spark: SparkSession, settings: dict, size: int = 5,
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", _checkpoint(spark, settings, "count_windows")))
     return _start(writer, settings)
+
+
+def checkpointed_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the checkpointed line-count job over the word_lines topic table and return its
+    published totals (``line, count``).
+
+    The table is read through the streaming file source with a checkpoint in a new folder below
+    ``spark.checkpoint.dir``; totals go through the replay-safe upsert table, exactly as a live
+    job publishes them.
+    """
+    import uuid
+
+    run = f"{checkpoint_root(spark)}/streamlens-runs/{uuid.uuid4().hex}"
+    settings = {"source": {"format": "parquet", "path": f"{data_dir.rstrip('/')}/word_lines.parquet"},
+                "output": f"{run}/out", "checkpoint": f"{run}/checkpoint",
+                "trigger": "available_now", "copy_horizon": "7 days"}
+    query = start_line_count(spark, settings)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return UpsertTable(spark, f"{run}/out/line_count", ["line"]).read()

@@ -13,6 +13,7 @@ import pytest
 
 from streamlens.plans import activity, cdc, logs, measures, words
 from streamlens.plans.common import ROWS_PER_BUCKET_CONF
+from streamlens.streaming import jobs
 
 JOBS = [
     (activity.activity_events, activity.ACTIVITY_EVENTS_SQL),
@@ -47,6 +48,7 @@ JOBS = [
     (words.word_count, words.WORD_COUNT_SQL),
     (words.word_count_hash, words.WORD_COUNT_HASH_SQL),
     (words.line_count, words.LINE_COUNT_SQL),
+    (jobs.checkpointed_line_totals, words.LINE_COUNT_SQL),
     (words.keyed_line_count, words.KEYED_LINE_COUNT_SQL),
     (words.stream_word_count, words.STREAM_WORD_COUNT_SQL),
     (words.tallies, words.TALLIES_SQL),
