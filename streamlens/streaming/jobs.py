@@ -229,3 +229,85 @@ def checkpointed_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return UpsertTable(spark, f"{run}/out/line_count", ["line"]).read()
+
+
+CHANGE_TOPIC_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts timestamp, "
+                       "payload string")
+
+
+def start_change_history(spark: SparkSession, settings: dict):
+    """Append the flattened changes of the change topic to ``<output>/change_history``.
+
+    The change topic is read from its start on a fresh checkpoint, so a new deployment replays
+    the whole feed; rejected change records go to ``<output>/change_quarantine``.
+    """
+    from streamlens.operators import cdc
+
+    source = dict(settings["change_source"])
+    source.setdefault("schema", CHANGE_TOPIC_SCHEMA)
+    if source.get("format") == "kafka":
+        raw = topic_stream(spark, source).withColumnRenamed("line", "payload")
+    else:
+        raw = topic_stream(spark, source)
+    history = AppendTable(spark, f"{settings['output']}/change_history")
+    rejects = AppendTable(spark, f"{settings['output']}/change_quarantine")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        history.write(cdc.cdc_flatten(batch), batch_id)
+        rejects.write(cdc.cdc_quarantine(batch), batch_id)
+
+    writer = (raw.writeStream.foreachBatch(process)
+              .option("checkpointLocation", _checkpoint(spark, settings, "change_history")))
+    return _start(writer, settings)
+
+
+def start_enrichment(spark: SparkSession, settings: dict, rows_per_bucket: int | None = None):
+    """Enrich each micro-batch of activity events with the names visible at their arrival.
+
+    Per batch the change history is reduced to the last change per id that arrived before the
+    batch's earliest event, plus every later change, so the work stays proportional to the ids
+    and the recent changes rather than to the whole history.  One row per event goes to
+    ``<output>/enriched`` (a replayed batch rewrites its own folder).
+    """
+    from streamlens.operators import cdc
+
+    events = records.parse_activity(topic_stream(spark, settings["source"]), dedupe=False)
+    out = AppendTable(spark, f"{settings['output']}/enriched")
+    history_path = f"{settings['output']}/change_history"
+    order = [F.col(c) for c in ("arrival_ts", "kafka_partition", "kafka_offset", "pos")]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ev = batch.distinct()
+        first = ev.agg(F.min("arrival_ts")).first()[0]
+        if first is None:
+            return
+        history = spark.read.parquet(history_path).drop("batch_id").where(F.col("aid").isNotNull())
+        before = (history.where(F.col("arrival_ts") < F.lit(first))
+                  .groupBy("aid").agg(F.max_by(F.struct(*history.columns), F.struct(*order))
+                                      .alias("_c"))
+                  .select("_c.*"))
+        recent = history.where(F.col("arrival_ts") >= F.lit(first))
+        changes = before.unionByName(recent)
+        bucket = plan_time_buckets(ev, "arrival_ts", rows_per_bucket or 2_000_000)
+        enriched = cdc.enrich_as_of(
+            ev.select("aid", "arrival_ts", "kafka_partition", "kafka_offset", "uid", "time",
+                      "province"), changes, bucket)
+        out.write(enriched.select("kafka_partition", "kafka_offset", "uid", "aname", "time",
+                                  "province"), batch_id)
+
+    writer = (events.writeStream.foreachBatch(process)
+              .option("checkpointLocation", _checkpoint(spark, settings, "enrichment")))
+    return _start(writer, settings)
+
+
+def run_enrichment_job(spark: SparkSession, settings_path: str) -> list:
+    """Entry point of the enrichment job: catch up on the change topic, then serve events while
+    the change history keeps streaming.  ``change_source`` in the settings names the change topic.
+    """
+    settings = load_settings(settings_path)
+    catch_up = dict(settings, trigger="available_now")
+    q = start_change_history(spark, catch_up)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return [start_change_history(spark, settings), start_enrichment(spark, settings)]

@@ -89,3 +89,21 @@ def test_kafka_source_needs_servers_and_group(spark):
         jobs.topic_stream(spark, {"format": "kafka", "servers": "", "topics": "t", "group": "g"})
     with pytest.raises(ValueError):
         jobs.topic_stream(spark, {"format": "kafka", "servers": "h:9092", "topics": "t", "group": ""})
+
+
+def test_enrichment_job_matches_batch(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    events, changes = f"{scratch}/events", f"{scratch}/changes"
+    _land(f"{src}/activity_log.parquet", events, 3, [0, 1, 2])
+    _land(f"{src}/activity_cdc.parquet", changes, 1, [0])
+    settings = {"source": {"format": "parquet", "path": events, "max_files_per_trigger": 1},
+                "change_source": {"format": "parquet", "path": changes},
+                "output": f"{scratch}/out", "checkpoint": f"{scratch}/ckpt",
+                "trigger": "available_now"}
+    path = f"{scratch}/enrich.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(settings, fh)
+    _drain(jobs.run_enrichment_job(spark, path))
+    got = AppendTable(spark, f"{scratch}/out/enriched").read()
+    from streamlens.plans import cdc as cdc_plans
+    assert rows(got) == rows(cdc_plans.activity_name_enrich(spark, src))
