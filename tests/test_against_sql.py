@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from streamlens.plans import activity, cdc, logs, measures, words
+from streamlens.plans import activity, cdc, logs, measures, quality, words
 from streamlens.plans.common import ROWS_PER_BUCKET_CONF
 from streamlens.streaming import jobs
 
@@ -59,6 +59,7 @@ JOBS = [
     (logs.landed_lines, logs.LANDED_LINES_SQL),
     (logs.log_word_count, logs.LOG_WORD_COUNT_SQL),
     (logs.topics_once, logs.TOPICS_ONCE_SQL),
+    (quality.reject_summary, quality.REJECT_SUMMARY_SQL),
 ]
 
 ORDERED = {activity.users_per_activity_each, cdc.name_versions, cdc.activity_name_enrich,
