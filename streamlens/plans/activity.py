@@ -83,7 +83,7 @@ def activity_province_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_sink.latest_per_field(writes)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB)
 
 ACTIVITY_EVENTS_SQL = parsed_activity_sql()
 

@@ -84,7 +84,7 @@ def named_activity_users(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("aname", "type").agg(F.count(F.lit(1)).alias("users")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB)
 
 CHANGES_SQL = changes_sql()
 

@@ -44,7 +44,7 @@ def topics_once(spark: SparkSession, data_dir: str,
     return reduce(DataFrame.unionByName, parts)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB)
 # Whole files are assembled and cut in one pass here; fine for checking small inputs.
 
 _FILE_PIECES = r"""

@@ -108,7 +108,7 @@ def count_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.count_window_sum(n, arrival_buckets(raw), size=5)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB)
 
 MEASURES_SQL = parsed_pair_sql("measure_lines", ",", "key", "value")
 

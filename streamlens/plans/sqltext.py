@@ -1,4 +1,4 @@
-"""SQL text shared by the reference queries that state, in plain DuckDB SQL, what each job
+"""SQL text shared by the DuckDB statements that say, in plain SQL, what each job
 returns.  They read the same tables (registered as views under their names) and are used only to
 check the Spark jobs on small inputs."""
 

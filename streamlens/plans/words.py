@@ -79,7 +79,7 @@ def tally_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.upserts(t, arrival_buckets(raw), "word", "cnt", "counts")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL stating each result (DuckDB)
 
 _LINES = records_sql("word_lines")
 _ARRIVAL = "arrival_ts, kafka_partition, kafka_offset"

@@ -1,4 +1,4 @@
-"""Log lines assembled from writes cut at arbitrary bytes, against a whole-file reference."""
+"""Log lines assembled from writes cut at arbitrary bytes, against a whole-file split."""
 
 import random
 import re
@@ -26,7 +26,7 @@ def _writes(spark, files, seed):
     return spark.createDataFrame(out, "file_name string, chunk_no int, written_ts timestamp, data binary")
 
 
-def _reference(files):
+def _whole_file_split(files):
     tail, landed = [], []
     for name, content in files.items():
         data = content.encode("utf-8")
@@ -54,7 +54,7 @@ FILES = {
 def test_lines_match_whole_file_split(spark):
     for seed in range(4):
         chunks = _writes(spark, FILES, seed)
-        tail, landed = _reference(FILES)
+        tail, landed = _whole_file_split(FILES)
         assert rows(logs.tail_lines(chunks)) == tail
         assert rows(logs.file_lines(chunks)) == landed
 
