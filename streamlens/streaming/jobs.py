@@ -311,3 +311,35 @@ def run_enrichment_job(spark: SparkSession, settings_path: str) -> list:
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return [start_change_history(spark, settings), start_enrichment(spark, settings)]
+
+
+def start_window_sums(spark: SparkSession, settings: dict, kind: str = "tumbling",
+                      size: str = "5 seconds", slide: str = "5 seconds", gap: str = "10 seconds",
+                      lateness: str = "1 minute"):
+    """Per-key sums over arrival-time windows, published to ``<output>/<kind>_windows``.
+
+    Tumbling and sliding windows run in update mode: every trigger publishes the current total of
+    each window it touched, so totals are visible without waiting for later input, and the
+    watermark (``lateness`` behind the newest arrival) only bounds the state.  Session windows run
+    in append mode and are published once the watermark passes their end.
+    """
+    # One watermark serves both the copy removal and the window state.
+    stream = _drop_copies(topic_stream(spark, settings["source"]), lateness)
+    m = records.parse_key_value(stream, dedupe=False)
+    if kind == "tumbling":
+        win, mode = F.window("arrival_ts", size), "update"
+    elif kind == "sliding":
+        win, mode = F.window("arrival_ts", size, slide), "update"
+    elif kind == "session":
+        win, mode = F.session_window("arrival_ts", gap), "append"
+    else:
+        raise ValueError(f"unknown window kind {kind!r}")
+    sums = (m.groupBy(F.col("key"), win.alias("w"))
+            .agg(F.sum(F.col("value").cast("bigint")).alias("total"))
+            .select("key", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "total"))
+    table = UpsertTable(spark, f"{settings['output']}/{kind}_windows", ["key", "window_start"])
+    writer = (sums.writeStream.outputMode(mode)
+              .foreachBatch(lambda df, bid: table.write(df, bid))
+              .option("checkpointLocation", _checkpoint(spark, settings, f"{kind}_windows")))
+    return _start(writer, settings)

@@ -107,3 +107,20 @@ def test_enrichment_job_matches_batch(spark, data_root, scratch):
     got = AppendTable(spark, f"{scratch}/out/enriched").read()
     from streamlens.plans import cdc as cdc_plans
     assert rows(got) == rows(cdc_plans.activity_name_enrich(spark, src))
+
+
+def test_window_sums_stream_matches_batch(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    landing = f"{scratch}/landing"
+    settings, _ = _settings(scratch, landing, "windows")
+    _land(f"{src}/measure_lines.parquet", landing, 3, [0, 1])
+    for kind in ("tumbling", "sliding"):
+        _drain([jobs.start_window_sums(spark, settings, kind, "5 seconds" if kind == "tumbling"
+                                       else "10 seconds")])
+    _land(f"{src}/measure_lines.parquet", landing, 3, [2])
+    _drain([jobs.start_window_sums(spark, settings, "tumbling", "5 seconds"),
+            jobs.start_window_sums(spark, settings, "sliding", "10 seconds")])
+    tumbling = UpsertTable(spark, f"{scratch}/out/tumbling_windows", ["key", "window_start"]).read()
+    assert rows(tumbling) == rows(measures.tumbling_window_sum(spark, src))
+    sliding = UpsertTable(spark, f"{scratch}/out/sliding_windows", ["key", "window_start"]).read()
+    assert rows(sliding) == rows(measures.sliding_window_sum(spark, src))
