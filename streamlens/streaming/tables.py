@@ -11,30 +11,63 @@ class UpsertTable:
 
     ``write(batch, batch_id)`` replaces the folder ``batch_id=N`` only, so a batch that runs again
     after a failure leaves the same files.  ``read()`` takes, per key, the values of the highest
-    batch id.  Nothing is deleted or expired.
+    batch id.  ``compact(n)`` stores the state as of batch ``n`` as a snapshot; later reads start
+    from the newest snapshot and scan only the batch folders after it (partition pruning), so
+    reading does not slow down as a long-running stream adds batches.  Nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.snapshots = self.path + "_snapshots"
         self.keys = list(keys)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
-    def exists(self) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf), p
 
-    def read(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.path)
+    def exists(self) -> bool:
+        fs, p = self._fs(self.path)
+        return fs.exists(p)
+
+    def _latest_snapshot(self) -> int | None:
+        fs, p = self._fs(self.snapshots)
+        if not fs.exists(p):
+            return None
+        done = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("upto=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                done.append(int(name[len("upto="):]))
+        return max(done) if done else None
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
         values = [c for c in stored.columns if c not in self.keys + ["batch_id"]]
         latest = (stored.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), "batch_id").alias("_v")))
         return latest.select(*self.keys, *[F.col("_v." + c).alias(c) for c in values])
 
+    def read(self, upto: int | None = None) -> DataFrame:
+        stored = self.spark.read.parquet(self.path)
+        if upto is not None:
+            stored = stored.where(F.col("batch_id") <= upto)
+        snap = self._latest_snapshot()
+        if snap is not None and (upto is None or snap <= upto):
+            base = (self.spark.read.parquet(f"{self.snapshots}/upto={snap}")
+                    .withColumn("batch_id", F.lit(snap).cast(stored.schema["batch_id"].dataType)))
+            stored = base.unionByName(stored.where(F.col("batch_id") > snap))
+        return self._latest(stored)
+
+    def compact(self, upto: int) -> None:
+        """Store the state as of batch ``upto``; running it again rewrites the same snapshot."""
+        state = self.read(upto)
+        state.write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(upto)}")
+
 
 class AppendTable:
     """Rows appended per batch (quarantine, emitted windows); a replayed batch replaces its folder."""

@@ -51,3 +51,16 @@ def test_upsert_table_keeps_latest_batch(spark, scratch):
     t.write(spark.createDataFrame([("x", 3)], "line string, count long"), 1)
     assert rows(t.read()) == [("x", 3), ("y", 2)]
     assert datetime is not None
+
+
+def test_upsert_table_compaction(spark, scratch):
+    t = UpsertTable(spark, f"{scratch}/c", ["k"])
+    for b, data in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]):
+        t.write(spark.createDataFrame(data, "k string, v long"), b)
+    before = rows(t.read())
+    t.compact(1)
+    t.compact(1)
+    assert rows(t.read()) == before == [("a", 2), ("b", 1), ("c", 3)]
+    t.write(spark.createDataFrame([("b", 9)], "k string, v long"), 3)
+    assert rows(t.read()) == [("a", 2), ("b", 9), ("c", 3)]
+    assert rows(t.read(upto=1)) == [("a", 2), ("b", 1)]
