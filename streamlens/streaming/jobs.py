@@ -321,7 +321,8 @@ def start_window_sums(spark: SparkSession, settings: dict, kind: str = "tumbling
     Tumbling and sliding windows run in update mode: every trigger publishes the current total of
     each window it touched, so totals are visible without waiting for later input, and the
     watermark (``lateness`` behind the newest arrival) only bounds the state.  Session windows run
-    in append mode and are published once the watermark passes their end.
+    in append mode and are published once the watermark passes their end; ``start_session_sums``
+    publishes sessions at every trigger instead.
     """
     # One watermark serves both the copy removal and the window state.
     stream = _drop_copies(topic_stream(spark, settings["source"]), lateness)
@@ -343,3 +344,59 @@ def start_window_sums(spark: SparkSession, settings: dict, kind: str = "tumbling
               .foreachBatch(lambda df, bid: table.write(df, bid))
               .option("checkpointLocation", _checkpoint(spark, settings, f"{kind}_windows")))
     return _start(writer, settings)
+
+
+def start_session_sums(spark: SparkSession, settings: dict, gap_seconds: int = 10,
+                       rows_per_bucket: int | None = None):
+    """Per-key session sums published at every trigger, also while input is idle afterwards.
+
+    Spark's session windows only emit once the watermark passes a session's end.  Here each
+    micro-batch cuts its own sessions (``windows.session_sum``), merges every key's first session
+    with that key's last session from earlier batches when the gap allows, and publishes the
+    sessions it touched to ``<output>/session_windows`` (keyed by key and start, so a growing
+    session overwrites its row).  The last session per key is kept as state in
+    ``<output>/session_state``, written under the batch id so a retried batch reads the same
+    state.  Batches must arrive in arrival-time order.
+    """
+    from streamlens.operators import windows
+
+    stream = _drop_copies(topic_stream(spark, settings["source"]),
+                          settings.get("copy_horizon", DEFAULT_COPY_HORIZON))
+    published = UpsertTable(spark, f"{settings['output']}/session_windows", ["key", "window_start"])
+    state = UpsertTable(spark, f"{settings['output']}/session_state", ["key"])
+    gap_us = gap_seconds * 1_000_000
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        m = records.parse_key_value(batch, dedupe=False)
+        bucket = plan_time_buckets(m, "arrival_ts", rows_per_bucket or 2_000_000)
+        sessions = windows.session_sum(m, bucket, gap_seconds)
+        first = (sessions.groupBy("key").agg(F.min("window_start").alias("window_start"))
+                 .withColumn("_first", F.lit(True)))
+        sessions = sessions.join(first, ["key", "window_start"], "left")
+        if state.exists():
+            prev = state.read(upto=batch_id - 1).select(
+                "key", F.col("window_start").alias("_p_start"),
+                F.col("window_end").alias("_p_end"), F.col("total").alias("_p_total"))
+            sessions = sessions.join(prev, "key", "left")
+            joins = (F.col("_first").isNotNull() & F.col("_p_end").isNotNull()
+                     & (F.unix_micros("window_start") - (F.unix_micros("_p_end") - gap_us)
+                        <= gap_us))
+            sessions = sessions.select(
+                "key",
+                F.when(joins, F.col("_p_start")).otherwise(F.col("window_start")).alias("window_start"),
+                "window_end",
+                (F.col("total") + F.when(joins, F.col("_p_total")).otherwise(0)).alias("total"))
+        else:
+            sessions = sessions.select("key", "window_start", "window_end", "total")
+        sessions = sessions.persist()
+        published.write(sessions, batch_id)
+        last = (sessions.groupBy("key")
+                .agg(F.max_by(F.struct("window_start", "window_end", "total"), "window_start")
+                     .alias("_l"))
+                .select("key", "_l.*"))
+        state.write(last, batch_id)
+        sessions.unpersist()
+
+    writer = (stream.writeStream.foreachBatch(process)
+              .option("checkpointLocation", _checkpoint(spark, settings, "session_sums")))
+    return _start(writer, settings)

@@ -124,3 +124,15 @@ def test_window_sums_stream_matches_batch(spark, data_root, scratch):
     assert rows(tumbling) == rows(measures.tumbling_window_sum(spark, src))
     sliding = UpsertTable(spark, f"{scratch}/out/sliding_windows", ["key", "window_start"]).read()
     assert rows(sliding) == rows(measures.sliding_window_sum(spark, src))
+
+
+def test_session_sums_published_every_trigger(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    landing = f"{scratch}/landing"
+    settings, _ = _settings(scratch, landing, "sessions")
+    _land(f"{src}/measure_lines.parquet", landing, 4, [0, 1])
+    _drain([jobs.start_session_sums(spark, settings, 10, rows_per_bucket=100)])
+    _land(f"{src}/measure_lines.parquet", landing, 4, [2, 3])
+    _drain([jobs.start_session_sums(spark, settings, 10, rows_per_bucket=100)])
+    got = UpsertTable(spark, f"{scratch}/out/session_windows", ["key", "window_start"]).read()
+    assert rows(got) == rows(measures.session_window_sum(spark, src))
