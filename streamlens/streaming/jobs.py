@@ -400,3 +400,33 @@ def start_session_sums(spark: SparkSession, settings: dict, gap_seconds: int = 1
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", _checkpoint(spark, settings, "session_sums")))
     return _start(writer, settings)
+
+
+def start_topic_ingest(spark: SparkSession, settings: dict):
+    """Records of several topics, each delivered once, appended to ``<output>/topics``.
+
+    ``source`` is either Kafka (``topics`` as a comma-separated list; servers and group required,
+    ``earliest`` on a first start, offsets kept only in the checkpoint) or ``{"format":
+    "parquet", "topics": {name: landing folder}}``.  Redelivered copies are dropped within the
+    copy horizon; the checkpoint keeps the source position, so a restart resumes where the last
+    committed batch ended.  Columns: ``topic, kafka_partition, kafka_offset, arrival_ts, value``.
+    """
+    source = settings["source"]
+    if source.get("format") == "kafka":
+        raw = kafka_topics(spark, source.get("servers"), source.get("topics"), source.get("group"),
+                           source.get("starting_offsets", "earliest"))
+    else:
+        parts = []
+        for name, path in sorted(source["topics"].items()):
+            s = topic_stream(spark, {"format": "parquet", "path": path})
+            parts.append(s.select(F.lit(name).alias("topic"), "kafka_partition", "kafka_offset",
+                                  "arrival_ts", F.col("line").alias("value")))
+        raw = parts[0]
+        for p in parts[1:]:
+            raw = raw.unionByName(p)
+    once = (raw.withWatermark("arrival_ts", settings.get("copy_horizon", DEFAULT_COPY_HORIZON))
+            .dropDuplicates(["topic", "kafka_partition", "kafka_offset", "arrival_ts"]))
+    table = AppendTable(spark, f"{settings['output']}/topics")
+    writer = (once.writeStream.foreachBatch(lambda df, bid: table.write(df, bid))
+              .option("checkpointLocation", _checkpoint(spark, settings, "topic_ingest")))
+    return _start(writer, settings)

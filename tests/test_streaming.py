@@ -136,3 +136,21 @@ def test_session_sums_published_every_trigger(spark, data_root, scratch):
     _drain([jobs.start_session_sums(spark, settings, 10, rows_per_bucket=100)])
     got = UpsertTable(spark, f"{scratch}/out/session_windows", ["key", "window_start"]).read()
     assert rows(got) == rows(measures.session_window_sum(spark, src))
+
+
+def test_topic_ingest_delivers_each_record_once(spark, data_root, scratch):
+    from streamlens.plans import logs as log_plans
+    src = os.path.join(data_root, "sf0.001")
+    folders = {"activity_log": f"{scratch}/activity", "word_lines": f"{scratch}/words"}
+    settings = {"source": {"format": "parquet", "topics": folders}, "output": f"{scratch}/out",
+                "checkpoint": f"{scratch}/ckpt", "trigger": "available_now",
+                "copy_horizon": "1 day"}
+    _land(f"{src}/activity_log.parquet", folders["activity_log"], 2, [0])
+    _land(f"{src}/word_lines.parquet", folders["word_lines"], 2, [0])
+    _drain([jobs.start_topic_ingest(spark, settings)])
+    _land(f"{src}/activity_log.parquet", folders["activity_log"], 2, [1])
+    _land(f"{src}/word_lines.parquet", folders["word_lines"], 2, [1])
+    _drain([jobs.start_topic_ingest(spark, settings)])
+    got = AppendTable(spark, f"{scratch}/out/topics").read()
+    assert got.count() == got.select("topic", "kafka_partition", "kafka_offset").distinct().count()
+    assert rows(got) == rows(log_plans.topics_once(spark, src))
