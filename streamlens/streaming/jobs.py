@@ -430,3 +430,39 @@ def start_topic_ingest(spark: SparkSession, settings: dict):
     writer = (once.writeStream.foreachBatch(lambda df, bid: table.write(df, bid))
               .option("checkpointLocation", _checkpoint(spark, settings, "topic_ingest")))
     return _start(writer, settings)
+
+
+RUNNING_SUM_SCHEMA = "kafka_partition int, kafka_offset bigint, key string, total bigint"
+
+
+def _running_sum_step(key, chunks, state):
+    """One key's records of a micro-batch, in arrival order, each with the key's new total."""
+    import pandas as pd
+
+    batch = pd.concat(list(chunks), ignore_index=True)
+    batch = batch.sort_values(["arrival_ts", "kafka_partition", "kafka_offset"], kind="mergesort")
+    before = state.get[0] if state.exists else 0
+    totals = before + batch["value"].astype("int64").cumsum()
+    state.update((int(totals.iloc[-1]),))
+    yield pd.DataFrame({"kafka_partition": batch["kafka_partition"].astype("int32"),
+                        "kafka_offset": batch["kafka_offset"].astype("int64"),
+                        "key": key[0], "total": totals.astype("int64")})
+
+
+def start_running_sums(spark: SparkSession, settings: dict):
+    """Each measure with its key's cumulative sum, emitted per record on a stream.
+
+    Window functions are not available on streams, so a grouped state function keeps each key's
+    total in the checkpointed state store and numbers the key's records of every micro-batch in
+    arrival order.  Batches must arrive in arrival order.  Rows go to ``<output>/running_sums``.
+    """
+    stream = _drop_copies(topic_stream(spark, settings["source"]),
+                          settings.get("copy_horizon", DEFAULT_COPY_HORIZON))
+    m = records.parse_key_value(stream, dedupe=False)
+    sums = m.groupBy("key").applyInPandasWithState(
+        _running_sum_step, RUNNING_SUM_SCHEMA, "total bigint", "append", "NoTimeout")
+    table = AppendTable(spark, f"{settings['output']}/running_sums")
+    writer = (sums.writeStream.outputMode("append")
+              .foreachBatch(lambda df, bid: table.write(df, bid))
+              .option("checkpointLocation", _checkpoint(spark, settings, "running_sums")))
+    return _start(writer, settings)

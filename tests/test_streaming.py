@@ -154,3 +154,15 @@ def test_topic_ingest_delivers_each_record_once(spark, data_root, scratch):
     got = AppendTable(spark, f"{scratch}/out/topics").read()
     assert got.count() == got.select("topic", "kafka_partition", "kafka_offset").distinct().count()
     assert rows(got) == rows(log_plans.topics_once(spark, src))
+
+
+def test_running_sums_stream_matches_batch(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    landing = f"{scratch}/landing"
+    settings, _ = _settings(scratch, landing, "running")
+    _land(f"{src}/measure_lines.parquet", landing, 3, [0, 1])
+    _drain([jobs.start_running_sums(spark, settings)])
+    _land(f"{src}/measure_lines.parquet", landing, 3, [2])
+    _drain([jobs.start_running_sums(spark, settings)])
+    got = AppendTable(spark, f"{scratch}/out/running_sums").read()
+    assert rows(got) == rows(measures.measure_running_sum(spark, src))
