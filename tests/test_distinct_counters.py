@@ -1,6 +1,5 @@
 """Fixed-memory and Bloom-filter distinct counts against exact counts."""
 
-import os
 import random
 
 from pyspark.sql import functions as F
@@ -64,4 +63,3 @@ def test_bloom_counter_matches_sequential_filter(spark):
             seen.update(positions[uid])
     assert got == count
     assert count < len({u for _, _, u, _ in recs})  # the small filter does miss some users
-    assert os.environ["TEST_DATA_DIR"]

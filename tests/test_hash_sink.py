@@ -1,5 +1,3 @@
-from datetime import datetime
-
 from pyspark.sql import functions as F
 
 from streamlens.operators import hash_sink
@@ -50,7 +48,6 @@ def test_upsert_table_keeps_latest_batch(spark, scratch):
     t.write(spark.createDataFrame([("x", 3)], "line string, count long"), 1)
     t.write(spark.createDataFrame([("x", 3)], "line string, count long"), 1)
     assert rows(t.read()) == [("x", 3), ("y", 2)]
-    assert datetime is not None
 
 
 def test_upsert_table_compaction(spark, scratch):

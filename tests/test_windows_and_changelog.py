@@ -1,7 +1,5 @@
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from streamlens.operators import changelog, windows
 from streamlens.operators.ordered import plan_time_buckets
 from tests.conftest import rows
@@ -78,4 +76,3 @@ def test_count_window_keeps_complete_groups(spark):
                                "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, value int")
     got = rows(windows.count_window_sum(df, plan_time_buckets(df, "arrival_ts", 4), size=5))
     assert got == [(0, 7), (1, 16)]
-    assert F is not None
