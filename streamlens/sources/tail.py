@@ -17,7 +17,6 @@ Usage::
 from __future__ import annotations
 
 import fnmatch
-import json
 import os
 import re
 
@@ -122,6 +121,3 @@ class TailFilesSource(DataSource):
     def streamReader(self, schema):
         return TailFilesReader(self.options)
 
-
-def offsets_json(offsets: dict) -> str:
-    return json.dumps(offsets, sort_keys=True)
