@@ -97,17 +97,25 @@ def start_quarantine(spark: SparkSession, settings: dict, classify=records.class
     return _start(writer, settings)
 
 
-def start_activity_users(spark: SparkSession, settings: dict):
+def start_activity_users(spark: SparkSession, settings: dict, approx: bool = False,
+                         lg_k: int = 14):
     """Distinct users per (aid, type), upserted as absolute counts into hash ACTIVITY_UID.
 
-    State is the set of distinct ``(aid, type, uid)`` triples (exact counts need it) plus one
-    counter per key, in the checkpoint; each micro-batch publishes the keys it changed.
+    Exact: the state is the set of distinct ``(aid, type, uid)`` triples plus one counter per key.
+    ``approx=True``: the state is one HyperLogLog sketch per key (``2^lg_k`` registers, 16 KiB at
+    the default), whatever the number of users, and the published value is its estimate.
+    Each micro-batch publishes the keys it changed.
     """
     stream = topic_stream(spark, settings["source"])
     events = records.parse_activity(stream, dedupe=False)
-    counts = (events.dropDuplicates(["aid", "type", "uid"])
-              .groupBy("aid", "type").agg(F.count(F.lit(1)).alias("users")))
-    table = UpsertTable(spark, f"{settings['output']}/activity_uid", ["hash_key", "field"])
+    if approx:
+        counts = (events.groupBy("aid", "type")
+                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("uid"), lg_k)).alias("users")))
+    else:
+        counts = (events.dropDuplicates(["aid", "type", "uid"])
+                  .groupBy("aid", "type").agg(F.count(F.lit(1)).alias("users")))
+    name = "activity_uid_approx" if approx else "activity_uid"
+    table = UpsertTable(spark, f"{settings['output']}/{name}", ["hash_key", "field"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.write(batch.select(
@@ -116,14 +124,18 @@ def start_activity_users(spark: SparkSession, settings: dict):
             F.col("users").cast("string").alias("value")), batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", _checkpoint(spark, settings, "activity_users")))
+              .option("checkpointLocation", _checkpoint(spark, settings, name)))
     return _start(writer, settings)
 
 
 def run_activity_users_job(spark: SparkSession, settings_path: str) -> list:
-    """Entry point of the distinct-users job: counts to the hash, rejected lines to quarantine."""
+    """Entry point of the distinct-users job: counts to the hash, rejected lines to quarantine.
+
+    ``"approx": true`` in the settings keeps a fixed-size sketch per key instead of the user set.
+    """
     settings = load_settings(settings_path)
-    return [start_quarantine(spark, settings), start_activity_users(spark, settings)]
+    return [start_quarantine(spark, settings),
+            start_activity_users(spark, settings, approx=bool(settings.get("approx", False)))]
 
 
 def start_word_count(spark: SparkSession, settings: dict):

@@ -166,3 +166,20 @@ def test_running_sums_stream_matches_batch(spark, data_root, scratch):
     _drain([jobs.start_running_sums(spark, settings)])
     got = AppendTable(spark, f"{scratch}/out/running_sums").read()
     assert rows(got) == rows(measures.measure_running_sum(spark, src))
+
+
+def test_fixed_memory_activity_users_stream(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    landing = f"{scratch}/landing"
+    settings, _ = _settings(scratch, landing, "approx")
+    _land(f"{src}/activity_log.parquet", landing, 3, [0, 1])
+    _drain([jobs.start_activity_users(spark, settings, approx=True)])
+    _land(f"{src}/activity_log.parquet", landing, 3, [2])
+    _drain([jobs.start_activity_users(spark, settings, approx=True)])
+    got = {r.field: int(r.value) for r in
+           UpsertTable(spark, f"{scratch}/out/activity_uid_approx", ["hash_key", "field"]).read()
+           .collect()}
+    exact = {r.field: int(r.value) for r in activity.activity_users_hash(spark, src).collect()}
+    assert got.keys() == exact.keys()
+    for field, n in exact.items():
+        assert abs(got[field] - n) <= max(2, 0.08 * n)
