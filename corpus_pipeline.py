@@ -15,7 +15,8 @@ from streamlens.llm.storage import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a draw towards good text leaves out."""
-    return queries.with_quality(docs, queries.table(spark, data_dir, "labels")).where("kept").select(docs.columns)
+    whole = docs.select("doc_id", "text", F.struct("*").alias("row"))  # columns of any name come through unchanged
+    return queries.with_quality(whole, queries.table(spark, data_dir, "labels")).where("kept").select("row.*")
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

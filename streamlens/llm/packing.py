@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.encoding import in_pieces, word_encoder
 
-SENTENCE_CUT, INNER_CUT = 8, 64  # prices, in tokens of padding
-INNER_STEP = 64  # where no sentence ends, a cut is possible every so many tokens
+SENTENCE_CUT, INNER_CUT = 1 / 512, 1 / 64  # prices, as padding of this share of a sequence
+INNER_STEP = 1 / 64  # where no sentence ends, a cut is possible after this share of a sequence
 BLOCK = 1 << 20  # tokens planned at once; what follows the last full sequences goes to the next block
 
 
@@ -46,24 +46,24 @@ def plan_cuts(places: np.ndarray, prices: np.ndarray, window: int) -> tuple[np.n
 def tail_sizes(tokens: int, window: int) -> list[int]:
     """Lengths of the last sequences: powers of two need no padding, unless padding costs less than the cuts."""
     powers = [1 << k for k in range(tokens.bit_length() - 1, -1, -1) if tokens >> k & 1]
-    return [tokens] if window - tokens <= INNER_CUT * (len(powers) - 1) else powers
+    return [tokens] if window - tokens <= INNER_CUT * window * (len(powers) - 1) else powers
 
 
 def cut_points(ids: np.ndarray, doc_ends: np.ndarray, sentence_ids: np.ndarray, window: int, last: bool) -> list[int]:
     """Where the sequences of a block of tokens end; only the last block is used up to its end."""
     n = len(ids)
-    price = np.full(n + 1, INNER_CUT)
-    price[1:][np.isin(ids, sentence_ids)] = SENTENCE_CUT
+    price = np.full(n + 1, INNER_CUT * window)
+    price[1:][np.isin(ids, sentence_ids)] = SENTENCE_CUT * window
     price[doc_ends] = 0
-    possible = price < INNER_CUT
-    possible[::min(INNER_STEP, window)] = True
+    possible = price < INNER_CUT * window
+    possible[::max(int(INNER_STEP * window), 1)] = True
     places = np.flatnonzero(possible)
     cost, back = plan_cuts(places, price[places], window)
     ends = np.flatnonzero(places > n - window)
     wasted = cost[ends] - places[ends]
     if last:
         rest = n - places[ends]
-        wasted = wasted + [0 if r == 0 else min(window - r, INNER_CUT * (int(r).bit_count() - 1)) for r in rest.tolist()]
+        wasted = wasted + [0 if r == 0 else min(window - r, INNER_CUT * window * (int(r).bit_count() - 1)) for r in rest.tolist()]
     k = int(ends[len(ends) - 1 - wasted[::-1].argmin()])
     cuts = []
     while k:

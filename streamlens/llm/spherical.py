@@ -1,17 +1,16 @@
 """Near-duplicate vectors through spherical-cap filters.
 
-A filter is a direction; a vector passes those with which its cosine exceeds a bound.  Directions
-come from a product code: after a seeded rotation, each half of a vector is compared with a small
-code book, and the pairs of code words whose sum exceeds the bound are listed without going through
-all products.  Similar vectors share a filter almost surely, others rarely, and every pair that
-shares one is verified.
+A filter is a direction; a vector passes those with which its cosine exceeds a bound, set just below
+its best.  Directions come from a product code: after a seeded rotation, each half of a vector is
+compared with a small code book, and the pairs of code words whose sum exceeds the bound are listed
+without going through all products.  Several rotations make up for unlucky ones.  Similar vectors
+share a filter almost surely, others rarely, and every pair that shares one is verified.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -21,35 +20,39 @@ from pyspark.sql import functions as F
 from streamlens.llm.components import components, forest
 from streamlens.llm.storage import stored
 
-PASSED = 20  # filters that a vector passes on average; fewer lose links
+ROTATIONS = 8
+MARGIN = 0.16  # the bound lies so far below the best direction, over the root of the dimensions; a vector then passes about 24 filters
 CROWD = 1500  # vectors of one filter in one cell of the comparison
 
 
-@functools.lru_cache(maxsize=8)
-def _books(dims: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@functools.lru_cache(maxsize=64)
+def _books(dims: int, words: int, rotation: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A seeded rotation and a code book of unit vectors for each half of the dimensions."""
-    random = np.random.default_rng([dims, words])
+    random = np.random.default_rng([dims, words, rotation])
     turn = np.linalg.qr(random.standard_normal((dims, dims)))[0]
-    half = dims // 2 or 1
-    books = [random.standard_normal((words, max(n, 1))) for n in (half, dims - half)]
-    return turn, *(b / np.linalg.norm(b, axis=1, keepdims=True) for b in books)
+    books = [random.standard_normal((words, n)) for n in (dims - dims // 2, dims // 2)]
+    return turn, *(b / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-9) for b in books)
 
 
 def passed_filters(vectors: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, filter) for each of the `words`² directions whose cap holds the unit vector in a row."""
+    """(row, filter) for each direction whose cap holds the unit vector in a row; `words`² directions a rotation."""
     dims = vectors.shape[1]
-    turn, left, right = _books(dims, words)
-    turned, half = vectors @ turn, dims // 2 or 1
-    a = turned[:, :half] @ left.T / math.sqrt(2)
-    b = (turned[:, half:] @ right.T if dims > 1 else np.zeros((len(a), words))) / math.sqrt(2)
-    bound = NormalDist().inv_cdf(1 - min(PASSED / words**2, 0.5)) / math.sqrt(dims)
-    i, x = np.nonzero(a >= bound - b.max(axis=1, keepdims=True))
-    j, y = np.nonzero(b >= bound - a.max(axis=1, keepdims=True))
-    first, n = np.searchsorted(j, i), np.bincount(j, minlength=len(a))[i]
-    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
-    i, x, y = np.repeat(i, n), np.repeat(x, n), y[at]
-    over = a[i, x] + b[i, y] >= bound
-    return i[over], (x * words + y)[over]
+    margin, rows, filters = MARGIN * math.sqrt(2 / dims), [], []
+    for rotation in range(ROTATIONS):
+        turn, left, right = _books(dims, words, rotation)
+        turned = vectors @ turn
+        a, b = turned[:, : len(left[0])] @ left.T, turned[:, len(left[0]):] @ right.T
+        a, b = a - a.max(axis=1, keepdims=True), b - b.max(axis=1, keepdims=True)
+        (i, x), (j, y) = np.nonzero(a >= -margin), np.nonzero(b >= -margin)
+        n = np.bincount(j, minlength=len(a))[i]
+        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(np.searchsorted(j, i), n)
+        i, x, y = np.repeat(i, n), np.repeat(x, n), y[at]
+        over = a[i, x] + b[i, y] >= -margin
+        rows.append(i[over])
+        filters.append((rotation * words + x[over]) * words + y[over])
+    rows, filters = np.concatenate(rows), np.concatenate(filters)
+    order = np.argsort(rows, kind="stable")
+    return rows[order], filters[order]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

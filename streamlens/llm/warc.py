@@ -171,7 +171,7 @@ def read_records(files: DataFrame, segmented: bool) -> DataFrame:
 def joined_payload(parts: list[dict], length: int) -> bytes | None:
     """The page within a record's segments; None where some are missing or the framing is damaged."""
     block = b"".join(p["block"] for p in parts)
-    if [p["segment"] for p in parts] != list(range(1, len(parts) + 1)) or (len(parts) > 1 and length != len(block)):
+    if [p["segment"] for p in parts] != list(range(1, len(parts) + 1)) or length != len(block):
         return None
     head, _, body = block.partition(b"\r\n\r\n")
     try:
@@ -188,7 +188,8 @@ def read_pages(files: DataFrame) -> DataFrame:
     Segments of one record that were archived twice count once.
     """
     segment = F.struct("segment", "block")
-    whole = read_records(files, False).withColumn("segments", F.array(segment))
+    whole = (read_records(files, False).withColumn("segments", F.array(segment))
+             .withColumn("total_length", F.octet_length("block").cast("long")))
     parts = (read_records(files, True).groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
              .agg(F.sort_array(F.collect_set(segment)).alias("segments"), F.max("total_length").alias("total_length"),
                   *(F.min_by(c, "segment").alias(c) for c in ("type", "uri", "refers_to", "payload_digest"))))
@@ -202,4 +203,4 @@ def read_pages(files: DataFrame) -> DataFrame:
     return (whole.select(columns).unionByName(parts.select(columns))
             .select("record_id", "type", "uri", "refers_to", "payload_digest",
                     F.when(length != "", length.cast("long")).alias("http_length"),
-                    F.when(F.col("type") == "response", payload("segments", F.coalesce("total_length", F.lit(0)))).alias("payload")))
+                    F.when(F.col("type") == "response", payload("segments", F.coalesce("total_length", F.lit(-1)))).alias("payload")))
