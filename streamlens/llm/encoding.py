@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import functools
 import os
-import unicodedata
+from array import array
+from unicodedata import is_normalized
 
 import numpy as np
 
-REMEMBERED = 500_000  # words a worker keeps, about 100 MB
+REMEMBERED = 800_000  # words a worker keeps, about 150 MB
 PROBES = ["Word", "word.", "Ménagé,", "a.,", "Straße", "x"]
 
 
@@ -32,6 +33,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.spans = spans
+        self.new: list[str] = []
         self.whole = Tokenizer.from_file(path)
         self.letters = Tokenizer(self.whole.model)  # for lower-case words of letters alone
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -39,53 +41,74 @@ class WordEncoder(dict):
         self.by_word = not ids(" \n ") and ids(" ab \ncd") == ids("ab") + ids("cd")
         self.by_letters = False
         if self.by_word:
-            slow = [self._pack(e) for e in self.whole.encode_batch(PROBES, add_special_tokens=False)]
+            slow = self._packed(self.whole, PROBES)
             self.by_letters = True
-            self._learn(PROBES)
-            self.by_letters = slow == [self[w] for w in PROBES]
+            self.by_letters = slow == self.encode(PROBES)
             self.clear()
 
-    def _pack(self, encoding) -> bytes:
-        return np.array(encoding.offsets if self.spans else encoding.ids, dtype="<u4").tobytes()
+    def __missing__(self, word: str) -> None:
+        self.new.append(word)
 
-    def _learn(self, words) -> None:
-        plain, rest = {}, []
+    def _packed(self, tokenizer, texts: list[str]) -> list[bytes]:
+        if self.spans:
+            return [np.array(e.offsets, dtype="<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; those of letters skip the parts of the tokenizer that would not change them.
+
+        A full stop or comma behind the letters is a token of its own.
+        """
+        ended, plain, rest = [], set(), []
         for w in words:
-            base = w.rstrip(".,")
-            low = base.lower()
-            if (self.by_letters and low.isalpha() and len(low) == len(base) and max(low) < "\u2000"
-                    and "Σ" not in base and unicodedata.is_normalized("NFC", base)):
-                plain[w] = (low, w[len(base):])
-            else:
+            base = w[:-1] if w[-1:] in (".", ",") else w
+            if not (self.by_letters and base.isalpha() and (base.isascii() or max(base) < "\u2000" and is_normalized("NFC", base))
+                    and base == base.lower()):
                 rest.append(w)
-        lows = list({low for low, _ in plain.values()})
-        coded = dict(zip(lows, map(self._pack, self.letters.encode_batch(lows, add_special_tokens=False))))
-        tails = list({tail for _, tail in plain.values() if tail})
-        ends = dict(zip(tails, self.whole.encode_batch(tails, add_special_tokens=False)))
-        for w, (low, tail) in plain.items():
-            self[w] = coded[low]
-            if tail:
-                end = np.frombuffer(self._pack(ends[tail]), "<u4")
-                self[w] += (end + np.uint32(len(low) if self.spans else 0)).astype("<u4").tobytes()
-        self.update(zip(rest, map(self._pack, self.whole.encode_batch(rest, add_special_tokens=False))))
+                continue
+            if base is not w:
+                ended.append((w, base))
+            if base not in self.keys():
+                plain.add(base)
+        plain = list(plain)
+        self.update(zip(plain, self._packed(self.letters, plain)))
+        self.update(zip(rest, self._packed(self.whole, rest)))
+        if ended:
+            signs = dict(zip(".,", self._packed(self.whole, [".", ","])))
+            for w, base in ended:
+                end = signs[w[-1]]
+                self[w] = self[base] + (np.array([len(base), len(w)], "<u4").tobytes() if self.spans else end)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids (or, with `spans`, character spans) as bytes."""
         if not self.by_word:
-            return [self._pack(e) for e in self.whole.encode_batch(texts, add_special_tokens=False)]
+            return self._packed(self.whole, texts)
+        if self.by_letters:
+            # the tokenizer lowers signs one by one; leave what Python lowers otherwise, and special tokens
+            texts = [t if "Σ" in t or "İ" in t or "<|" in t else t.lower() for t in texts]
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > REMEMBERED:
             self.clear()
-        self._learn(set().union(*words) - self.keys())
+        self.new = []
+        parts, missing = [], []
+        for ws in words:
+            before = len(self.new)
+            parts.append(list(map(self.__getitem__, ws)))
+            missing.append(len(self.new) - before)
+        self._learn(set(self.new))
+        new = iter(self.new)
+        for ps, n in zip(parts, missing):
+            at = -1
+            for _ in range(n):
+                at = ps.index(None, at + 1)
+                ps[at] = self[next(new)]
         if not self.spans:
-            return [b"".join(map(self.__getitem__, ws)) for ws in words]
+            return list(map(b"".join, parts))
         out = []
-        for ws in words:
-            parts = [self[w] for w in ws]
+        for ws, ps in zip(words, parts):
             starts = np.cumsum([0] + [len(w) + 1 for w in ws[:-1]], dtype=np.int64)
-            spans = np.frombuffer(b"".join(parts), "<u4").reshape(-1, 2)
-            shift = np.repeat(starts, [len(p) // 8 for p in parts])
-            out.append((spans + shift[:, None]).astype("<u4").tobytes())
+            spans = np.frombuffer(b"".join(ps), "<u4").reshape(-1, 2)
+            out.append((spans + np.repeat(starts, [len(p) // 8 for p in ps])[:, None]).astype("<u4").tobytes())
         return out
 
 
