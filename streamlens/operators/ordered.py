@@ -130,7 +130,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
     over_buckets = by_key.orderBy(BUCKET)
     before = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
-    after = over_buckets.rowsBetween(1, Window.unboundedFollowing)
+    # What follows a row is read backwards: a frame that runs to the end from each row is quadratic.
+    after = by_key.orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for s in scans:
         v = F.col(vals[s.name])
@@ -149,7 +150,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
     inside = Window.partitionBy(*part).orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = inside.rowsBetween(Window.unboundedPreceding, -1)
-    later = inside.rowsBetween(1, Window.unboundedFollowing)
+    later = (Window.partitionBy(*part).orderBy(*[(F.col(o) if isinstance(o, str) else o).desc() for o in order])
+             .rowsBetween(Window.unboundedPreceding, -1))
     outs = []
     for s in scans:
         v = F.col(vals[s.name])

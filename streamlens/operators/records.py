@@ -16,15 +16,19 @@ from streamlens.functions import java_split, space_tokens, strict_int, strict_lo
 from streamlens.sources.topics import distinct_records
 
 META = ["kafka_partition", "kafka_offset", "arrival_ts"]
-# Largest epoch-millisecond magnitude that still fits a microsecond timestamp.
-MAX_EPOCH_MS = (2**63 - 1) // 1000
+# Largest epoch-millisecond magnitude that fits a microsecond timestamp, with a day to spare for the
+# bounds of windows around it.
+MAX_EPOCH_MS = (2**63 - 1) // 1000 - 86_400_000
 
 
-def _fail_on_reason(df: DataFrame, what: str) -> DataFrame:
-    return df.withColumn("_checked", F.when(F.col("reason").isNotNull(), F.raise_error(
-        F.concat(F.lit(f"bad {what} record at "), F.col("kafka_partition").cast("string"),
-                 F.lit("/"), F.col("kafka_offset").cast("string"), F.lit(": "), F.col("reason"))))
-    ).drop("_checked")
+def _accepted(df: DataFrame, what: str, on_error: str) -> DataFrame:
+    """Rows without a reason; with ``on_error='fail'`` the first row that has one raises."""
+    if on_error != "fail":
+        return df.where(F.col("reason").isNull())
+    raised = F.raise_error(F.concat(
+        F.lit(f"bad {what} record at "), F.col("kafka_partition").cast("string"), F.lit("/"),
+        F.col("kafka_offset").cast("string"), F.lit(": "), F.col("reason")))
+    return df.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(raised.cast("boolean")))
 
 
 def _with_fields(records: DataFrame, fields: Column) -> DataFrame:
@@ -66,9 +70,7 @@ def parse_activity(records: DataFrame, dedupe: bool = True, on_error: str = "dro
     ``on_error='fail'`` raises on the first bad line instead of leaving it out.
     """
     c = classify_activity(records)
-    if on_error == "fail":
-        c = _fail_on_reason(c, "activity")
-    out = c.where(F.col("reason").isNull()).select(
+    out = _accepted(c, "activity", on_error).select(
         *META,
         F.get("_f", 0).alias("uid"),
         F.get("_f", 1).alias("aid"),
@@ -103,9 +105,7 @@ def parse_key_value(records: DataFrame, sep: str = ",", key: str = "key", value:
                     dedupe: bool = True, on_error: str = "drop") -> DataFrame:
     """Typed measures from ``key,value`` lines: the key exactly as written and a strict int value."""
     c = classify_pair(records, sep)
-    if on_error == "fail":
-        c = _fail_on_reason(c, "measure")
-    out = c.where(F.col("reason").isNull()).select(
+    out = _accepted(c, "measure", on_error).select(
         *META, F.get("_f", 0).alias(key), F.col("_value").alias(value))
     return distinct_records(out) if dedupe else out
 
@@ -128,7 +128,7 @@ def classify_timed(records: DataFrame, line: str = "line") -> DataFrame:
         (F.col(line).isNull(), "null"),
         (F.size("_f") < 3, "fields"),
         # Also rejected: 64-bit values whose microseconds overflow a timestamp.
-        (F.col("_ms").isNull() | (F.abs(F.col("_ms")) > MAX_EPOCH_MS), "time"),
+        (F.col("_ms").isNull() | ~F.col("_ms").between(-MAX_EPOCH_MS, MAX_EPOCH_MS), "time"),
         (F.col("_value").isNull(), "value"),
     ]))
 
@@ -137,9 +137,7 @@ def parse_timed_key_value(records: DataFrame, dedupe: bool = True,
                           on_error: str = "drop") -> DataFrame:
     """Events carrying their own time: ``event_ts`` (epoch milliseconds, UTC), ``key``, ``value``."""
     c = classify_timed(records)
-    if on_error == "fail":
-        c = _fail_on_reason(c, "timed")
-    out = c.where(F.col("reason").isNull()).select(
+    out = _accepted(c, "timed", on_error).select(
         *META,
         F.timestamp_millis(F.col("_ms")).alias("event_ts"),
         F.get("_f", 1).alias("key"),

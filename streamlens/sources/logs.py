@@ -40,15 +40,18 @@ def assemble_lines(chunks: DataFrame) -> DataFrame:
     writes = distinct_writes(chunks).select(
         "file_name", "chunk_no",
         F.decode("data", "ISO-8859-1").alias("_s"),
-        F.octet_length("data").cast("bigint").alias("_len"))
+        F.octet_length("data").cast("bigint").alias("_len")).where(F.col("_len") > 0)
 
     by_file = Window.partitionBy("file_name").orderBy("chunk_no")
-    meta = writes.select(
+    backwards = Window.partitionBy("file_name").orderBy(F.col("chunk_no").desc())
+    # Only lengths and edge characters are gathered by file, never the text.
+    edges = writes.select("file_name", "chunk_no", "_len", F.substring("_s", 1, 1).alias("_first"),
+                          F.substring("_s", -1, 1).alias("_last"))
+    meta = edges.select(
         "file_name", "chunk_no", "_len",
         F.coalesce(F.sum("_len").over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_start"),
-        F.coalesce((F.substring("_s", -1, 1) == "\r")
-                   & (F.lead(F.substring("_s", 1, 1)).over(by_file) == "\n"),
+        F.coalesce((F.col("_last") == "\r") & (F.lead("_first").over(by_file) == "\n"),
                    F.lit(False)).alias("_cr_open"))
 
     pieces = (writes.join(meta.drop("_len"), ["file_name", "chunk_no"])
@@ -67,7 +70,7 @@ def assemble_lines(chunks: DataFrame) -> DataFrame:
         F.count(F.when(F.col("terminated"), 1)).alias("_n_term"))
     per_write = per_write.select(
         "file_name", "chunk_no",
-        F.min("_first_end").over(by_file.rowsBetween(1, Window.unboundedFollowing))
+        F.min("_first_end").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_next_end"),
         F.coalesce(F.sum("_n_term").over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_terms_before"),

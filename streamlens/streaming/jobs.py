@@ -24,8 +24,6 @@ TOPIC_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts timestamp,
 
 # Default processing-time trigger, the checkpoint interval of the jobs' shipped configuration.
 DEFAULT_TRIGGER = "10 seconds"
-# How far behind the newest arrival a redelivered copy may still show up and be dropped.
-DEFAULT_COPY_HORIZON = "1 hour"
 
 
 def load_settings(path: str) -> dict:
@@ -34,8 +32,8 @@ def load_settings(path: str) -> dict:
     Keys: ``source`` (``{"format": "kafka", "servers", "topics", "group"}`` or
     ``{"format": "parquet", "path"}``), ``output`` (folder of the result tables),
     optional ``checkpoint`` (root of the queries' checkpoint folders; defaults to a folder under
-    ``spark.checkpoint.dir``), ``trigger``
-    (``"available_now"`` or an interval such as ``"10 seconds"``) and ``copy_horizon``.
+    ``spark.checkpoint.dir``), and
+    ``trigger`` (``"available_now"`` or an interval such as ``"10 seconds"``).
     """
     with open(path, encoding="utf-8") as fh:
         settings = json.load(fh)
@@ -78,17 +76,22 @@ def _start(writer, settings: dict):
     return writer.start()
 
 
-def _drop_copies(stream: DataFrame, horizon: str) -> DataFrame:
-    # Copies are identical rows, so the arrival time is part of the record identity and the
-    # de-duplication state can be purged once the watermark passes it.
-    return (stream.withWatermark("arrival_ts", horizon)
-            .dropDuplicates(["kafka_partition", "kafka_offset", "arrival_ts"]))
+def _drop_copies(stream: DataFrame, *more: str) -> DataFrame:
+    """Each record once, however late a copy or the record itself arrives.
+
+    The state holds the place of every record ever read; a watermark would bound it, but would also
+    drop late records.  Keep it in the RocksDB state store, on disk.
+    """
+    return stream.dropDuplicates([*more, "kafka_partition", "kafka_offset"])
 
 
 def start_quarantine(spark: SparkSession, settings: dict, classify=records.classify_activity,
                      name: str = "quarantine"):
     """Stream the records a parser rejects into ``<output>/<name>`` (one folder per batch)."""
-    stream = topic_stream(spark, settings["source"])
+    source = dict(settings["source"])
+    if source.get("group"):  # queries that share a group would each get a part of the topic
+        source["group"] = f"{source['group']}-{name}"
+    stream = _drop_copies(topic_stream(spark, source))
     table = AppendTable(spark, f"{settings['output']}/{name}")
     bad = (classify(stream).where(F.col("reason").isNotNull())
            .select("kafka_partition", "kafka_offset", "line", "reason"))
@@ -140,8 +143,7 @@ def run_activity_users_job(spark: SparkSession, settings_path: str) -> list:
 
 def start_word_count(spark: SparkSession, settings: dict):
     """Word totals upserted into hash ``world_count`` (field = word, value = total as text)."""
-    stream = _drop_copies(topic_stream(spark, settings["source"]),
-                          settings.get("copy_horizon", DEFAULT_COPY_HORIZON))
+    stream = _drop_copies(topic_stream(spark, settings["source"]))
     counts = (stream.select(F.explode(space_tokens(F.col("line"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     table = UpsertTable(spark, f"{settings['output']}/world_count", ["hash_key", "field"])
@@ -158,8 +160,7 @@ def start_word_count(spark: SparkSession, settings: dict):
 
 def start_line_count(spark: SparkSession, settings: dict):
     """Totals of each whole line, checkpointed and published idempotently (``line, count``)."""
-    stream = _drop_copies(topic_stream(spark, settings["source"]),
-                          settings.get("copy_horizon", DEFAULT_COPY_HORIZON))
+    stream = _drop_copies(topic_stream(spark, settings["source"]))
     counts = (stream.where(F.col("line").isNotNull())
               .groupBy("line").agg(F.count(F.lit(1)).alias("count")))
     table = UpsertTable(spark, f"{settings['output']}/line_count", ["line"])
@@ -178,8 +179,7 @@ def start_count_windows(spark: SparkSession, settings: dict, size: int = 5,
     it.  Complete windows go to ``<output>/count_windows``; the leftover is saved under the batch
     id, so a retried batch reads the same carry and a restart resumes it.
     """
-    stream = _drop_copies(topic_stream(spark, settings["source"]),
-                          settings.get("copy_horizon", DEFAULT_COPY_HORIZON))
+    stream = _drop_copies(topic_stream(spark, settings["source"]))
     out = AppendTable(spark, f"{settings['output']}/count_windows")
     carry = UpsertTable(spark, f"{settings['output']}/count_window_carry", ["slot"])
 
@@ -235,7 +235,7 @@ def checkpointed_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     run = f"{checkpoint_root(spark)}/streamlens-runs/{uuid.uuid4().hex}"
     settings = {"source": {"format": "parquet", "path": f"{data_dir.rstrip('/')}/word_lines.parquet"},
                 "output": f"{run}/out", "checkpoint": f"{run}/checkpoint",
-                "trigger": "available_now", "copy_horizon": "7 days"}
+                "trigger": "available_now"}
     query = start_line_count(spark, settings)
     query.awaitTermination()
     if query.exception() is not None:
@@ -268,7 +268,7 @@ def start_change_history(spark: SparkSession, settings: dict):
         history.write(cdc.cdc_flatten(batch), batch_id)
         rejects.write(cdc.cdc_quarantine(batch), batch_id)
 
-    writer = (raw.writeStream.foreachBatch(process)
+    writer = (_drop_copies(raw).writeStream.foreachBatch(process)
               .option("checkpointLocation", _checkpoint(spark, settings, "change_history")))
     return _start(writer, settings)
 
@@ -283,7 +283,7 @@ def start_enrichment(spark: SparkSession, settings: dict, rows_per_bucket: int |
     """
     from streamlens.operators import cdc
 
-    events = records.parse_activity(topic_stream(spark, settings["source"]), dedupe=False)
+    events = records.parse_activity(_drop_copies(topic_stream(spark, settings["source"])), dedupe=False)
     out = AppendTable(spark, f"{settings['output']}/enriched")
     history_path = f"{settings['output']}/change_history"
     order = [F.col(c) for c in ("arrival_ts", "kafka_partition", "kafka_offset", "pos")]
@@ -326,25 +326,19 @@ def run_enrichment_job(spark: SparkSession, settings_path: str) -> list:
 
 
 def start_window_sums(spark: SparkSession, settings: dict, kind: str = "tumbling",
-                      size: str = "5 seconds", slide: str = "5 seconds", gap: str = "10 seconds",
-                      lateness: str = "1 minute"):
+                      size: str = "5 seconds", slide: str = "5 seconds"):
     """Per-key sums over arrival-time windows, published to ``<output>/<kind>_windows``.
 
-    Tumbling and sliding windows run in update mode: every trigger publishes the current total of
-    each window it touched, so totals are visible without waiting for later input, and the
-    watermark (``lateness`` behind the newest arrival) only bounds the state.  Session windows run
-    in append mode and are published once the watermark passes their end; ``start_session_sums``
-    publishes sessions at every trigger instead.
+    Every trigger publishes the current total of each window it touched, so totals are visible
+    without waiting for later input, and a late record still corrects its window.
+    ``start_session_sums`` does the same for sessions.
     """
-    # One watermark serves both the copy removal and the window state.
-    stream = _drop_copies(topic_stream(spark, settings["source"]), lateness)
+    stream = _drop_copies(topic_stream(spark, settings["source"]))
     m = records.parse_key_value(stream, dedupe=False)
     if kind == "tumbling":
-        win, mode = F.window("arrival_ts", size), "update"
+        win = F.window("arrival_ts", size)
     elif kind == "sliding":
-        win, mode = F.window("arrival_ts", size, slide), "update"
-    elif kind == "session":
-        win, mode = F.session_window("arrival_ts", gap), "append"
+        win = F.window("arrival_ts", size, slide)
     else:
         raise ValueError(f"unknown window kind {kind!r}")
     sums = (m.groupBy(F.col("key"), win.alias("w"))
@@ -352,7 +346,7 @@ def start_window_sums(spark: SparkSession, settings: dict, kind: str = "tumbling
             .select("key", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "total"))
     table = UpsertTable(spark, f"{settings['output']}/{kind}_windows", ["key", "window_start"])
-    writer = (sums.writeStream.outputMode(mode)
+    writer = (sums.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: table.write(df, bid))
               .option("checkpointLocation", _checkpoint(spark, settings, f"{kind}_windows")))
     return _start(writer, settings)
@@ -372,8 +366,7 @@ def start_session_sums(spark: SparkSession, settings: dict, gap_seconds: int = 1
     """
     from streamlens.operators import windows
 
-    stream = _drop_copies(topic_stream(spark, settings["source"]),
-                          settings.get("copy_horizon", DEFAULT_COPY_HORIZON))
+    stream = _drop_copies(topic_stream(spark, settings["source"]))
     published = UpsertTable(spark, f"{settings['output']}/session_windows", ["key", "window_start"])
     state = UpsertTable(spark, f"{settings['output']}/session_state", ["key"])
     gap_us = gap_seconds * 1_000_000
@@ -419,8 +412,7 @@ def start_topic_ingest(spark: SparkSession, settings: dict):
 
     ``source`` is either Kafka (``topics`` as a comma-separated list; servers and group required,
     ``earliest`` on a first start, offsets kept only in the checkpoint) or ``{"format":
-    "parquet", "topics": {name: landing folder}}``.  Redelivered copies are dropped within the
-    copy horizon; the checkpoint keeps the source position, so a restart resumes where the last
+    "parquet", "topics": {name: landing folder}}``.  Redelivered copies are dropped; the checkpoint keeps the source position, so a restart resumes where the last
     committed batch ended.  Columns: ``topic, kafka_partition, kafka_offset, arrival_ts, value``.
     """
     source = settings["source"]
@@ -436,8 +428,7 @@ def start_topic_ingest(spark: SparkSession, settings: dict):
         raw = parts[0]
         for p in parts[1:]:
             raw = raw.unionByName(p)
-    once = (raw.withWatermark("arrival_ts", settings.get("copy_horizon", DEFAULT_COPY_HORIZON))
-            .dropDuplicates(["topic", "kafka_partition", "kafka_offset", "arrival_ts"]))
+    once = _drop_copies(raw, "topic")
     table = AppendTable(spark, f"{settings['output']}/topics")
     writer = (once.writeStream.foreachBatch(lambda df, bid: table.write(df, bid))
               .option("checkpointLocation", _checkpoint(spark, settings, "topic_ingest")))
@@ -468,8 +459,7 @@ def start_running_sums(spark: SparkSession, settings: dict):
     total in the checkpointed state store and numbers the key's records of every micro-batch in
     arrival order.  Batches must arrive in arrival order.  Rows go to ``<output>/running_sums``.
     """
-    stream = _drop_copies(topic_stream(spark, settings["source"]),
-                          settings.get("copy_horizon", DEFAULT_COPY_HORIZON))
+    stream = _drop_copies(topic_stream(spark, settings["source"]))
     m = records.parse_key_value(stream, dedupe=False)
     sums = m.groupBy("key").applyInPandasWithState(
         _running_sum_step, RUNNING_SUM_SCHEMA, "total bigint", "append", "NoTimeout")
