@@ -15,7 +15,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-REMEMBERED = 800_000  # words a worker keeps, about 150 MB
+REMEMBERED = 400_000  # words a worker keeps, about 70 MB
 PROBES = ["Word", "word.", "Ménagé,", "a.,", "Straße", "x"]
 
 
@@ -112,7 +112,7 @@ class WordEncoder(dict):
         return out
 
 
-def in_pieces(texts: list[str | None], chars: int = 2_000_000):
+def in_pieces(texts: list[str | None], chars: int = 1_000_000):
     """Slices of a list of texts (null: empty) that hold about so many characters, for bounded memory."""
     piece, size = [], 0
     for t in texts:

@@ -23,6 +23,7 @@ from streamlens.llm.storage import stored
 ORDER = 4
 SLOTS = 1 << 20  # hashed n-grams of one order; bounds the models whatever the corpus
 LETTERS = 0x33480  # code points from here on are not assigned to letters
+TEXTS = 100  # read at once
 KNOWN_PART = 20_000  # labelled documents on which rejection is calibrated, about
 
 
@@ -57,8 +58,8 @@ def _counted(batches):
         table = pa.Table.from_batches([batch])
         for lang in table.column(1).unique().to_pylist():
             texts = table.filter(pa.compute.equal(table.column(1), lang)).column(0).to_pylist()
-            for at in range(0, len(texts), 300):
-                found, n = np.unique(np.concatenate([grams(t) for t in texts[at:at + 300]]), return_counts=True)
+            for at in range(0, len(texts), TEXTS):
+                found, n = np.unique(np.concatenate([grams(t) for t in texts[at:at + TEXTS]]), return_counts=True)
                 if lang in counts:
                     found, place = np.unique(np.concatenate([counts[lang][0], found]), return_inverse=True)
                     n = np.bincount(place, np.concatenate([counts[lang][1], n])).astype(np.int64)
@@ -168,8 +169,8 @@ def predict(text: Column, models: LanguageModels | None, spark) -> Column:
     def predicted(texts: pd.Series) -> pd.DataFrame:
         out, known = [], shared.value
         texts = texts.tolist()
-        for at in range(0, len(texts), 300):
-            part = texts[at:at + 300]
+        for at in range(0, len(texts), TEXTS):
+            part = texts[at:at + TEXTS]
             if known is None:
                 out.append(pd.DataFrame({"lang": ["und"] * len(part), "score": 0.0, "nats": math.nan}))
                 continue

@@ -24,7 +24,7 @@ from streamlens.llm.storage import stored
 SLOTS = 1 << 14  # single forms and pairs of forms are each hashed to so many numbers
 PRIOR = 5  # occurrences by which each slot's ratio is drawn towards one
 COUNTED = 100  # n-grams that a longer text counts as, since neighbours depend on each other
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 RUNS = re.compile(r"([^\W\d_]+)|\d+")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm import attribution, language, mixing, packing, quality, revisions, simhash, spherical, token_files, warc
-from streamlens.llm.storage import new_folder
+from streamlens.llm.storage import new_folder, read_documents_in_small_batches
 
 END_ID = 2  # closes each document
 WINDOW = 4096
@@ -21,6 +21,7 @@ def tokenizer_file() -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    read_documents_in_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -36,3 +36,8 @@ def open_input(uri: str):
     """A seekable file object for a file given as a URI or an absolute path."""
     system, path = fs.FileSystem.from_uri(uri)
     return system.open_input_file(path)
+
+
+def read_documents_in_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers a thousand at a time, so a batch of whole documents stays small."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
