@@ -15,7 +15,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-REMEMBERED = 400_000  # words a worker keeps, about 70 MB
+REMEMBERED = 1_000_000  # words a worker keeps, about 180 MB
 PROBES = ["Word", "word.", "Ménagé,", "a.,", "Straße", "x"]
 
 
