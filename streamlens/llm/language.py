@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.encoding import in_pieces
 from streamlens.llm.storage import stored
 
 ORDER = 4
 SLOTS = 1 << 20  # hashed n-grams of one order; bounds the models whatever the corpus
 LETTERS = 0x33480  # code points from here on are not assigned to letters
-TEXTS = 100  # read at once
+CHARS = 300_000  # read at once, about
 KNOWN_PART = 20_000  # labelled documents on which rejection is calibrated, about
 
 
@@ -58,8 +59,8 @@ def _counted(batches):
         table = pa.Table.from_batches([batch])
         for lang in table.column(1).unique().to_pylist():
             texts = table.filter(pa.compute.equal(table.column(1), lang)).column(0).to_pylist()
-            for at in range(0, len(texts), TEXTS):
-                found, n = np.unique(np.concatenate([grams(t) for t in texts[at:at + TEXTS]]), return_counts=True)
+            for part in in_pieces(texts, CHARS):
+                found, n = np.unique(np.concatenate([grams(t) for t in part]), return_counts=True)
                 if lang in counts:
                     found, place = np.unique(np.concatenate([counts[lang][0], found]), return_inverse=True)
                     n = np.bincount(place, np.concatenate([counts[lang][1], n])).astype(np.int64)
@@ -168,9 +169,7 @@ def predict(text: Column, models: LanguageModels | None, spark) -> Column:
     @F.pandas_udf(PREDICTION)
     def predicted(texts: pd.Series) -> pd.DataFrame:
         out, known = [], shared.value
-        texts = texts.tolist()
-        for at in range(0, len(texts), TEXTS):
-            part = texts[at:at + TEXTS]
+        for part in in_pieces(texts.tolist(), CHARS):
             if known is None:
                 out.append(pd.DataFrame({"lang": ["und"] * len(part), "score": 0.0, "nats": math.nan}))
                 continue
@@ -180,7 +179,7 @@ def predict(text: Column, models: LanguageModels | None, spark) -> Column:
             best = nats.argmin(axis=1)
             low = nats.min(axis=1)
             # signs depend on each other, so a text counts as if it had at most 50
-            size = np.array([min(len(t or ""), 50) for t in part])
+            size = np.array([min(len(t), 50) for t in part])
             sure = 1 / np.exp((low[:, None] - nats) * size[:, None]).sum(axis=1)
             out.append(pd.DataFrame({"lang": np.where(unread, "und", np.array(known.languages, dtype=object)[best]),
                                      "score": np.where(unread, 0, sure), "nats": np.where(unread, math.nan, low)}))
