@@ -23,10 +23,33 @@ from streamlens.operators.ordered import Scan, ordered_scan
 from streamlens.sources.topics import distinct_records
 
 KEPT_TYPES = ("insert", "update", "delete")
-MESSAGE_SCHEMA = "struct<type:string,data:array<struct<a_id:string,a_name:string>>>"
+ELEMENT_SCHEMA = "struct<a_id:string,a_name:string>"
+MESSAGE_SCHEMA = f"struct<type:string,data:array<{ELEMENT_SCHEMA}>>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 CHANGE_ORDER = ["arrival_ts", "kafka_partition", "kafka_offset", "pos"]
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object by the letter of the standard, with nothing behind it.
+
+    The parser stops at the end of a value and skips over faults inside strings.  So the text is read
+    as a field of a larger object: it comes back null if it holds a fault, and the checksum in the
+    field after it is only reached if the text ends where its object does.
+    """
+    around = F.concat(F.lit('{"value":'), text, F.lit(',"check":'), F.crc32(text).cast("string"), F.lit("}"))
+    read = F.from_json(around, "struct<value:string,check:bigint>", STRICT_JSON)
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & read["value"].isNotNull() & (read["check"] == F.crc32(text)), F.lit(False))
+
+
+def _message(payload: Column) -> Column:
+    """``type`` and ``data`` of a change message; elements of data that are no objects have null fields."""
+    message = F.from_json(payload, MESSAGE_SCHEMA)
+    # one element that is no object makes the whole array null, so those arrays are read element by element
+    elements = F.from_json(payload, "struct<data:array<string>>")["data"]
+    data = F.coalesce(message["data"], F.transform(elements, lambda e: F.from_json(e, ELEMENT_SCHEMA)))
+    return F.struct(message["type"].alias("type"), data.alias("data"))
+
+
 def classify_changes(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Change records with the parsed message ``_m`` and ``reason``.
 
@@ -36,8 +59,8 @@ def classify_changes(records: DataFrame, payload: str = "payload") -> DataFrame:
     """
     p = F.col(payload)
     parsed = records.select(*records.columns,
-                            F.from_json(p, MESSAGE_SCHEMA).alias("_m"),
-                            F.json_object_keys(p).isNotNull().alias("_is_object"))
+                            _message(p).alias("_m"),
+                            is_json_object(p).alias("_is_object"))
     kept = F.lower(F.col("_m.type")).isin(*KEPT_TYPES)
     return parsed.withColumn("_kept", F.coalesce(kept, F.lit(False))).withColumn(
         "reason",

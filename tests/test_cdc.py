@@ -34,6 +34,23 @@ def test_flatten_and_quarantine(spark):
     assert bad == [(60, "json"), (70, "data"), (80, "null")]
 
 
+def test_payloads_that_break_the_json_standard_are_rejected(spark):
+    # made-up messages, broken on purpose
+    good = '{"type":"INSERT","data":[{"a_id":"A","a_name":"N"}]}'
+    payloads = [good, f" \n{good}\t", good.replace("N", "N\tM"), good.replace('"', "'"), good + " x", good + "}", good + good,
+                f"[{good}]", good + ',"check":1}', "", "7", "null", '"{}"', "{}", good.replace('"N"', "NaN"),
+                '{"type":"update","data":[1,{"a_id":25,"a_name":"é\\n"},null,"x",{"a_id":null}]}',
+                '{"type":"delete","data":[]}', '{"type":"delete"}', '{"type":"delete","data":[{"a_id":2.5}]}']
+    feed = spark.createDataFrame([(0, n, T0, p) for n, p in enumerate(payloads)],
+                                 "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, payload string")
+    bad = rows(cdc.cdc_quarantine(feed), ["kafka_offset", "reason"])
+    assert bad == [(n, "json") for n in (*range(2, 13), 14)] + [(17, "data")]
+    flat = cdc.cdc_flatten(feed).orderBy("kafka_offset", "pos").select("kafka_offset", "pos", "aid", "aname").collect()
+    assert [tuple(r) for r in flat] == [(0, 0, "A", "N"), (1, 0, "A", "N"), (15, 0, None, None), (15, 1, "25", "é\n"),
+                                        (15, 2, None, None), (15, 3, None, None), (15, 4, None, None),
+                                        (18, 0, "2.5", None)]
+
+
 def test_dimension_versions_and_enrichment(spark):
     changes = cdc.cdc_flatten(_feed(spark))
     assert rows(cdc.cdc_dimension(changes)) == [("2", "Two"), ("A1", "Back")]
