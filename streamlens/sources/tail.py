@@ -23,10 +23,20 @@ import re
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 TAIL_SCHEMA = "source_id string, offset bigint, line string"
-_LINE = re.compile(rb"[^\r\n]*(?:\r\n|\n|\r(?!\Z))")
+BLOCK = 1 << 20  # bytes read at once
+_LINE = re.compile(rb"[^\r\n]*(?:\r\n|\n|\r)")
+_VISIBLE_SPACES = frozenset("\x85\xa0\u2007\u202f")  # white space to Python, but not to the batch jobs
 
 
-def complete_end(path: str, size: int, start: int, block: int = 65536) -> int:
+def lines_end(data: bytes, more: bool = False) -> int:
+    """Length of the complete lines at the start of ``data``.
+
+    A ``\\r`` in the last place is only final if ``more`` says that no ``\\n`` follows it.
+    """
+    return max(data.rfind(b"\n"), data.rfind(b"\r", 0, len(data) if more else max(len(data) - 1, 0))) + 1
+
+
+def complete_end(path: str, size: int, start: int) -> int:
     """Byte position just after the last line terminator in ``[start, size)``.
 
     A trailing ``\\r`` is not final (a ``\\n`` may follow), so the line before it stays held.
@@ -34,16 +44,11 @@ def complete_end(path: str, size: int, start: int, block: int = 65536) -> int:
     with open(path, "rb") as fh:
         pos = size
         while pos > start:
-            lo = max(start, pos - block)
+            lo = max(start, pos - BLOCK)
             fh.seek(lo)
-            chunk = fh.read(pos - lo)
-            for i in range(len(chunk) - 1, -1, -1):
-                b = chunk[i]
-                at = lo + i
-                if b == 0x0A:
-                    return at + 1
-                if b == 0x0D and at + 1 < size:
-                    return at + 1
+            end = lines_end(fh.read(pos - lo), more=pos < size)
+            if end:
+                return lo + end
             pos = lo
     return start
 
@@ -56,6 +61,26 @@ def split_lines(data: bytes, base: int):
         yield base + m.end(), text.decode("utf-8")
 
 
+def read_lines(path: str, start: int, end: int):
+    """``(offset after terminator, decoded line)`` of a range that ends with a complete line, read in blocks."""
+    with open(path, "rb") as fh:
+        fh.seek(start)
+        held, at = b"", start
+        while at + len(held) < end:
+            block = fh.read(min(BLOCK, end - at - len(held)))
+            if not block:
+                raise RuntimeError(f"{path} shrank while it was read")
+            held += block
+            done = lines_end(held, more=at + len(held) == end)
+            yield from split_lines(held[:done], at)
+            held, at = held[done:], at + done
+
+
+def is_blank(line: str) -> bool:
+    """Whether a line is empty or white space only, by the rule of the batch jobs."""
+    return not line.strip() and _VISIBLE_SPACES.isdisjoint(line)
+
+
 class FileRange(InputPartition):
     def __init__(self, path: str, start: int, end: int):
         self.path, self.start, self.end = path, start, end
@@ -97,11 +122,8 @@ class TailFilesReader(DataSourceStreamReader):
 
     def read(self, partition):
         source_id = os.path.splitext(os.path.basename(partition.path))[0]
-        with open(partition.path, "rb") as fh:
-            fh.seek(partition.start)
-            data = fh.read(partition.end - partition.start)
-        for offset, line in split_lines(data, partition.start):
-            if line.strip() != "":
+        for offset, line in read_lines(partition.path, partition.start, partition.end):
+            if not is_blank(line):
                 yield (source_id, offset, line)
 
     def commit(self, end):

@@ -1,8 +1,11 @@
 import os
+import random
+import re
 
 import pytest
 
-from streamlens.sources.tail import TailFilesSource, complete_end, split_lines
+from streamlens.sources import tail
+from streamlens.sources.tail import TailFilesSource, complete_end, is_blank, read_lines, split_lines
 
 
 def test_split_and_hold_back(scratch):
@@ -17,6 +20,29 @@ def test_split_and_hold_back(scratch):
     assert complete_end(path, len(data) + 1, 0) == 13
 
 
+def test_any_stops_and_block_sizes_give_every_line_once(scratch, monkeypatch):
+    draw = random.Random(5)
+    for trial in range(300):
+        monkeypatch.setattr(tail, "BLOCK", draw.choice([1, 2, 3, 7, 1000]))
+        path, whole, done, got = os.path.join(scratch, f"r{trial}.log"), b"", 0, []
+        for _ in range(6):
+            more = bytes(draw.choices(b"ab\r\n", k=draw.randrange(6)))
+            whole += more
+            with open(path, "ab") as fh:
+                fh.write(more)
+            end = complete_end(path, len(whole), done)
+            got += read_lines(path, done, end)
+            done = end
+        held = whole[:-1] if whole.endswith(b"\r") else whole  # a line feed may still follow
+        wanted = [(m.end(), m[1].decode()) for m in re.finditer(rb"([^\r\n]*)(?:\r\n|\r|\n)", held)]
+        assert got == wanted
+
+
+def test_blank_lines_follow_the_batch_rule():
+    assert is_blank("") and is_blank(" \t\u3000\x1c")
+    assert not is_blank("\xa0") and not is_blank(" \x85 ") and not is_blank("x")
+
+
 def _run(spark, folder, ckpt, out):
     q = (spark.readStream.format("tail_lines").option("path", folder).load()
          .writeStream.format("parquet").option("path", out)
