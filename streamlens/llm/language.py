@@ -185,7 +185,8 @@ def predict(text: Column, models: LanguageModels | None, spark) -> Column:
                                      "score": np.where(unread, 0, sure), "nats": np.where(unread, math.nan, low)}))
         return pd.concat(out, ignore_index=True) if out else pd.DataFrame({"lang": [], "score": [], "nats": []})
 
-    return predicted(text)
+    # Spark would run a deterministic function once for a filter on its result and again for the result itself
+    return predicted.asNondeterministic()(text)
 
 
 def calibrate(docs: DataFrame, text: str, lang: str, models: LanguageModels | None) -> dict[str, float]:
