@@ -3,13 +3,12 @@
 The counter walks a key's records in arrival order; a user is counted when the filter does not yet
 appear to contain it, and is then added.  A false positive skips the count, so the result can only
 undercount.  Walking in order looks sequential, but it is not: the filter after any prefix is the
-OR of the bits of the users seen so far, so a user is counted exactly when it is the *first* user
-(in first-seen order) to set at least one of its bits.  That turns the walk into two aggregates:
+OR of the bits of the users seen so far, so a user is counted exactly when it is the *first* to set
+at least one of its bits.  That turns the walk into an aggregate: per ``(key, bit)``, the record that
+set the bit first.  Such a record is always its user's first, so the records that own a bit are as
+many as the users counted.
 
-1. first-seen order of each ``(key, user)``;
-2. per ``(key, bit)``, the user that set the bit first; a user is counted when it owns a bit.
-
-Both are hash aggregates with map-side combining; a hot key is spread over its bits, and the state
+This is a hash aggregate with map-side combining; a hot key is spread over its bits, and the state
 per key is bounded by the filter size, never by the number of users.
 """
 
@@ -43,16 +42,15 @@ def bloom_distinct_users(events: DataFrame, keys: tuple[str, ...] = ("aid", "typ
     Bit positions use double hashing over two 64-bit hashes of the user (``h1 + i * h2``).
     """
     bits, hashes = filter_shape(expected, fpp)
-    first_seen = (events.groupBy(*keys, user)
-                  .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first")))
     # Reduced modulo the filter size first, so the arithmetic never overflows 64 bits.
     h1 = F.pmod(F.xxhash64(F.col(user)), F.lit(bits))
     h2 = F.pmod(F.xxhash64(F.col(user), F.lit("bloom-second-hash")), F.lit(bits))
     positions = F.transform(
         F.sequence(F.lit(0), F.lit(hashes - 1)),
         lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(bits)))
-    bit_rows = first_seen.select(*keys, "_first", F.explode(F.array_distinct(positions)).alias("_bit"))
-    owners = bit_rows.groupBy(*keys, "_bit").agg(F.min("_first").alias("_owner"))
+    bit_rows = events.select(*keys, F.struct(*order).alias("_record"),
+                             F.explode(F.array_distinct(positions)).alias("_bit"))
+    owners = bit_rows.groupBy(*keys, "_bit").agg(F.min("_record").alias("_owner"))
     counted = owners.select(*keys, "_owner").distinct()
     users = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("users"))
     # Keys whose every user was a false positive cannot exist (the first user always owns its

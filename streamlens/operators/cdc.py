@@ -131,7 +131,7 @@ def name_versions(changes: DataFrame, bucket: Column | str) -> DataFrame:
 
 
 def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str,
-                 key: str = "aid") -> DataFrame:
+                 key: str = "aid", look_ahead: bool = False) -> DataFrame:
     """Every event with ``aname``: the name of exactly its id as known when it arrived.
 
     A change is visible to an event when it arrived at or before the event.  Events and changes
@@ -139,6 +139,9 @@ def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str,
     carries the last change (a delete carries "absent") forward to each event.  Hot ids are split
     over time buckets; events are shuffled once, and copies of an event are dropped right after
     that exchange.  Later changes never revise earlier events.
+
+    With ``look_ahead``, ``next_named`` holds the first change after the event that gives its id a
+    name (``arrival_ts`` and ``aname``, among others), null if none does.
     """
     ch = (changes.where(F.col("aid").isNotNull())
           .select(F.col("aid").alias(key), "arrival_ts", "kafka_partition", "kafka_offset", "pos",
@@ -154,12 +157,18 @@ def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str,
     ch = ch.select(*ch.columns, *[F.lit(None).cast(events.schema[c].dataType).alias(c)
                                   for c in ev_cols])
     merged = ev.unionByName(ch)
+    scans = [Scan("_seen", "last", F.col("_change"))]
+    if look_ahead:
+        names = F.col("_change.present") & F.col("_change.aname").isNotNull()
+        scans.append(Scan("next_named", "min_after",
+                          F.when(names, F.struct(*CHANGE_ORDER, F.col("_change.aname").alias("aname")))))
     scanned = ordered_scan(
         merged, [key],
         [F.col("arrival_ts"), F.col("_is_event"), F.col("kafka_partition"),
          F.col("kafka_offset"), F.col("pos")],
-        bucket, [Scan("_seen", "last", F.col("_change"))],
+        bucket, scans,
         dedupe_on=["_is_event", "kafka_partition", "kafka_offset", "pos"])
     return (scanned.where(F.col("_is_event") == 1)
             .select(key, "arrival_ts", "kafka_partition", "kafka_offset", *ev_cols,
-                    F.when(F.col("_seen.present"), F.col("_seen.aname")).alias("aname")))
+                    F.when(F.col("_seen.present"), F.col("_seen.aname")).alias("aname"),
+                    *(["next_named"] if look_ahead else [])))

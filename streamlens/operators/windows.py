@@ -130,6 +130,36 @@ def event_window_sum(on_time_rows: DataFrame, key: str = "key", value: str = "va
             .agg(F.sum(F.col(value).cast("bigint")).alias(out)))
 
 
+def window_corrections(rows: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """Windows that left out late records: the total ``published`` without them (null if nothing was
+    on time), how many ``late_records`` there were, and the ``corrected`` total with them.
+
+    ``rows`` are the (record, window) rows of ``late_windows``.
+    """
+    total = F.col(value).cast("bigint")
+    return (rows.groupBy(key, "window_start", "window_end")
+            .agg(F.sum(F.when(F.col("on_time"), total)).alias("published"),
+                 F.count(F.when(~F.col("on_time"), 1)).alias("late_records"),
+                 F.sum(total).alias("corrected"))
+            .where("late_records > 0"))
+
+
+def with_next_arrival(wins: DataFrame, raw: DataFrame, bucket: Column | str) -> DataFrame:
+    """``wins`` with ``next_arrival``, the first ``arrival_ts`` of ``raw`` at or after ``window_end``
+    (null if there is none), and ``gap_us``, the microseconds between the two.
+
+    Windows and arrivals are merged into one ordered scan over all keys, windows first at equal times.
+    """
+    arrivals = raw.select("arrival_ts").distinct()
+    merged = wins.withColumn("arrival_ts", F.col("window_end")).unionByName(arrivals, allowMissingColumns=True)
+    is_arrival = F.col("window_end").isNull()
+    scanned = ordered_scan(merged, [], [F.col("arrival_ts"), is_arrival], bucket,
+                           [Scan("next_arrival", "min_after", F.when(is_arrival, F.col("arrival_ts")))])
+    return scanned.where(~is_arrival).select(
+        *wins.columns, "next_arrival",
+        (F.unix_micros("next_arrival") - F.unix_micros("window_end")).alias("gap_us"))
+
+
 def count_window_sum(df: DataFrame, bucket: Column | str, size: int = 5, value: str = "value",
                      dedupe: bool = True) -> DataFrame:
     """Sum of every ``size`` consecutive records of the whole stream, in arrival order.

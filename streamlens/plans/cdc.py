@@ -55,13 +55,13 @@ def dimension_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     return cdc.cdc_dimension(flat.where(F.col("arrival_ts") <= cutoff))
 
 
-def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_events(spark: SparkSession, data_dir: str, look_ahead: bool = False) -> DataFrame:
     """Every activity event with the activity name known when it arrived, plus its aid and type."""
     raw_events = topic(spark, data_dir, "activity_log")
     events = records.parse_activity(raw_events, dedupe=False).select(
         "aid", "arrival_ts", "kafka_partition", "kafka_offset", "uid", "type", "time", "province")
     flat = _changes_with_copies(spark, data_dir)
-    return cdc.enrich_as_of(events, flat, arrival_buckets(raw_events))
+    return cdc.enrich_as_of(events, flat, arrival_buckets(raw_events), look_ahead=look_ahead)
 
 
 def activity_name_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,13 @@ def activity_name_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "uid", "aname", "time", "province")
 
 
+def enrich_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs for events that found no name at arrival: the name their activity got next, and when."""
+    unnamed = enriched_events(spark, data_dir, look_ahead=True).where("aname is null and next_named is not null")
+    return unnamed.select("kafka_partition", "kafka_offset", "uid", "aid", "next_named.aname",
+                          F.col("next_named.arrival_ts").alias("named_at"))
+
+
 def enrich_miss_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per aid: events and how many of them found no name at arrival."""
     return (enriched_events(spark, data_dir).groupBy("aid")
@@ -122,7 +129,7 @@ FROM ({changes_sql()}) WHERE aid IS NOT NULL
 WINDOW w AS (PARTITION BY aid ORDER BY arrival_ts, kafka_partition, kafka_offset, pos)"""
 
 _ENRICHED = f"""
-SELECT e.kafka_partition, e.kafka_offset, e.uid, e.aid, e.type, e.time, e.province,
+SELECT e.kafka_partition, e.kafka_offset, e.arrival_ts, e.uid, e.aid, e.type, e.time, e.province,
        CASE WHEN c.present THEN c.aname END AS aname
 FROM ({parsed_activity_sql()}) e
 ASOF LEFT JOIN (
@@ -135,6 +142,14 @@ ON e.aid = c.aid AND e.arrival_ts >= c.arrival_ts"""
 ENRICHED_EVENTS_SQL = f"""
 SELECT kafka_partition, kafka_offset, uid, aname, time, province FROM ({_ENRICHED})"""
 
+ENRICH_BACKFILL_SQL = f"""
+SELECT e.kafka_partition, e.kafka_offset, e.uid, e.aid, c.aname, c.arrival_ts AS named_at
+FROM (SELECT * FROM ({_ENRICHED}) WHERE aname IS NULL) e
+ASOF JOIN (
+    SELECT aid, arrival_ts, arg_min(aname, (kafka_partition, kafka_offset, pos)) AS aname
+    FROM ({changes_sql()}) WHERE lower(op) <> 'delete' AND aname IS NOT NULL GROUP BY aid, arrival_ts) c
+ON e.aid = c.aid AND e.arrival_ts < c.arrival_ts"""
+
 ENRICH_MISS_COUNT_SQL = f"""
 SELECT aid, count(*) AS events, count(*) FILTER (WHERE aname IS NULL) AS missed
 FROM ({_ENRICHED}) GROUP BY aid"""

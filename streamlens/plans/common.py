@@ -16,6 +16,11 @@ def topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 ROWS_PER_BUCKET_CONF = "streamlens.rowsPerBucket"
 
 
+def rows_per_time_bucket(spark: SparkSession) -> int:
+    conf = spark.conf.get(ROWS_PER_BUCKET_CONF, None)
+    return int(conf) if conf else DEFAULT_ROWS_PER_BUCKET
+
+
 def arrival_buckets(raw: DataFrame, rows_per_bucket: int | None = None) -> Column:
     """Time buckets of ``arrival_ts`` sized to the raw topic (see ``ordered_scan``).
 
@@ -23,6 +28,5 @@ def arrival_buckets(raw: DataFrame, rows_per_bucket: int | None = None) -> Colum
     else ``DEFAULT_ROWS_PER_BUCKET``.
     """
     if rows_per_bucket is None:
-        conf = raw.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
-        rows_per_bucket = int(conf) if conf else DEFAULT_ROWS_PER_BUCKET
+        rows_per_bucket = rows_per_time_bucket(raw.sparkSession)
     return plan_time_buckets(raw.select("arrival_ts"), "arrival_ts", rows_per_bucket)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +103,28 @@ def event_sliding_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.event_window_sum(on_time_windows(spark, data_dir))
 
 
+def event_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time windows that left out late records, with their published and their complete sums."""
+    return windows.window_corrections(windows.late_windows(_timed_with_watermark(spark, data_dir), 10_000, 5_000))
+
+
+def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each arrival-time window of the measure and burst feeds waits for a record that could close it."""
+    feeds = []
+    for name in ("measure_lines", "burst_lines"):
+        raw = topic(spark, data_dir, name)
+        bucket = arrival_buckets(raw)
+        m = records.parse_key_value(raw)
+        kinds = {"tumbling": windows.tumbling_sum(m, "5 seconds"),
+                 "sliding": windows.sliding_sum(m, "10 seconds", "5 seconds"),
+                 "session": windows.session_sum(records.parse_key_value(raw, dedupe=False), bucket, gap_seconds=10)}
+        wins = reduce(DataFrame.unionByName, [
+            w.select(F.lit(name).alias("source"), F.lit(kind).alias("kind"), "key", "window_start", "window_end")
+            for kind, w in kinds.items()])
+        feeds.append(windows.with_next_arrival(wins, raw, bucket))
+    return reduce(DataFrame.unionByName, feeds)
+
+
 def count_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of every 5 consecutive numbers of the whole feed (bad lines count as 0)."""
     raw = topic(spark, data_dir, "number_lines")
@@ -207,6 +231,24 @@ EVENT_SLIDING_WINDOW_SUM_SQL = f"""
 SELECT key, window_start, window_end, CAST(sum(value) AS BIGINT) AS total
 FROM ({_PAIRS}) WHERE NOT late GROUP BY key, window_start, window_end"""
 
+EVENT_WINDOW_CORRECTIONS_SQL = f"""
+SELECT key, window_start, window_end, CAST(sum(value) FILTER (WHERE NOT late) AS BIGINT) AS published,
+       count(*) FILTER (WHERE late) AS late_records, CAST(sum(value) AS BIGINT) AS corrected
+FROM ({_PAIRS}) GROUP BY key, window_start, window_end HAVING bool_or(late)"""
+
+
+def _close_latency(feed: str) -> str:
+    kinds = " UNION ALL ".join(
+        f"SELECT '{feed}' AS source, '{kind}' AS kind, key, window_start, window_end FROM ({sql})"
+        for kind, sql in (("tumbling", TUMBLING_WINDOW_SUM_SQL), ("sliding", SLIDING_WINDOW_SUM_SQL),
+                          ("session", SESSION_WINDOW_SUM_SQL))).replace("FROM measure_lines", f"FROM {feed}")
+    return f"""
+    SELECT w.*, a.arrival_ts AS next_arrival, epoch_us(a.arrival_ts) - epoch_us(w.window_end) AS gap_us
+    FROM ({kinds}) w ASOF LEFT JOIN (SELECT DISTINCT arrival_ts FROM {feed}) a ON w.window_end <= a.arrival_ts"""
+
+
+WINDOW_CLOSE_LATENCY_SQL = " UNION ALL ".join(map(_close_latency, ("measure_lines", "burst_lines")))
+
 COUNT_WINDOW_SUM_SQL = f"""
 SELECT (rn - 1) // 5 AS window_id, CAST(sum(value) AS BIGINT) AS total
 FROM (SELECT *, row_number() OVER (ORDER BY {_ARRIVAL}) AS rn FROM ({NUMBERS_OR_ZERO_SQL}))

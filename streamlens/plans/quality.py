@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators import cdc, records
+from streamlens.operators.delivery import audit_deliveries
 from streamlens.plans.activity import ACTIVITY_REJECTS_SQL
 from streamlens.plans.cdc import CHANGE_REJECTS_SQL
-from streamlens.plans.common import topic
+from streamlens.plans.common import rows_per_time_bucket, topic
 from streamlens.plans.measures import LINE_REJECTS_SQL
 
 
@@ -40,6 +41,18 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("n") / F.col("records")).alias("share")))
 
 
+VALUES = {"activity_log": "line", "activity_cdc": "payload", "word_lines": "line", "measure_lines": "line",
+          "timed_lines": "line", "number_lines": "line", "tally_lines": "line", "burst_lines": "line"}
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each partition of each topic delivered: lost offsets, copies, null values, clock jumps."""
+    rows = [topic(spark, data_dir, name).select(F.lit(name).alias("topic"), "kafka_partition", "kafka_offset",
+                                                "arrival_ts", F.col(value).isNull().alias("is_null"))
+            for name, value in VALUES.items()]
+    return audit_deliveries(reduce(DataFrame.unionByName, rows), rows_per_time_bucket(spark))
+
+
 _REJECTS = " UNION ALL ".join([
     f"SELECT 'activity_log' AS source, reason FROM ({ACTIVITY_REJECTS_SQL})",
     f"SELECT 'activity_cdc' AS source, reason FROM ({CHANGE_REJECTS_SQL})",
@@ -55,3 +68,13 @@ SELECT r.source, r.reason, count(*) AS rejected, t.records,
        count(*) / t.records AS share
 FROM ({_REJECTS}) r JOIN ({_TOTALS}) t ON r.source = t.source
 GROUP BY r.source, r.reason, t.records"""
+
+TOPIC_DELIVERY_AUDIT_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       count(*) AS records, CAST(sum(n) - count(*) AS BIGINT) AS copies,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing,
+       count(*) FILTER (WHERE is_null) AS null_values, count(*) FILTER (WHERE jumped) AS clock_jumps
+FROM (SELECT *, arrival_ts < lag(arrival_ts) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS jumped
+      FROM (SELECT kafka_partition, kafka_offset, arrival_ts, {value} IS NULL AS is_null, count(*) AS n
+            FROM {name} GROUP BY ALL))
+GROUP BY kafka_partition""" for name, value in VALUES.items())

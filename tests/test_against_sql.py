@@ -29,6 +29,7 @@ JOBS = [
     (cdc.dimension_as_of, cdc.DIMENSION_AS_OF_SQL),
     (cdc.activity_name_enrich, cdc.ENRICHED_EVENTS_SQL),
     (cdc.enrich_miss_count, cdc.ENRICH_MISS_COUNT_SQL),
+    (cdc.enrich_backfill, cdc.ENRICH_BACKFILL_SQL),
     (cdc.named_activity_users, cdc.NAMED_ACTIVITY_USERS_SQL),
     (measures.measures, measures.MEASURES_SQL),
     (measures.timed_events, measures.TIMED_EVENTS_SQL),
@@ -44,6 +45,8 @@ JOBS = [
     (measures.on_time_windows, measures.ON_TIME_WINDOWS_SQL),
     (measures.late_event_report, measures.LATE_EVENT_REPORT_SQL),
     (measures.count_window_sum, measures.COUNT_WINDOW_SUM_SQL),
+    (measures.event_window_corrections, measures.EVENT_WINDOW_CORRECTIONS_SQL),
+    (measures.window_close_latency, measures.WINDOW_CLOSE_LATENCY_SQL),
     (words.tokens, words.TOKENS_SQL),
     (words.word_count, words.WORD_COUNT_SQL),
     (words.word_count_hash, words.WORD_COUNT_HASH_SQL),
@@ -60,10 +63,12 @@ JOBS = [
     (logs.log_word_count, logs.LOG_WORD_COUNT_SQL),
     (logs.topics_once, logs.TOPICS_ONCE_SQL),
     (quality.reject_summary, quality.REJECT_SUMMARY_SQL),
+    (quality.topic_delivery_audit, quality.TOPIC_DELIVERY_AUDIT_SQL),
 ]
 
 ORDERED = {activity.users_per_activity_each, cdc.name_versions, cdc.activity_name_enrich,
-           cdc.enrich_miss_count, measures.measure_running_sum, measures.measure_upserts,
+           cdc.enrich_miss_count, cdc.enrich_backfill, quality.topic_delivery_audit,
+           measures.event_window_corrections, measures.window_close_latency, measures.measure_running_sum, measures.measure_upserts,
            measures.session_window_sum, measures.on_time_windows, measures.late_event_report,
            measures.count_window_sum, words.keyed_line_count, words.stream_word_count,
            words.tally_changelog, words.tally_upserts}
@@ -86,6 +91,8 @@ def _norm(df: pd.DataFrame):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             df[c] = s.astype("datetime64[us]")
+        elif s.dtype == float and s.isna().any() and (s.dropna() % 1 == 0).all():
+            df[c] = s.astype("Int64")  # pandas turns whole numbers with nulls into floats
     df = df.astype(object).where(pd.notna(df), None)
     return sorted(tuple("\0null" if v is None else str(v) for v in r)
                   for r in df.itertuples(index=False))
