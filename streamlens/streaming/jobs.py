@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions import space_tokens
 from streamlens.operators import records
+from streamlens.operators.hash_sink import redis_writer
 from streamlens.operators.ordered import Scan, ordered_scan, plan_time_buckets
 from streamlens.session import checkpoint_root
-from streamlens.sources.topics import kafka_topics
+from streamlens.sources.topics import ARRIVAL_ORDER, RECORD_KEY, arrival_order, kafka_topics
 from streamlens.streaming.tables import AppendTable, UpsertTable
 
 TOPIC_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts timestamp, line string")
@@ -34,6 +35,7 @@ def load_settings(path: str) -> dict:
     optional ``checkpoint`` (root of the queries' checkpoint folders; defaults to a folder under
     ``spark.checkpoint.dir``), and
     ``trigger`` (``"available_now"`` or an interval such as ``"10 seconds"``).
+    With ``redis`` (``{"host", "port", "db"}``), jobs that publish a hash also set it there.
     """
     with open(path, encoding="utf-8") as fh:
         settings = json.load(fh)
@@ -85,6 +87,22 @@ def _drop_copies(stream: DataFrame, *more: str) -> DataFrame:
     return stream.dropDuplicates([*more, "kafka_partition", "kafka_offset"])
 
 
+def _hash_publisher(spark: SparkSession, settings: dict, name: str):
+    """A function that writes a batch of hash fields to the table ``name`` and, if set, to Redis.
+
+    Values are absolute, so a repeated batch does no harm.  Redis gets what the table stored.
+    """
+    table = UpsertTable(spark, f"{settings['output']}/{name}", ["hash_key", "field"])
+    to_redis = redis_writer(**settings["redis"]) if settings.get("redis") else None
+
+    def publish(fields: DataFrame, batch_id: int) -> None:
+        table.write(fields, batch_id)
+        if to_redis:
+            spark.read.schema(fields.schema).parquet(f"{table.path}/batch_id={batch_id}").foreachPartition(to_redis)
+
+    return publish
+
+
 def start_quarantine(spark: SparkSession, settings: dict, classify=records.classify_activity,
                      name: str = "quarantine"):
     """Stream the records a parser rejects into ``<output>/<name>`` (one folder per batch)."""
@@ -118,10 +136,10 @@ def start_activity_users(spark: SparkSession, settings: dict, approx: bool = Fal
         counts = (events.dropDuplicates(["aid", "type", "uid"])
                   .groupBy("aid", "type").agg(F.count(F.lit(1)).alias("users")))
     name = "activity_uid_approx" if approx else "activity_uid"
-    table = UpsertTable(spark, f"{settings['output']}/{name}", ["hash_key", "field"])
+    write = _hash_publisher(spark, settings, name)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.select(
+        write(batch.select(
             F.lit("ACTIVITY_UID").alias("hash_key"),
             F.concat(F.col("aid"), F.lit("_"), F.col("type").cast("string")).alias("field"),
             F.col("users").cast("string").alias("value")), batch_id)
@@ -146,12 +164,11 @@ def start_word_count(spark: SparkSession, settings: dict):
     stream = _drop_copies(topic_stream(spark, settings["source"]))
     counts = (stream.select(F.explode(space_tokens(F.col("line"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    table = UpsertTable(spark, f"{settings['output']}/world_count", ["hash_key", "field"])
+    write = _hash_publisher(spark, settings, "world_count")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.select(F.lit("world_count").alias("hash_key"),
-                                 F.col("word").alias("field"),
-                                 F.col("count").cast("string").alias("value")), batch_id)
+        write(batch.select(F.lit("world_count").alias("hash_key"), F.col("word").alias("field"),
+                           F.col("count").cast("string").alias("value")), batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", _checkpoint(spark, settings, "word_count")))
@@ -435,36 +452,70 @@ def start_topic_ingest(spark: SparkSession, settings: dict):
     return _start(writer, settings)
 
 
-RUNNING_SUM_SCHEMA = "kafka_partition int, kafka_offset bigint, key string, total bigint"
+SNAPSHOT_EVERY = 20  # batches, after which the totals of all keys are stored anew
+
+
+def _start_running(spark: SparkSession, settings: dict, name: str, parse, key: str, value: Column, finish,
+                   order: tuple[str, ...] = (), rows_per_bucket: int | None = None):
+    """Append a row per record to ``<output>/<name>``, with its key's total right after it.
+
+    Each micro-batch is scanned in arrival order, a hot key in pieces, and starts from the totals that
+    earlier batches left in ``<output>/<name>_state`` under their batch ids, so a repeated batch gives
+    the same rows.  ``parse`` reads a batch; ``finish`` picks the published rows and columns from it,
+    with ``_total`` (sum of ``value``) and ``_n`` (records so far).  Batches must arrive in arrival order.
+    """
+    out = AppendTable(spark, f"{settings['output']}/{name}")
+    state = UpsertTable(spark, f"{settings['output']}/{name}_state", [key])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = parse(batch)
+        bucket = plan_time_buckets(rows, "arrival_ts", rows_per_bucket or 2_000_000)
+        scanned = ordered_scan(rows, [key], arrival_order(*order), bucket,
+                               [Scan("_total", "sum", value.cast("bigint")), Scan("_n", "sum", F.lit(1).cast("bigint"))])
+        if batch_id and state.exists():
+            if batch_id % SNAPSHOT_EVERY == 0:
+                state.compact(batch_id - 1)
+            before = state.read(upto=batch_id - 1).withColumnsRenamed({"total": "_total_before", "n": "_n_before"})
+            scanned = scanned.join(before, key, "left").withColumns(
+                {c: F.col(c) + F.coalesce(f"{c}_before", F.lit(0)) for c in ("_total", "_n")})
+        scanned = scanned.persist()
+        out.write(finish(scanned), batch_id)
+        last = F.max_by(F.struct(F.col("_total").alias("total"), F.col("_n").alias("n")), "_n")
+        state.write(scanned.groupBy(key).agg(last.alias("last")).select(key, "last.*"), batch_id)
+        scanned.unpersist()
+
+    writer = (_drop_copies(topic_stream(spark, settings["source"])).writeStream.foreachBatch(process)
+              .option("checkpointLocation", _checkpoint(spark, settings, name)))
+    return _start(writer, settings)
+
+
+def start_running_sums(spark: SparkSession, settings: dict, rows_per_bucket: int | None = None):
+    """Each measure with its key's cumulative sum, in ``<output>/running_sums``."""
+    return _start_running(spark, settings, "running_sums", lambda b: records.parse_key_value(b, dedupe=False),
+                          "key", F.col("value"), rows_per_bucket=rows_per_bucket,
+                          finish=lambda d: d.select(*RECORD_KEY, "key", F.col("_total").alias("total")))
 
 
-def _running_sum_step(key, chunks, state):
-    """One key's records of a micro-batch, in arrival order, each with the key's new total."""
-    import pandas as pd
+def start_running_line_counts(spark: SparkSession, settings: dict, rows_per_bucket: int | None = None):
+    """After every record, the running count of its whole line, in ``<output>/running_lines``."""
+    return _start_running(spark, settings, "running_lines", lambda b: b.where(F.col("line").isNotNull()),
+                          "line", F.lit(1), rows_per_bucket=rows_per_bucket,
+                          finish=lambda d: d.select(*RECORD_KEY, "line", F.col("_n").alias("count")))
 
-    batch = pd.concat(list(chunks), ignore_index=True)
-    batch = batch.sort_values(["arrival_ts", "kafka_partition", "kafka_offset"], kind="mergesort")
-    before = state.get[0] if state.exists else 0
-    totals = before + batch["value"].astype("int64").cumsum()
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame({"kafka_partition": batch["kafka_partition"].astype("int32"),
-                        "kafka_offset": batch["kafka_offset"].astype("int64"),
-                        "key": key[0], "total": totals.astype("int64")})
 
+def start_running_word_counts(spark: SparkSession, settings: dict, rows_per_bucket: int | None = None):
+    """After every token, the running count of its word, in ``<output>/running_words``."""
+    def tokens(batch: DataFrame) -> DataFrame:
+        return batch.select(*ARRIVAL_ORDER, F.posexplode(space_tokens(F.col("line"))).alias("pos", "word"))
 
-def start_running_sums(spark: SparkSession, settings: dict):
-    """Each measure with its key's cumulative sum, emitted per record on a stream.
+    return _start_running(spark, settings, "running_words", tokens, "word", F.lit(1), order=("pos",),
+                          rows_per_bucket=rows_per_bucket,
+                          finish=lambda d: d.select(*RECORD_KEY, "pos", "word", F.col("_n").alias("count")))
 
-    Window functions are not available on streams, so a grouped state function keeps each key's
-    total in the checkpointed state store and numbers the key's records of every micro-batch in
-    arrival order.  Batches must arrive in arrival order.  Rows go to ``<output>/running_sums``.
-    """
-    stream = _drop_copies(topic_stream(spark, settings["source"]))
-    m = records.parse_key_value(stream, dedupe=False)
-    sums = m.groupBy("key").applyInPandasWithState(
-        _running_sum_step, RUNNING_SUM_SCHEMA, "total bigint", "append", "NoTimeout")
-    table = AppendTable(spark, f"{settings['output']}/running_sums")
-    writer = (sums.writeStream.outputMode("append")
-              .foreachBatch(lambda df, bid: table.write(df, bid))
-              .option("checkpointLocation", _checkpoint(spark, settings, "running_sums")))
-    return _start(writer, settings)
+
+def start_tally_upserts(spark: SparkSession, settings: dict, rows_per_bucket: int | None = None):
+    """The new sum of a word after each tally that adds the word or changes it, in ``<output>/tally_upserts``."""
+    return _start_running(spark, settings, "tally_upserts", lambda b: records.parse_tally(b, dedupe=False),
+                          "word", F.col("cnt"), rows_per_bucket=rows_per_bucket,
+                          finish=lambda d: (d.where("_n = 1 or cnt <> 0")
+                                            .select(*RECORD_KEY, "word", F.col("_total").alias("counts"))))

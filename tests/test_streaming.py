@@ -156,16 +156,51 @@ def test_topic_ingest_delivers_each_record_once(spark, data_root, scratch):
     assert rows(got) == rows(log_plans.topics_once(spark, src))
 
 
-def test_running_sums_stream_matches_batch(spark, data_root, scratch):
+@pytest.mark.parametrize("start,table,name,batch_job", [
+    (jobs.start_running_sums, "measure_lines", "running_sums", measures.measure_running_sum),
+    (jobs.start_running_line_counts, "word_lines", "running_lines", words.keyed_line_count),
+    (jobs.start_running_word_counts, "word_lines", "running_words", words.stream_word_count),
+    (jobs.start_tally_upserts, "tally_lines", "tally_upserts", words.tally_upserts),
+], ids=["sums", "lines", "words", "tallies"])
+def test_per_record_totals_continue_after_a_restart(spark, data_root, scratch, monkeypatch, start, table, name, batch_job):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
     src = os.path.join(data_root, "sf0.001")
     landing = f"{scratch}/landing"
     settings, _ = _settings(scratch, landing, "running")
-    _land(f"{src}/measure_lines.parquet", landing, 3, [0, 1])
-    _drain([jobs.start_running_sums(spark, settings)])
-    _land(f"{src}/measure_lines.parquet", landing, 3, [2])
-    _drain([jobs.start_running_sums(spark, settings)])
-    got = AppendTable(spark, f"{scratch}/out/running_sums").read()
-    assert rows(got) == rows(measures.measure_running_sum(spark, src))
+    _land(f"{src}/{table}.parquet", landing, 4, [0, 1])
+    _drain([start(spark, settings, rows_per_bucket=100)])
+    _land(f"{src}/{table}.parquet", landing, 4, [2, 3])
+    _drain([start(spark, settings, rows_per_bucket=100)])
+    got = AppendTable(spark, f"{scratch}/out/{name}").read()
+    assert rows(got) == rows(batch_job(spark, src))
+
+
+def test_word_totals_are_published_to_redis(spark, data_root, scratch):
+    class FileClient:  # stands in for a Redis connection: appends what it is told to a file of its own
+        def __init__(self, *address):
+            self.path, self.told = f"{scratch}/told-{id(self)}-{os.getpid()}", []
+
+        def pipeline(self, transaction=False):
+            return self
+
+        def hset(self, *entry):
+            self.told.append(entry)
+
+        def execute(self):
+            with open(self.path, "a", encoding="utf-8") as file:
+                file.writelines(json.dumps(entry) + "\n" for entry in self.told)
+            self.told = []
+
+    src = os.path.join(data_root, "sf0.001")
+    settings, _ = _settings(scratch, f"{scratch}/landing", "redis")
+    _land(f"{src}/word_lines.parquet", f"{scratch}/landing", 1, [0])
+    _drain([jobs.start_word_count(spark, settings | {"redis": {"host": "example", "client_factory": FileClient}})])
+    told = []
+    for file in os.listdir(scratch):
+        if file.startswith("told-"):
+            with open(f"{scratch}/{file}", encoding="utf-8") as lines:
+                told += [tuple(json.loads(line)) for line in lines]
+    assert sorted(told) == sorted(tuple(r) for r in words.word_count_hash(spark, src).collect())
 
 
 def test_fixed_memory_activity_users_stream(spark, data_root, scratch):
