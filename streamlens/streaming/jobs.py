@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions import space_tokens
-from streamlens.operators import records
+from streamlens.operators import records, windows
 from streamlens.operators.hash_sink import redis_writer
 from streamlens.operators.ordered import Scan, ordered_scan, plan_time_buckets
 from streamlens.session import checkpoint_root
@@ -381,8 +381,6 @@ def start_session_sums(spark: SparkSession, settings: dict, gap_seconds: int = 1
     ``<output>/session_state``, written under the batch id so a retried batch reads the same
     state.  Batches must arrive in arrival-time order.
     """
-    from streamlens.operators import windows
-
     stream = _drop_copies(topic_stream(spark, settings["source"]))
     published = UpsertTable(spark, f"{settings['output']}/session_windows", ["key", "window_start"])
     state = UpsertTable(spark, f"{settings['output']}/session_state", ["key"])
@@ -424,6 +422,46 @@ def start_session_sums(spark: SparkSession, settings: dict, gap_seconds: int = 1
     return _start(writer, settings)
 
 
+def start_event_window_sums(spark: SparkSession, settings: dict, size_ms: int = 10_000, slide_ms: int = 5_000,
+                            delay_ms: int = 1000, rows_per_bucket: int | None = None):
+    """Per-key sums over event-time windows, late records left out per window, in ``<output>/event_windows``.
+
+    A record meets the watermark set by every record before it, also by those of earlier batches, so
+    the sums do not depend on how the input is cut into batches.  Each trigger publishes the totals it
+    changed; only windows that the watermark had not closed are read back.  The newest event time is
+    kept under the batch id, so a repeated batch gives the same rows.  Batches must arrive in arrival
+    order.
+    """
+    published = UpsertTable(spark, f"{settings['output']}/event_windows", ["key", "window_start"])
+    newest = UpsertTable(spark, f"{settings['output']}/event_windows_newest", ["slot"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        timed = records.parse_timed_key_value(batch, dedupe=False)
+        bucket = plan_time_buckets(timed, "arrival_ts", rows_per_bucket or 2_000_000)
+        met = windows.with_watermark_before(timed, bucket, delay_ms, dedupe=False)
+        resumed = batch_id > 0 and newest.exists()
+        before = newest.read(upto=batch_id - 1).first() if resumed else None
+        seen = before["event_us"] if before else None
+        if seen is not None:
+            met = met.withColumn("watermark", F.greatest("watermark", F.timestamp_micros(F.lit(seen - delay_ms * 1000))))
+        sums = windows.event_window_sum(windows.late_windows(met, size_ms, slide_ms).where("on_time"))
+        if resumed:
+            if batch_id % SNAPSHOT_EVERY == 0:
+                published.compact(batch_id - 1)
+            earlier = published.read(upto=batch_id - 1).select("key", "window_start", F.col("total").alias("_before"))
+            if seen is not None:
+                earlier = earlier.where(F.col("window_start") > F.timestamp_micros(F.lit(seen - (delay_ms + size_ms) * 1000)))
+            sums = (sums.join(earlier, ["key", "window_start"], "left")
+                    .select("key", "window_start", "window_end", (F.col("total") + F.coalesce("_before", F.lit(0))).alias("total")))
+        published.write(sums, batch_id)
+        latest = F.greatest(F.max(F.unix_micros("event_ts")), F.lit(seen).cast("bigint"))
+        newest.write(timed.agg(latest.alias("event_us")).select(F.lit(0).alias("slot"), "event_us"), batch_id)
+
+    writer = (_drop_copies(topic_stream(spark, settings["source"])).writeStream.foreachBatch(process)
+              .option("checkpointLocation", _checkpoint(spark, settings, "event_windows")))
+    return _start(writer, settings)
+
+
 def start_topic_ingest(spark: SparkSession, settings: dict):
     """Records of several topics, each delivered once, appended to ``<output>/topics``.
 

@@ -175,6 +175,19 @@ def test_per_record_totals_continue_after_a_restart(spark, data_root, scratch, m
     assert rows(got) == rows(batch_job(spark, src))
 
 
+def test_event_windows_do_not_depend_on_batches(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    src = os.path.join(data_root, "sf0.001")
+    landing = f"{scratch}/landing"
+    settings, _ = _settings(scratch, landing, "timed")
+    _land(f"{src}/timed_lines.parquet", landing, 5, [0, 1])
+    _drain([jobs.start_event_window_sums(spark, settings, rows_per_bucket=100)])
+    _land(f"{src}/timed_lines.parquet", landing, 5, [2, 3, 4])
+    _drain([jobs.start_event_window_sums(spark, settings, rows_per_bucket=100)])
+    got = UpsertTable(spark, f"{scratch}/out/event_windows", ["key", "window_start"]).read()
+    assert rows(got) == rows(measures.event_sliding_window_sum(spark, src))
+
+
 def test_word_totals_are_published_to_redis(spark, data_root, scratch):
     class FileClient:  # stands in for a Redis connection: appends what it is told to a file of its own
         def __init__(self, *address):
