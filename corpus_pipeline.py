@@ -23,7 +23,7 @@ def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Drop documents without a letter or in no known language; unlabelled ones get the language found."""
     models = language.fit_languages(docs, "text", "lang")
     most = language.calibrate(docs, "text", "lang", models)
-    found = docs.withColumn("__is", language.predict(F.col("text"), models, spark)).where(language.accepted(F.col("__is"), most))
+    found = language.with_language(docs, "text", models, "__is").where(language.accepted(F.col("__is"), most))
     return found.withColumn("lang", F.coalesce("lang", "__is.lang")).select(docs.columns)
 
 

@@ -106,5 +106,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, from models that never saw a fifth of them."""
     docs = table(spark, data_dir, "documents")
     models = language.fit_languages(docs.where(~held_out()), "text", "lang")
-    found = docs.select("doc_id", held_out().alias("held_out"), language.predict(F.col("text"), models, spark).alias("is"))
+    found = language.with_language(docs.select("doc_id", held_out().alias("held_out"), "text"), "text", models, "is")
     return found.select("doc_id", "held_out", F.col("is.lang").alias("lang_pred"), F.col("is.score").alias("score"), F.col("is.nats").alias("nats"))

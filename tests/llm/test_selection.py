@@ -81,6 +81,33 @@ def test_models_follow_the_formula_and_reject_strange_texts(spark, make_docs):
     assert nothing is None and {r[0] for r in docs.select(language.predict(F.col("text"), nothing, spark)["lang"]).collect()} == {"und"}
 
 
+def test_unseen_n_grams_back_off_however_many_a_language_has(make_docs):
+    # invented text: random Chinese signs, nearly every four of them new
+    signs = np.random.default_rng(3).integers(0x4E00, 0x9FA5, (20, 15_000))
+    docs = make_docs(["".join(map(chr, row)) for row in signs] + ["the cat sat on the mat"], langs=["zh"] * 20 + ["en"])
+    models = language.fit_languages(docs, "text", "lang")
+    unseen = language.grams("thequickbrownfoxjumpsoverthelazydogandrunsawayfromthefarmer")[language.ORDER:]
+    assert len(set(models.log_probabilities(unseen)[:, models.languages.index("zh")].tolist())) == 1
+
+
+def test_models_in_a_table_predict_the_same(make_docs, odd_texts, monkeypatch):
+    docs = make_docs(odd_texts, langs=[None if i < 3 else "abc"[i % 3] for i in range(len(odd_texts))])
+    monkeypatch.setattr(language, "CHARS", 20_000)
+    found = []
+    for size in (language.IN_MEMORY, 0):
+        monkeypatch.setattr(language, "IN_MEMORY", size)
+        models = language.fit_languages(docs, "text", "lang")
+        assert isinstance(models, language.StoredModels) == (size == 0)
+        rows = language.with_language(docs, "text", models, "is")
+        assert rows.columns == [*docs.columns, "is"]
+        found.append({r.doc_id: r["is"] for r in rows.collect()})
+    assert len(found[0]) == len(found[1]) == len(odd_texts)
+    for i, known in found[0].items():
+        assert found[1][i].lang == known.lang
+        assert (found[1][i].nats is None) == (known.nats is None)
+        assert [found[1][i].score, found[1][i].nats or 0] == pytest.approx([known.score, known.nats or 0], rel=1e-4)
+
+
 def test_stages_take_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = queries.table(spark, folder, "documents").withColumns({"kept": F.lit("own"), "score": F.lit(1), "fingerprint": F.lit(2)})
