@@ -22,9 +22,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter or in no known language; unlabelled ones get the language found."""
     models = language.fit_languages(docs, "text", "lang")
-    most = language.calibrate(docs, "text", "lang", models)
-    found = language.with_language(docs, "text", models, "__is").where(language.accepted(F.col("__is"), most))
-    return found.withColumn("lang", F.coalesce("lang", "__is.lang")).select(docs.columns)
+    found = stored(language.with_language(docs, "text", models, "__is"), "languages")
+    known = found.where(language.accepted(F.col("__is"), language.calibrate(found, "text", "lang", "__is")))
+    return known.withColumn("lang", F.coalesce("lang", "__is.lang")).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,7 +26,6 @@ ORDER = 4
 IN_MEMORY = 1 << 27  # bytes of models that each worker holds; larger ones stay in a table
 LETTERS = 0x33480  # code points from here on are not assigned to letters
 CHARS = 300_000  # read at once, about
-KNOWN_PART = 20_000  # labelled documents on which rejection is calibrated, about
 
 
 @functools.cache
@@ -248,17 +247,15 @@ def with_language(docs: DataFrame, text: str, models: LanguageModels | StoredMod
     return dealt.groupBy("__piece").cogroup(parts.groupBy("piece")).applyInArrow(identified, schema)
 
 
-def calibrate(docs: DataFrame, text: str, lang: str, models: LanguageModels | None) -> dict[str, float]:
+def calibrate(found: DataFrame, text: str, lang: str, prediction: str) -> dict[str, float]:
     """For each language the nats per character beyond which a text is rejected.
 
-    The bound lies a tenth above what all but one in a thousand texts of the language need, as
-    measured on about KNOWN_PART labelled documents.
+    `found` has a column `prediction` from `with_language`.  The bound lies a tenth above what all
+    but one in a thousand labelled texts of the language need; copies of a text count once.
     """
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    share = KNOWN_PART / max(labelled.count(), 1)
-    drawn = labelled.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))
-    rows = (with_language(drawn.select(F.col(lang).alias("known"), F.col(text).alias("text")), "text", models, "is")
-            .where("known = is.lang").groupBy("known").agg((1.1 * F.percentile_approx("is.nats", 0.999, 10_000)).alias("most")).collect())
+    texts = (found.where(F.col(lang) == F.col(prediction)["lang"]).groupBy(F.col(lang).alias("known"), F.xxhash64(text).alias("copies"))
+             .agg(F.max(F.col(prediction)["nats"]).alias("nats")))
+    rows = texts.groupBy("known").agg((1.1 * F.percentile_approx("nats", 0.999, 10_000)).alias("most")).where("most is not null").collect()
     return {r["known"]: r["most"] for r in rows}
 
 

@@ -73,7 +73,7 @@ def test_models_follow_the_formula_and_reject_strange_texts(spark, make_docs):
         expected = list(map(kneser_ney(texts[langs.index(lang)]), grams.tolist()))
         assert models.log_probabilities(grams)[:, column].tolist() == pytest.approx(expected, rel=1e-3)
     found = docs.withColumn("is", language.predict(F.col("text"), models, spark))
-    bounds = language.calibrate(docs, "text", "lang", models)
+    bounds = language.calibrate(found, "text", "lang", "is")
     rows = sorted(found.select("doc_id", "is.lang", language.accepted(F.col("is"), bounds)).collect())
     assert [tuple(r)[1:] for r in rows[:5]] == [("en", True), ("de", True), ("und", False), ("und", False), ("und", False)]
     assert not rows[5][2]
@@ -108,6 +108,12 @@ def test_models_in_a_table_predict_the_same(make_docs, odd_texts, monkeypatch):
         assert [found[1][i].score, found[1][i].nats or 0] == pytest.approx([known.score, known.nats or 0], rel=1e-4)
 
 
+def test_rejection_covers_every_text_once(spark):
+    rows = spark.range(30_000).selectExpr("'en' as lang", "greatest(id - 29990, 0) as nats").selectExpr(
+        "lang", "concat('text ', nats) as text", "struct(lang, 1D as score, cast(nats as double) as nats) as is")
+    assert language.calibrate(rows, "text", "lang", "is") == {"en": pytest.approx(1.1 * 9)}
+
+
 def test_stages_take_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = queries.table(spark, folder, "documents").withColumns({"kept": F.lit("own"), "score": F.lit(1), "fingerprint": F.lit(2)})
