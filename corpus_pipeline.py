@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from streamlens.llm import language, mixing, packing, queries, simhash
 from streamlens.llm.storage import stored
 
+LOST = 1e-4  # probability that the draw leaves out a document as likely good as not
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a draw towards good text leaves out."""
+    """Drop documents that a draw towards good text leaves out; it is wide enough to keep the good ones."""
     whole = docs.select("doc_id", "text", F.struct("*").alias("row"))  # columns of any name come through unchanged
-    return queries.with_quality(whole, queries.table(spark, data_dir, "labels")).where("kept").select("row.*")
+    return queries.with_quality(whole, queries.table(spark, data_dir, "labels"), LOST).where("kept").select("row.*")
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

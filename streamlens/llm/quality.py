@@ -118,18 +118,23 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
     return low if low is not None else -math.inf
 
 
-def resample(docs: DataFrame, id: str, text: str, ratios: np.ndarray, good_share: float, seed: int) -> DataFrame:
+def resample(docs: DataFrame, id: str, text: str, ratios: np.ndarray, good_share: float, seed: int, lost: float | None = None) -> DataFrame:
     """`docs` with `log_weight`, `good_chance` and whether the draw `kept` them.
 
     If `good_share` of the raw documents are like the target, a weight times that share is the chance
     that a document is one of them.  As many documents are drawn as have a chance of one half or
-    more, with the chances as weights.  The noise follows the id, so reruns agree and rows of equal
-    id and text share their fate.  Null and blank texts have the chance `good_share`.
+    more, with the chances as weights.  With `lost`, so many more are drawn that a document with a
+    chance of one half is left out with that probability, and a better one more rarely, however much
+    junk takes part.  The noise follows the id, so reruns agree and rows of equal id and text share
+    their fate.  Null and blank texts have the chance `good_share`.
     """
     chance = F.least(F.lit(0.0), F.col("log_weight") + math.log(min(max(good_share, 1e-9), 1)))
     noise = -F.log(-F.log((F.pmod(F.xxhash64(F.lit(seed), F.col(id)), F.lit(1 << 40)) + 0.5) / float(1 << 40)))
     scored = docs.withColumn("log_weight", log_weight(F.col(text), ratios))
     drawn = stored(scored.select((chance + noise).alias("key"), F.exp(chance).alias("chance")), "draw")
-    k = drawn.where("chance >= 0.5").count()
+    if lost is None:
+        k = drawn.where("chance >= 0.5").count()
+    else:  # a key lies below the bound b with probability exp(-chance / e^b); here 1 / e^b is -2 ln(lost)
+        k = math.ceil(drawn.agg(F.sum(1 - F.exp(F.col("chance") * 2 * math.log(lost)))).first()[0] or 0)
     bound = kth_largest(drawn, "key", k) if k else math.inf
     return scored.withColumn("good_chance", F.exp(chance)).withColumn("kept", chance + noise >= bound)

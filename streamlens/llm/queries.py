@@ -32,11 +32,11 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(good), F.col("doc_id") == F.col("good_id"), "left").withColumn("of_target", F.col("good_id").isNotNull())
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def with_quality(docs: DataFrame, labels: DataFrame, lost: float | None = None) -> DataFrame:
     """Importance resampling of `docs` towards the documents labelled good; adds its columns."""
     ratios = quality.fit_importance(good_documents(docs, labels), "text", F.col("of_target"))
     share = labels.agg(F.avg("quality")).first()[0]
-    return quality.resample(docs, "doc_id", "text", ratios, 1.0 if share is None else share, seed=17)
+    return quality.resample(docs, "doc_id", "text", ratios, 1.0 if share is None else share, seed=17, lost=lost)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

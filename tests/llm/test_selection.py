@@ -29,6 +29,16 @@ def test_the_draw_keeps_good_and_drops_bad_documents(spark, small):
     assert shares[1] > 0.99 and shares[0] < 0.05
 
 
+def test_a_wide_draw_keeps_good_documents_among_much_junk(spark):
+    docs = spark.range(40_000).selectExpr("id", "if(id % 80 = 0, 'good', null) as text")
+    ratios = np.zeros(2 * quality.SLOTS)
+    ratios[quality.features("good")] = math.log(60)  # a chance of 0.6 against 0.01
+    kept = lambda **how: quality.resample(docs, "id", "text", ratios, 0.01, 1, **how).where("kept").groupBy().agg(F.count("text"), F.count("*")).first()
+    assert kept()[0] < 400
+    good, both = kept(lost=1e-4)
+    assert good == 500 and both < 12_000
+
+
 def test_odd_documents_have_a_defined_quality(make_docs, odd_texts, spark):
     labels = spark.createDataFrame([(i, 1) for i in range(9)], "doc_id long, quality int")
     rows = {r.doc_id: r for r in queries.with_quality(make_docs(odd_texts), labels).collect()}
