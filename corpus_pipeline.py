@@ -22,8 +22,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter or in no known language; unlabelled ones get the language found."""
+    """Drop documents without a letter or in no known language; unlabelled ones get the language found.
+
+    If no document has a label, no language is known, and only those without a letter are dropped.
+    """
     models = language.fit_languages(docs, "text", "lang")
+    if models is None:
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
     found = stored(language.with_language(docs, "text", models, "__is"), "languages")
     known = found.where(language.accepted(F.col("__is"), language.calibrate(found, "text", "lang", "__is")))
     return known.withColumn("lang", F.coalesce("lang", "__is.lang")).select(docs.columns)

@@ -124,6 +124,12 @@ def test_rejection_covers_every_text_once(spark):
     assert language.calibrate(rows, "text", "lang", "is") == {"en": pytest.approx(1.1 * 9)}
 
 
+def test_an_unlabelled_corpus_keeps_its_readable_texts(spark, make_docs):
+    docs = make_docs(["some words", "12 !?", None, "", "漢字", "7é"])
+    rows = corpus_pipeline.keep_readable(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in rows) == [(0, None), (4, None), (5, None)]
+
+
 def test_stages_take_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = queries.table(spark, folder, "documents").withColumns({"kept": F.lit("own"), "score": F.lit(1), "fingerprint": F.lit(2)})
