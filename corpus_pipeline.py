@@ -35,15 +35,21 @@ def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of the lowest id of each group of near-duplicates."""
-    groups = simhash.simhash_components(docs, "doc_id", "text", width=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near-duplicates: of the lowest id, null last, and any one of those that share it."""
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col("__row").alias("row"))
+    groups = simhash.simhash_components(rows.withColumn("__order", order), "__order", "text", width=4, max_bits=4)
+    first = groups.select(F.col("component_id.row").alias("__row")).distinct()
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have their target shares."""
-    return mixing.repeated(docs, "doc_id", mixing.mix(docs, "doc_id", "text", "source", **queries.MIX))
+    """Repeat or leave out documents so that sources have their target shares.
+
+    Id and text together tell documents apart, so those with a null or repeated id are drawn one by one.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    return mixing.repeated(keyed, "__key", mixing.mix(keyed, "__key", "text", "source", **queries.MIX)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

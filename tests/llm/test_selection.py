@@ -130,6 +130,16 @@ def test_an_unlabelled_corpus_keeps_its_readable_texts(spark, make_docs):
     assert sorted((r.doc_id, r.lang) for r in rows) == [(0, None), (4, None), (5, None)]
 
 
+def test_null_and_repeated_ids_lose_no_text_and_keep_no_copy(spark):
+    texts = [" ".join(f"{a}{b}" for b in range(60)) for a in "vwxyz"]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[2]), (1, texts[3]), (2, texts[4]), (None, texts[4])]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == list(zip(texts, [None, None, 1, 1, 2]))
+    mixed = [r.text for r in corpus_pipeline.mix_sources(spark, kept, "").collect()]
+    assert set(mixed) == set(texts) and 7 <= len(mixed) <= 8
+
+
 def test_stages_take_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = queries.table(spark, folder, "documents").withColumns({"kept": F.lit("own"), "score": F.lit(1), "fingerprint": F.lit(2)})
