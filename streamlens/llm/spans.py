@@ -12,6 +12,7 @@ import numpy as np
 PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 69_621_907)  # of the main hash and of the second one, for whole texts
 SPAN = 16  # characters of the spans that a fingerprint samples
+SHORTER = (1, 2, 4, 8)  # also sampled in texts of fewer than 2 * SPAN characters, half of which may hold no span
 SAMPLES = 64
 _powers = [np.ones(1, dtype=np.uint64) for _ in BASES]
 
@@ -59,39 +60,53 @@ class PrefixHashes:
                 high = mid - 1
         return low
 
-    def sampled_spans(self) -> np.ndarray:
-        """The lowest distinct hashes over all spans of SPAN characters (or the whole shorter text)."""
-        size = min(SPAN, self.n)
-        if not size:
-            return np.empty(0, dtype=np.uint64)
+    def spans(self, size: int) -> np.ndarray:
+        """Hashes of all spans of `size` characters, equal for equal spans wherever they lie."""
         prime = np.uint64(PRIME)
         spans = (self.sums[size:] + prime - self.sums[:-size]) % prime
         # bring all spans to one power, so that equal spans get equal hashes wherever they lie
         inverse = pow(BASES[self.base], -(len(spans) - 1), PRIME) if len(spans) > 1 else 1
-        spans = spans * powers(len(spans), self.base)[::-1] % prime * np.uint64(inverse) % prime
+        return spans * powers(len(spans), self.base)[::-1] % prime * np.uint64(inverse) % prime
+
+    def sampled_spans(self) -> np.ndarray:
+        """The lowest distinct hashes over all spans of SPAN characters (or the whole shorter text)."""
+        if not self.n:
+            return np.empty(0, dtype=np.uint64)
+        spans = self.spans(min(SPAN, self.n))
         few = np.unique(np.partition(spans, 4 * SAMPLES)[: 4 * SAMPLES]) if len(spans) > 4 * SAMPLES else np.unique(spans)
         return (few if len(few) >= SAMPLES or len(spans) <= 4 * SAMPLES else np.unique(spans))[:SAMPLES]
 
+    def sampled_shorter_spans(self) -> np.ndarray:
+        """The lowest distinct hashes over all spans of the lengths SHORTER; none for longer texts."""
+        if not 0 < self.n < 2 * SPAN:
+            return np.empty(0, dtype=np.uint64)
+        return np.unique(np.concatenate([self.spans(size) for size in SHORTER if size <= self.n]))[:SAMPLES]
+
 
 def fingerprint(points: np.ndarray, hashes: PrefixHashes) -> str:
     """Hex digits: length and two hashes of the whole text, then the sampled spans in ascending order.
 
+    Short texts add a dash and their sampled shorter spans.
     Equal texts have equal fingerprints, and different texts different ones but for a chance of
     about one in 2^62.
     """
     second = np.sum((points.astype(np.uint64) + np.uint64(1)) * powers(len(points), 1) % np.uint64(PRIME)) % np.uint64(PRIME)
-    return f"{len(points):08x}{hashes.span(0, hashes.n):08x}{int(second):08x}" + "".join(f"{x:08x}" for x in hashes.sampled_spans().tolist())
+    digits = lambda spans: "".join(f"{x:08x}" for x in spans.tolist())
+    shorter = digits(hashes.sampled_shorter_spans())
+    return f"{len(points):08x}{hashes.span(0, hashes.n):08x}{int(second):08x}" + digits(hashes.sampled_spans()) + (shorter and "-" + shorter)
 
 
 def likeness(a: str, b: str) -> float:
     """Estimated share of spans that two fingerprinted texts have in common, from 0 to 1.
 
     The lowest hashes of both texts together are a random sample of their spans; the share of it
-    that lies in both gives the estimate.  Equal texts have 1, an empty and another text 0.
+    that lies in both gives the estimate.  Two short texts are compared by their shorter spans.  Equal texts have 1, an empty and another text 0.
     """
     if a == b:
         return 1.0
-    x, y = ({p[i:i + 8] for i in range(24, len(p), 8)} for p in (a, b))
+    spans = [p[24:].split("-") for p in (a, b)]
+    kind = min(map(len, spans)) - 1
+    x, y = ({s[kind][i:i + 8] for i in range(0, len(s[kind]), 8)} for s in spans)
     sample = sorted(x | y)[:SAMPLES]
     both = sum(s in x and s in y for s in sample)
     return 2 * both / (len(sample) + both) if sample else 0.0

@@ -66,6 +66,15 @@ def test_fingerprints_tell_how_alike_texts_are(odd_texts):
     assert likeness(of(long), of(long[::-1])) < 0.1
 
 
+def test_short_texts_are_like_versions_that_keep_half_of_them():
+    of = lambda t: fingerprint(code_points(t), PrefixHashes(code_points(t)))
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEF"
+    for n in range(2, 32):
+        half = letters[:n - n // 2]
+        assert 0.1 < likeness(of(letters[:n]), of(half + "0123456789!?+-*/"[:n // 2])) < 0.9
+        assert likeness(of(letters[:n]), of("0123456789!?+-*/"[:n])) == 0
+
+
 def test_edited_versions_use_the_next_lower_document(make_docs, odd_texts):
     rows = sorted(revisions.edited_versions(make_docs(odd_texts), "doc_id", "text").collect())
     texts = [t or "" for t in odd_texts]
