@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import attribution, language, mixing, packing, quality, revisions, simhash, spherical, token_files, warc
+from streamlens.llm import (attribution, language, mixing, packing, quality, revisions, simhash, spherical, term_search, token_alignment, token_files,
+                            vector_search, warc)
 from streamlens.llm.storage import new_folder, read_documents_in_small_batches
 
 END_ID = 2  # closes each document
@@ -16,8 +17,8 @@ LABELLED = 200_000  # good documents, at most, from which the target model is le
 MIX = {"weights": [3, 1, 2], "share": 1.5, "epochs": 2, "seed": 17}
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,3 +109,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language.fit_languages(docs.where(~held_out()), "text", "lang")
     found = language.with_language(docs.select("doc_id", held_out().alias("held_out"), "text"), "text", models, "is")
     return found.select("doc_id", "held_out", F.col("is.lang").alias("lang_pred"), F.col("is.score").alias("score"), F.col("is.nats").alias("nats"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in each document, and how common its linked pairs are."""
+    aligned = token_alignment.align_tokens(table(spark, data_dir, "documents"), "doc_id", "text",
+                                           tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def closest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner products for every fiftieth one, over components in 256ths."""
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    rows = table(spark, data_dir, "embeddings").where(sound).select("vec_id", steps.alias("steps"))
+    found = vector_search.top_products(rows, rows.where("vec_id % 50 = 0"), "vec_id", "steps", 5)
+    return found.withColumnRenamed("product", "score")
+
+
+def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    return term_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), "doc_id", "text", "item_id", "text", 10)

@@ -18,11 +18,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once and read it back: later steps neither recompute it nor lose it with an executor."""
+def stored_in(df: DataFrame, name: str) -> str:
+    """Write a table to a new folder, and give its path."""
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once and read it back: later steps neither recompute it nor lose it with an executor."""
+    return df.sparkSession.read.schema(df.schema).parquet(stored_in(df, name))
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
