@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Filter sizing of the counter: 100,000 expected users per key at a 3% false-positive rate.
@@ -32,6 +32,14 @@ def filter_shape(expected: int = EXPECTED_USERS, fpp: float = FALSE_POSITIVE_RAT
     return bits, hashes
 
 
+def user_hashes(user: Column, bits: int) -> tuple[Column, Column]:
+    """Two hashes of a user; its bits are ``(first + i * second) mod bits`` for each ``i`` below the number of hashes.
+
+    Both are reduced modulo the filter size first, so the arithmetic never overflows 64 bits.
+    """
+    return F.pmod(F.xxhash64(user), F.lit(bits)), F.pmod(F.xxhash64(user, F.lit("bloom-second-hash")), F.lit(bits))
+
+
 def bloom_distinct_users(events: DataFrame, keys: tuple[str, ...] = ("aid", "type"),
                          user: str = "uid", order: tuple[str, ...] = ("arrival_ts",
                          "kafka_partition", "kafka_offset"),
@@ -42,9 +50,7 @@ def bloom_distinct_users(events: DataFrame, keys: tuple[str, ...] = ("aid", "typ
     Bit positions use double hashing over two 64-bit hashes of the user (``h1 + i * h2``).
     """
     bits, hashes = filter_shape(expected, fpp)
-    # Reduced modulo the filter size first, so the arithmetic never overflows 64 bits.
-    h1 = F.pmod(F.xxhash64(F.col(user)), F.lit(bits))
-    h2 = F.pmod(F.xxhash64(F.col(user), F.lit("bloom-second-hash")), F.lit(bits))
+    h1, h2 = user_hashes(F.col(user), bits)
     positions = F.transform(
         F.sequence(F.lit(0), F.lit(hashes - 1)),
         lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(bits)))

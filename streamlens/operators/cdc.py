@@ -95,13 +95,16 @@ def _present(op: Column) -> Column:
     return F.lower(op) != "delete"
 
 
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each id: ``aid, aname``, whether it is ``gone``, and the order in which it was ``changed``."""
+    order = F.struct(*CHANGE_ORDER)
+    last = F.max_by(F.struct("aname", (~_present(F.col("op"))).alias("gone"), order.alias("changed")), order)
+    return changes.where(F.col("aid").isNotNull()).groupBy("aid").agg(last.alias("last")).select("aid", "last.*")
+
+
 def cdc_dimension(changes: DataFrame) -> DataFrame:
     """The dimension after the last change: ``aid, aname`` for every id still present."""
-    last = (changes.where(F.col("aid").isNotNull())
-            .groupBy("aid")
-            .agg(F.max_by(F.struct(_present(F.col("op")).alias("present"), F.col("aname")),
-                          F.struct(*[F.col(c) for c in CHANGE_ORDER])).alias("_last")))
-    return last.where(F.col("_last.present")).select("aid", F.col("_last.aname").alias("aname"))
+    return last_changes(changes).where(~F.col("gone")).select("aid", "aname")
 
 
 def cdc_dimension_as_of(changes: DataFrame, as_of) -> DataFrame:

@@ -80,7 +80,11 @@ def retract_changelog(df: DataFrame, bucket: Column | str, key: str = "word",
     A key's first record adds its row; a later record that changes the sum retracts the old row
     and adds the new one; a record that leaves the sum unchanged emits nothing.
     """
-    s = key_sum_changes(df, bucket, key, value)
+    return sum_changes(key_sum_changes(df, bucket, key, value), key, value, out)
+
+
+def sum_changes(s: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """The retractions and additions of rows that have their key's sum ``_total`` and number ``_n`` of records so far."""
     first = F.col("_n") == 1
     changes = F.when(first, F.array(F.struct(F.lit(True).alias("is_add"),
                                              F.col("_total").alias(out)))) \

@@ -2,17 +2,16 @@
 
 Values are absolute (totals, names, last readings), so writing a batch twice is harmless.  Within
 a set of writes the latest per field is one hash aggregate (``max_by`` over the write order) with
-map-side combining.  ``HashTable`` keeps the published state durably in Parquet, one folder per
-micro-batch: a replayed batch overwrites its own folder, and readers take the value of the highest
-batch per field, so replays and restarts leave the same rows.  ``redis_writer`` publishes the same
-rows to a Redis server from the executors, one pipelined call per partition.
+map-side combining.  ``streaming.tables.UpsertTable`` keeps the published state durably;
+``redis_writer`` publishes the same rows to a Redis server from the executors, one pipelined call per
+partition.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASH_COLUMNS = ["hash_key", "field", "value"]
@@ -34,34 +33,15 @@ def composite_field(k1: Column, k2: Column, sep: str = "_") -> Column:
     return F.concat(k1.cast("string"), F.lit(sep), k2.cast("string"))
 
 
-def latest_per_field(writes: DataFrame) -> DataFrame:
-    """The state after applying ``writes`` in ``_order``: one row per ``(hash_key, field)``."""
+def latest_per_field(writes: DataFrame, keep_order: bool = False) -> DataFrame:
+    """The state after applying ``writes`` in ``_order``: one row per ``(hash_key, field)``.
+
+    With ``keep_order`` its ``_order`` stays, so that states of several batches can be merged.
+    """
     if "_order" not in writes.columns:
         return writes.select(*HASH_COLUMNS).dropDuplicates(["hash_key", "field"])
     return (writes.groupBy("hash_key", "field")
-            .agg(F.max_by("value", "_order").alias("value")))
-
-
-class HashTable:
-    """A durable, replay-safe hash table stored as Parquet under ``path``.
-
-    ``write(batch, batch_id)`` replaces the folder of that batch only; ``read()`` returns the
-    latest value per ``(hash_key, field)`` across batches.  Nothing is deleted or expired.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        rows = latest_per_field(batch) if "_order" in batch.columns else batch
-        (rows.select(*HASH_COLUMNS)
-         .write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}"))
-
-    def read(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.path)
-        return (stored.groupBy("hash_key", "field")
-                .agg(F.max_by("value", "batch_id").alias("value")))
+            .agg(F.max_by("value", "_order").alias("value"), *([F.max("_order").alias("_order")] if keep_order else [])))
 
 
 def redis_writer(host: str, port: int = 6379, db: int = 0, password_env: str = "REDIS_PASSWORD",

@@ -14,17 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions import space_tokens
-from streamlens.operators import records, windows
-from streamlens.operators.hash_sink import redis_writer
+from streamlens.operators import cdc, records, windows
+from streamlens.operators.changelog import sum_changes
+from streamlens.operators.hash_sink import hash_writes, latest_per_field, redis_writer
 from streamlens.operators.ordered import Scan, ordered_scan, plan_time_buckets
-from streamlens.session import checkpoint_root
+from streamlens.session import RECOMMENDED_CONF, checkpoint_root
+from streamlens.sources.tail import TailFilesSource
 from streamlens.sources.topics import ARRIVAL_ORDER, RECORD_KEY, arrival_order, kafka_topics
+from streamlens.streaming.keyed import bloom_users, each_record_once, named_events, session_totals, window_totals
 from streamlens.streaming.tables import AppendTable, UpsertTable
 
 TOPIC_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts timestamp, line string")
 
 # Default processing-time trigger, the checkpoint interval of the jobs' shipped configuration.
 DEFAULT_TRIGGER = "10 seconds"
+LAST_READING_HASH = "meter_last"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def load_settings(path: str) -> dict:
@@ -69,22 +74,38 @@ def _checkpoint(spark: SparkSession, settings: dict, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _start(writer, settings: dict):
+def _start(writer, settings: dict, timers: bool = False):
+    """Start a query with the state store that keyed state needs; the session keeps its own setting.
+
+    A query with ``timers`` always has a next batch, so to end it must read all there is in one.
+    """
     trigger = settings.get("trigger", DEFAULT_TRIGGER)
-    if trigger == "available_now":
+    if trigger == "available_now" and timers:
+        writer = writer.trigger(once=True)
+    elif trigger == "available_now":
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
-def _drop_copies(stream: DataFrame, *more: str) -> DataFrame:
-    """Each record once, however late a copy or the record itself arrives.
+def _in_batches(stream: DataFrame, process):
+    """A writer that calls ``process`` with each batch, worked out once however often it is read."""
 
-    The state holds the place of every record ever read; a watermark would bound it, but would also
-    drop late records.  Keep it in the RocksDB state store, on disk.
-    """
-    return stream.dropDuplicates([*more, "kafka_partition", "kafka_offset"])
+    def run(batch: DataFrame, batch_id: int) -> None:
+        held = batch.persist()
+        try:
+            process(held, batch_id)
+        finally:
+            held.unpersist()
+
+    return stream.writeStream.outputMode("update").foreachBatch(run)
 
 
 def _hash_publisher(spark: SparkSession, settings: dict, name: str):
@@ -109,11 +130,11 @@ def start_quarantine(spark: SparkSession, settings: dict, classify=records.class
     source = dict(settings["source"])
     if source.get("group"):  # queries that share a group would each get a part of the topic
         source["group"] = f"{source['group']}-{name}"
-    stream = _drop_copies(topic_stream(spark, source))
+    stream = each_record_once(topic_stream(spark, source))
     table = AppendTable(spark, f"{settings['output']}/{name}")
     bad = (classify(stream).where(F.col("reason").isNotNull())
            .select("kafka_partition", "kafka_offset", "line", "reason"))
-    writer = (bad.writeStream.foreachBatch(lambda df, bid: table.write(df, bid))
+    writer = (bad.writeStream.foreachBatch(table.write)
               .option("checkpointLocation", _checkpoint(spark, settings, name)))
     return _start(writer, settings)
 
@@ -149,6 +170,37 @@ def start_activity_users(spark: SparkSession, settings: dict, approx: bool = Fal
     return _start(writer, settings)
 
 
+def start_bloom_users(spark: SparkSession, settings: dict):
+    """Users per (aid, type) as one Bloom filter of fixed size per key counts them, in ``<output>/bloom_users``."""
+    events = records.parse_activity(topic_stream(spark, settings["source"]), dedupe=False)
+    table = UpsertTable(spark, f"{settings['output']}/bloom_users", ["aid", "type"])
+    writer = (bloom_users(events).writeStream.outputMode("update").foreachBatch(table.write)
+              .option("checkpointLocation", _checkpoint(spark, settings, "bloom_users")))
+    return _start(writer, settings)
+
+
+def last_readings_table(spark: SparkSession, settings: dict) -> UpsertTable:
+    """The stored hash ``meter_last``: each key's newest reading by arrival, whatever batch brought it."""
+    return UpsertTable(spark, f"{settings['output']}/{LAST_READING_HASH}", ["hash_key", "field"], order="_order")
+
+
+def start_last_readings(spark: SparkSession, settings: dict):
+    """Keep the latest reading of each key in hash ``meter_last``.
+
+    Values are stored with their arrival order, so batches may come late, in any order or twice.
+    """
+    table = last_readings_table(spark, settings)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        readings = records.parse_key_value(batch, dedupe=False)
+        writes = hash_writes(readings, LAST_READING_HASH, F.col("key"), F.col("value"), order=arrival_order())
+        table.write(latest_per_field(writes, keep_order=True), batch_id)
+
+    writer = (topic_stream(spark, settings["source"]).writeStream.foreachBatch(process)
+              .option("checkpointLocation", _checkpoint(spark, settings, LAST_READING_HASH)))
+    return _start(writer, settings)
+
+
 def run_activity_users_job(spark: SparkSession, settings_path: str) -> list:
     """Entry point of the distinct-users job: counts to the hash, rejected lines to quarantine.
 
@@ -161,7 +213,7 @@ def run_activity_users_job(spark: SparkSession, settings_path: str) -> list:
 
 def start_word_count(spark: SparkSession, settings: dict):
     """Word totals upserted into hash ``world_count`` (field = word, value = total as text)."""
-    stream = _drop_copies(topic_stream(spark, settings["source"]))
+    stream = each_record_once(topic_stream(spark, settings["source"]))
     counts = (stream.select(F.explode(space_tokens(F.col("line"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     write = _hash_publisher(spark, settings, "world_count")
@@ -175,14 +227,29 @@ def start_word_count(spark: SparkSession, settings: dict):
     return _start(writer, settings)
 
 
+def start_log_word_count(spark: SparkSession, settings: dict):
+    """Word totals over the lines of growing log files, kept across restarts in ``<output>/log_words`` (``word, count``).
+
+    ``source`` has the ``path`` of the folder and perhaps a file ``pattern``.
+    """
+    spark.dataSource.register(TailFilesSource)
+    reader = spark.readStream.format("tail_lines").options(**{k: v for k, v in settings["source"].items() if k != "format"})
+    counts = (reader.load().select(F.explode(space_tokens(F.col("line"))).alias("word"))
+              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    table = UpsertTable(spark, f"{settings['output']}/log_words", ["word"])
+    writer = (counts.writeStream.outputMode("update").foreachBatch(table.write)
+              .option("checkpointLocation", _checkpoint(spark, settings, "log_words")))
+    return _start(writer, settings)
+
+
 def start_line_count(spark: SparkSession, settings: dict):
     """Totals of each whole line, checkpointed and published idempotently (``line, count``)."""
-    stream = _drop_copies(topic_stream(spark, settings["source"]))
+    stream = each_record_once(topic_stream(spark, settings["source"]))
     counts = (stream.where(F.col("line").isNotNull())
               .groupBy("line").agg(F.count(F.lit(1)).alias("count")))
     table = UpsertTable(spark, f"{settings['output']}/line_count", ["line"])
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: table.write(df, bid))
+              .foreachBatch(table.write)
               .option("checkpointLocation", _checkpoint(spark, settings, "line_count")))
     return _start(writer, settings)
 
@@ -196,7 +263,7 @@ def start_count_windows(spark: SparkSession, settings: dict, size: int = 5,
     it.  Complete windows go to ``<output>/count_windows``; the leftover is saved under the batch
     id, so a retried batch reads the same carry and a restart resumes it.
     """
-    stream = _drop_copies(topic_stream(spark, settings["source"]))
+    stream = each_record_once(topic_stream(spark, settings["source"]))
     out = AppendTable(spark, f"{settings['output']}/count_windows")
     carry = UpsertTable(spark, f"{settings['output']}/count_window_carry", ["slot"])
 
@@ -234,7 +301,7 @@ def start_count_windows(spark: SparkSession, settings: dict, size: int = 5,
                                                        "slot bigint, value bigint")), batch_id)
         grouped.unpersist()
 
-    writer = (stream.writeStream.foreachBatch(process)
+    writer = (_in_batches(stream, process)
               .option("checkpointLocation", _checkpoint(spark, settings, "count_windows")))
     return _start(writer, settings)
 
@@ -264,162 +331,95 @@ CHANGE_TOPIC_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts tim
                        "payload string")
 
 
-def start_change_history(spark: SparkSession, settings: dict):
-    """Append the flattened changes of the change topic to ``<output>/change_history``.
-
-    The change topic is read from its start on a fresh checkpoint, so a new deployment replays
-    the whole feed; rejected change records go to ``<output>/change_quarantine``.
-    """
-    from streamlens.operators import cdc
-
+def _change_stream(spark: SparkSession, settings: dict, name: str) -> DataFrame:
+    """Records of the change topic, each once; each query that reads it has a consumer group of its own."""
     source = dict(settings["change_source"])
     source.setdefault("schema", CHANGE_TOPIC_SCHEMA)
-    if source.get("format") == "kafka":
-        raw = topic_stream(spark, source).withColumnRenamed("line", "payload")
-    else:
-        raw = topic_stream(spark, source)
-    history = AppendTable(spark, f"{settings['output']}/change_history")
+    if source.get("format") != "kafka":
+        return each_record_once(topic_stream(spark, source))
+    source["group"] = f"{source['group']}-{name}"
+    return each_record_once(topic_stream(spark, source).withColumnRenamed("line", "payload"))
+
+
+def dimension_table(spark: SparkSession, settings: dict) -> UpsertTable:
+    """The stored dimension ``aid, aname``: each id's last change in change order, whatever batch brought it."""
+    return UpsertTable(spark, f"{settings['output']}/dimension", ["aid"], order="changed", gone="gone")
+
+
+def start_dimension(spark: SparkSession, settings: dict):
+    """Upsert the change topic into the stored dimension ``<output>/dimension``; deleted ids leave it.
+
+    A batch writes only the ids it changes.  Rejected change records go to ``<output>/change_quarantine``.
+    """
+    dimension = dimension_table(spark, settings)
     rejects = AppendTable(spark, f"{settings['output']}/change_quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        history.write(cdc.cdc_flatten(batch), batch_id)
-        rejects.write(cdc.cdc_quarantine(batch), batch_id)
+        dimension.write(cdc.last_changes(cdc.cdc_flatten(batch, dedupe=False)), batch_id)
+        rejects.write(cdc.cdc_quarantine(batch, dedupe=False), batch_id)
 
-    writer = (_drop_copies(raw).writeStream.foreachBatch(process)
-              .option("checkpointLocation", _checkpoint(spark, settings, "change_history")))
+    writer = (_in_batches(_change_stream(spark, settings, "dimension"), process)
+              .option("checkpointLocation", _checkpoint(spark, settings, "dimension")))
     return _start(writer, settings)
 
 
-def start_enrichment(spark: SparkSession, settings: dict, rows_per_bucket: int | None = None):
-    """Enrich each micro-batch of activity events with the names visible at their arrival.
+def start_enrichment(spark: SparkSession, settings: dict):
+    """Each activity event with the name visible at its arrival, one row per event in ``<output>/enriched``.
 
-    Per batch the change history is reduced to the last change per id that arrived before the
-    batch's earliest event, plus every later change, so the work stays proportional to the ids
-    and the recent changes rather than to the whole history.  One row per event goes to
-    ``<output>/enriched`` (a replayed batch rewrites its own folder).
+    The change topic and the events are joined in state, by id and time, so a batch costs the same
+    however long the change history is.  The first batch reads the whole change topic before any event
+    is named, so ``change_source`` must not limit what a trigger reads.
     """
-    from streamlens.operators import cdc
-
-    events = records.parse_activity(_drop_copies(topic_stream(spark, settings["source"])), dedupe=False)
+    changes = cdc.cdc_flatten(_change_stream(spark, settings, "names"), dedupe=False)
+    events = records.parse_activity(each_record_once(topic_stream(spark, settings["source"])), dedupe=False)
+    named = named_events(events.select("aid", "arrival_ts", "kafka_partition", "kafka_offset", "uid", "time", "province"), changes)
     out = AppendTable(spark, f"{settings['output']}/enriched")
-    history_path = f"{settings['output']}/change_history"
-    order = [F.col(c) for c in ("arrival_ts", "kafka_partition", "kafka_offset", "pos")]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ev = batch.distinct()
-        first = ev.agg(F.min("arrival_ts")).first()[0]
-        if first is None:
-            return
-        history = spark.read.parquet(history_path).drop("batch_id").where(F.col("aid").isNotNull())
-        before = (history.where(F.col("arrival_ts") < F.lit(first))
-                  .groupBy("aid").agg(F.max_by(F.struct(*history.columns), F.struct(*order))
-                                      .alias("_c"))
-                  .select("_c.*"))
-        recent = history.where(F.col("arrival_ts") >= F.lit(first))
-        changes = before.unionByName(recent)
-        bucket = plan_time_buckets(ev, "arrival_ts", rows_per_bucket or 2_000_000)
-        enriched = cdc.enrich_as_of(
-            ev.select("aid", "arrival_ts", "kafka_partition", "kafka_offset", "uid", "time",
-                      "province"), changes, bucket)
-        out.write(enriched.select("kafka_partition", "kafka_offset", "uid", "aname", "time",
-                                  "province"), batch_id)
-
-    writer = (events.writeStream.foreachBatch(process)
+    writer = (named.select("kafka_partition", "kafka_offset", "uid", "aname", "time", "province").writeStream.foreachBatch(out.write)
               .option("checkpointLocation", _checkpoint(spark, settings, "enrichment")))
     return _start(writer, settings)
 
 
 def run_enrichment_job(spark: SparkSession, settings_path: str) -> list:
-    """Entry point of the enrichment job: catch up on the change topic, then serve events while
-    the change history keeps streaming.  ``change_source`` in the settings names the change topic.
+    """Entry point of the enrichment job: keep the stored dimension, and name events as they arrive.
+
+    ``change_source`` in the settings names the change topic.
     """
     settings = load_settings(settings_path)
-    catch_up = dict(settings, trigger="available_now")
-    q = start_change_history(spark, catch_up)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    return [start_change_history(spark, settings), start_enrichment(spark, settings)]
+    return [start_dimension(spark, settings), start_enrichment(spark, settings)]
+
+
+def _start_closing_windows(spark: SparkSession, settings: dict, name: str, totals):
+    """Publish window totals of the measures to ``<output>/<name>``, with whether each window is ``closed``."""
+    measures = records.parse_key_value(each_record_once(topic_stream(spark, settings["source"])), dedupe=False)
+    table = window_table(spark, settings, name)
+    writer = (totals(measures).writeStream.outputMode("update").foreachBatch(table.write)
+              .option("checkpointLocation", _checkpoint(spark, settings, name)))
+    return _start(writer, settings, timers=True)
+
 
+def window_table(spark: SparkSession, settings: dict, name: str) -> UpsertTable:
+    """The published windows of a job: ``key, window_start, window_end, total, closed``."""
+    return UpsertTable(spark, f"{settings['output']}/{name}", ["key", "window_start"], gone="gone")
 
-def start_window_sums(spark: SparkSession, settings: dict, kind: str = "tumbling",
-                      size: str = "5 seconds", slide: str = "5 seconds"):
+
+def start_window_sums(spark: SparkSession, settings: dict, kind: str = "tumbling", size_seconds: int = 5, slide_seconds: int = 5):
     """Per-key sums over arrival-time windows, published to ``<output>/<kind>_windows``.
 
-    Every trigger publishes the current total of each window it touched, so totals are visible
-    without waiting for later input, and a late record still corrects its window.
-    ``start_session_sums`` does the same for sessions.
+    Every trigger publishes the windows it changed, and those that the clock has closed since, also
+    while no input arrives and after a restart.  A late record still corrects its window.
     """
-    stream = _drop_copies(topic_stream(spark, settings["source"]))
-    m = records.parse_key_value(stream, dedupe=False)
-    if kind == "tumbling":
-        win = F.window("arrival_ts", size)
-    elif kind == "sliding":
-        win = F.window("arrival_ts", size, slide)
-    else:
+    if kind not in ("tumbling", "sliding"):
         raise ValueError(f"unknown window kind {kind!r}")
-    sums = (m.groupBy(F.col("key"), win.alias("w"))
-            .agg(F.sum(F.col("value").cast("bigint")).alias("total"))
-            .select("key", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "total"))
-    table = UpsertTable(spark, f"{settings['output']}/{kind}_windows", ["key", "window_start"])
-    writer = (sums.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: table.write(df, bid))
-              .option("checkpointLocation", _checkpoint(spark, settings, f"{kind}_windows")))
-    return _start(writer, settings)
+    slide = size_seconds if kind == "tumbling" else slide_seconds
+    return _start_closing_windows(spark, settings, f"{kind}_windows", lambda m: window_totals(m, size_seconds, slide))
 
 
-def start_session_sums(spark: SparkSession, settings: dict, gap_seconds: int = 10,
-                       rows_per_bucket: int | None = None):
-    """Per-key session sums published at every trigger, also while input is idle afterwards.
+def start_session_sums(spark: SparkSession, settings: dict, gap_seconds: int = 10):
+    """Per-key sums over sessions, published to ``<output>/session_windows`` like other windows.
 
-    Spark's session windows only emit once the watermark passes a session's end.  Here each
-    micro-batch cuts its own sessions (``windows.session_sum``), merges every key's first session
-    with that key's last session from earlier batches when the gap allows, and publishes the
-    sessions it touched to ``<output>/session_windows`` (keyed by key and start, so a growing
-    session overwrites its row).  The last session per key is kept as state in
-    ``<output>/session_state``, written under the batch id so a retried batch reads the same
-    state.  Batches must arrive in arrival-time order.
+    Records may arrive in any order; one that joins two sessions removes the row of the later.
     """
-    stream = _drop_copies(topic_stream(spark, settings["source"]))
-    published = UpsertTable(spark, f"{settings['output']}/session_windows", ["key", "window_start"])
-    state = UpsertTable(spark, f"{settings['output']}/session_state", ["key"])
-    gap_us = gap_seconds * 1_000_000
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        m = records.parse_key_value(batch, dedupe=False)
-        bucket = plan_time_buckets(m, "arrival_ts", rows_per_bucket or 2_000_000)
-        sessions = windows.session_sum(m, bucket, gap_seconds)
-        first = (sessions.groupBy("key").agg(F.min("window_start").alias("window_start"))
-                 .withColumn("_first", F.lit(True)))
-        sessions = sessions.join(first, ["key", "window_start"], "left")
-        if state.exists():
-            prev = state.read(upto=batch_id - 1).select(
-                "key", F.col("window_start").alias("_p_start"),
-                F.col("window_end").alias("_p_end"), F.col("total").alias("_p_total"))
-            sessions = sessions.join(prev, "key", "left")
-            joins = (F.col("_first").isNotNull() & F.col("_p_end").isNotNull()
-                     & (F.unix_micros("window_start") - (F.unix_micros("_p_end") - gap_us)
-                        <= gap_us))
-            sessions = sessions.select(
-                "key",
-                F.when(joins, F.col("_p_start")).otherwise(F.col("window_start")).alias("window_start"),
-                "window_end",
-                (F.col("total") + F.when(joins, F.col("_p_total")).otherwise(0)).alias("total"))
-        else:
-            sessions = sessions.select("key", "window_start", "window_end", "total")
-        sessions = sessions.persist()
-        published.write(sessions, batch_id)
-        last = (sessions.groupBy("key")
-                .agg(F.max_by(F.struct("window_start", "window_end", "total"), "window_start")
-                     .alias("_l"))
-                .select("key", "_l.*"))
-        state.write(last, batch_id)
-        sessions.unpersist()
-
-    writer = (stream.writeStream.foreachBatch(process)
-              .option("checkpointLocation", _checkpoint(spark, settings, "session_sums")))
-    return _start(writer, settings)
+    return _start_closing_windows(spark, settings, "session_windows", lambda m: session_totals(m, gap_seconds))
 
 
 def start_event_window_sums(spark: SparkSession, settings: dict, size_ms: int = 10_000, slide_ms: int = 5_000,
@@ -446,8 +446,6 @@ def start_event_window_sums(spark: SparkSession, settings: dict, size_ms: int =
             met = met.withColumn("watermark", F.greatest("watermark", F.timestamp_micros(F.lit(seen - delay_ms * 1000))))
         sums = windows.event_window_sum(windows.late_windows(met, size_ms, slide_ms).where("on_time"))
         if resumed:
-            if batch_id % SNAPSHOT_EVERY == 0:
-                published.compact(batch_id - 1)
             earlier = published.read(upto=batch_id - 1).select("key", "window_start", F.col("total").alias("_before"))
             if seen is not None:
                 earlier = earlier.where(F.col("window_start") > F.timestamp_micros(F.lit(seen - (delay_ms + size_ms) * 1000)))
@@ -457,7 +455,7 @@ def start_event_window_sums(spark: SparkSession, settings: dict, size_ms: int =
         latest = F.greatest(F.max(F.unix_micros("event_ts")), F.lit(seen).cast("bigint"))
         newest.write(timed.agg(latest.alias("event_us")).select(F.lit(0).alias("slot"), "event_us"), batch_id)
 
-    writer = (_drop_copies(topic_stream(spark, settings["source"])).writeStream.foreachBatch(process)
+    writer = (_in_batches(each_record_once(topic_stream(spark, settings["source"])), process)
               .option("checkpointLocation", _checkpoint(spark, settings, "event_windows")))
     return _start(writer, settings)
 
@@ -483,16 +481,13 @@ def start_topic_ingest(spark: SparkSession, settings: dict):
         raw = parts[0]
         for p in parts[1:]:
             raw = raw.unionByName(p)
-    once = _drop_copies(raw, "topic")
+    once = each_record_once(raw, "topic")
     table = AppendTable(spark, f"{settings['output']}/topics")
     writer = (once.writeStream.foreachBatch(lambda df, bid: table.write(df, bid))
               .option("checkpointLocation", _checkpoint(spark, settings, "topic_ingest")))
     return _start(writer, settings)
 
 
-SNAPSHOT_EVERY = 20  # batches, after which the totals of all keys are stored anew
-
-
 def _start_running(spark: SparkSession, settings: dict, name: str, parse, key: str, value: Column, finish,
                    order: tuple[str, ...] = (), rows_per_bucket: int | None = None):
     """Append a row per record to ``<output>/<name>``, with its key's total right after it.
@@ -511,8 +506,6 @@ def _start_running(spark: SparkSession, settings: dict, name: str, parse, key: s
         scanned = ordered_scan(rows, [key], arrival_order(*order), bucket,
                                [Scan("_total", "sum", value.cast("bigint")), Scan("_n", "sum", F.lit(1).cast("bigint"))])
         if batch_id and state.exists():
-            if batch_id % SNAPSHOT_EVERY == 0:
-                state.compact(batch_id - 1)
             before = state.read(upto=batch_id - 1).withColumnsRenamed({"total": "_total_before", "n": "_n_before"})
             scanned = scanned.join(before, key, "left").withColumns(
                 {c: F.col(c) + F.coalesce(f"{c}_before", F.lit(0)) for c in ("_total", "_n")})
@@ -522,7 +515,7 @@ def _start_running(spark: SparkSession, settings: dict, name: str, parse, key: s
         state.write(scanned.groupBy(key).agg(last.alias("last")).select(key, "last.*"), batch_id)
         scanned.unpersist()
 
-    writer = (_drop_copies(topic_stream(spark, settings["source"])).writeStream.foreachBatch(process)
+    writer = (_in_batches(each_record_once(topic_stream(spark, settings["source"])), process)
               .option("checkpointLocation", _checkpoint(spark, settings, name)))
     return _start(writer, settings)
 
@@ -557,3 +550,10 @@ def start_tally_upserts(spark: SparkSession, settings: dict, rows_per_bucket: in
                           "word", F.col("cnt"), rows_per_bucket=rows_per_bucket,
                           finish=lambda d: (d.where("_n = 1 or cnt <> 0")
                                             .select(*RECORD_KEY, "word", F.col("_total").alias("counts"))))
+
+
+def start_tally_changes(spark: SparkSession, settings: dict, rows_per_bucket: int | None = None):
+    """Retractions and additions of each word's sum, as tallies change it, in ``<output>/tally_changes``."""
+    return _start_running(spark, settings, "tally_changes", lambda b: records.parse_tally(b, dedupe=False),
+                          "word", F.col("cnt"), rows_per_bucket=rows_per_bucket,
+                          finish=lambda d: sum_changes(d, "word", "cnt", "counts"))

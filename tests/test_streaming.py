@@ -2,12 +2,16 @@
 
 import json
 import os
+import time
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
 
-from streamlens.plans import activity, measures, words
-from streamlens.streaming import jobs
+from streamlens.operators import records
+from streamlens.operators.bloom import bloom_distinct_users
+from streamlens.plans import activity, logs, measures, words
+from streamlens.streaming import jobs, keyed, tables
 from streamlens.streaming.tables import AppendTable, UpsertTable
 from tests.conftest import rows
 
@@ -30,7 +34,7 @@ def _land(table_path, landing, parts, which):
 def _settings(scratch, landing, name):
     s = {"source": {"format": "parquet", "path": landing, "max_files_per_trigger": 1},
          "output": f"{scratch}/out", "checkpoint": f"{scratch}/ckpt-{name}",
-         "trigger": "available_now", "copy_horizon": "1 day"}
+         "trigger": "available_now"}
     path = f"{scratch}/{name}.json"
     with open(path, "w", encoding="utf-8") as fh:
         json.dump(s, fh)
@@ -107,35 +111,50 @@ def test_enrichment_job_matches_batch(spark, data_root, scratch):
     got = AppendTable(spark, f"{scratch}/out/enriched").read()
     from streamlens.plans import cdc as cdc_plans
     assert rows(got) == rows(cdc_plans.activity_name_enrich(spark, src))
+    assert rows(jobs.dimension_table(spark, settings).read()) == rows(cdc_plans.current_dimension(spark, src))
 
 
-def test_window_sums_stream_matches_batch(spark, data_root, scratch):
+def test_windows_match_the_batch_jobs_whatever_order_files_land_in(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001")
     landing = f"{scratch}/landing"
     settings, _ = _settings(scratch, landing, "windows")
-    _land(f"{src}/measure_lines.parquet", landing, 3, [0, 1])
-    for kind in ("tumbling", "sliding"):
-        _drain([jobs.start_window_sums(spark, settings, kind, "5 seconds" if kind == "tumbling"
-                                       else "10 seconds")])
-    _land(f"{src}/measure_lines.parquet", landing, 3, [2])
-    _drain([jobs.start_window_sums(spark, settings, "tumbling", "5 seconds"),
-            jobs.start_window_sums(spark, settings, "sliding", "10 seconds")])
-    tumbling = UpsertTable(spark, f"{scratch}/out/tumbling_windows", ["key", "window_start"]).read()
-    assert rows(tumbling) == rows(measures.tumbling_window_sum(spark, src))
-    sliding = UpsertTable(spark, f"{scratch}/out/sliding_windows", ["key", "window_start"]).read()
-    assert rows(sliding) == rows(measures.sliding_window_sum(spark, src))
-
-
-def test_session_sums_published_every_trigger(spark, data_root, scratch):
-    src = os.path.join(data_root, "sf0.001")
+    starts = {"tumbling_windows": lambda: jobs.start_window_sums(spark, settings, "tumbling", 5),
+              "sliding_windows": lambda: jobs.start_window_sums(spark, settings, "sliding", 10, 5),
+              "session_windows": lambda: jobs.start_session_sums(spark, settings, 10)}
+    for parts in ([3, 1], [0, 2]):  # newest first; the second run fills the gaps
+        _land(f"{src}/measure_lines.parquet", landing, 4, parts)
+        _drain([start() for start in starts.values()])
+    wanted = {"tumbling_windows": measures.tumbling_window_sum, "sliding_windows": measures.sliding_window_sum,
+              "session_windows": measures.session_window_sum}
+    for name, batch_job in wanted.items():
+        got = jobs.window_table(spark, settings, name).read()
+        assert got.where("not closed").isEmpty()
+        assert rows(got.drop("closed")) == rows(batch_job(spark, src)), name
+
+
+def test_windows_close_while_no_input_arrives_and_after_a_restart(spark, scratch):
     landing = f"{scratch}/landing"
-    settings, _ = _settings(scratch, landing, "sessions")
-    _land(f"{src}/measure_lines.parquet", landing, 4, [0, 1])
-    _drain([jobs.start_session_sums(spark, settings, 10, rows_per_bucket=100)])
-    _land(f"{src}/measure_lines.parquet", landing, 4, [2, 3])
-    _drain([jobs.start_session_sums(spark, settings, 10, rows_per_bucket=100)])
-    got = UpsertTable(spark, f"{scratch}/out/session_windows", ["key", "window_start"]).read()
-    assert rows(got) == rows(measures.session_window_sum(spark, src))
+    settings, _ = _settings(scratch, landing, "idle")
+    settings["trigger"] = "1 second"
+    soon = time.time() + 25
+    lines = [(0, n, datetime.fromtimestamp(soon, timezone.utc), f"k{n % 2},{n}") for n in range(6)]
+    spark.createDataFrame(lines, jobs.TOPIC_SCHEMA).coalesce(1).write.parquet(landing)
+    start = lambda: jobs.start_session_sums(spark, settings, 2)
+
+    def published(closed):
+        table = jobs.window_table(spark, settings, "session_windows")
+        for _ in range(240):
+            found = sorted((r.key, r.total) for r in table.read().collect() if r.closed == closed) if table.exists() else []
+            if found:
+                return found
+            time.sleep(0.5)
+
+    query = start()
+    assert published(closed=False) == [("k0", 6), ("k1", 9)]
+    query.stop()
+    query = start()
+    assert published(closed=True) == [("k0", 6), ("k1", 9)]
+    query.stop()
 
 
 def test_topic_ingest_delivers_each_record_once(spark, data_root, scratch):
@@ -143,8 +162,7 @@ def test_topic_ingest_delivers_each_record_once(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001")
     folders = {"activity_log": f"{scratch}/activity", "word_lines": f"{scratch}/words"}
     settings = {"source": {"format": "parquet", "topics": folders}, "output": f"{scratch}/out",
-                "checkpoint": f"{scratch}/ckpt", "trigger": "available_now",
-                "copy_horizon": "1 day"}
+                "checkpoint": f"{scratch}/ckpt", "trigger": "available_now"}
     _land(f"{src}/activity_log.parquet", folders["activity_log"], 2, [0])
     _land(f"{src}/word_lines.parquet", folders["word_lines"], 2, [0])
     _drain([jobs.start_topic_ingest(spark, settings)])
@@ -161,9 +179,10 @@ def test_topic_ingest_delivers_each_record_once(spark, data_root, scratch):
     (jobs.start_running_line_counts, "word_lines", "running_lines", words.keyed_line_count),
     (jobs.start_running_word_counts, "word_lines", "running_words", words.stream_word_count),
     (jobs.start_tally_upserts, "tally_lines", "tally_upserts", words.tally_upserts),
-], ids=["sums", "lines", "words", "tallies"])
+    (jobs.start_tally_changes, "tally_lines", "tally_changes", words.tally_changelog),
+], ids=["sums", "lines", "words", "tallies", "changes"])
 def test_per_record_totals_continue_after_a_restart(spark, data_root, scratch, monkeypatch, start, table, name, batch_job):
-    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(tables, "MERGED", 2)
     src = os.path.join(data_root, "sf0.001")
     landing = f"{scratch}/landing"
     settings, _ = _settings(scratch, landing, "running")
@@ -176,7 +195,7 @@ def test_per_record_totals_continue_after_a_restart(spark, data_root, scratch, m
 
 
 def test_event_windows_do_not_depend_on_batches(spark, data_root, scratch, monkeypatch):
-    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(tables, "MERGED", 2)
     src = os.path.join(data_root, "sf0.001")
     landing = f"{scratch}/landing"
     settings, _ = _settings(scratch, landing, "timed")
@@ -231,3 +250,40 @@ def test_fixed_memory_activity_users_stream(spark, data_root, scratch):
     assert got.keys() == exact.keys()
     for field, n in exact.items():
         assert abs(got[field] - n) <= max(2, 0.08 * n)
+
+
+def test_last_readings_match_the_batch_job_whatever_order_files_land_in(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    settings, _ = _settings(scratch, f"{scratch}/landing", "readings")
+    for parts in ([2, 0], [1]):
+        _land(f"{src}/measure_lines.parquet", f"{scratch}/landing", 3, parts)
+        _drain([jobs.start_last_readings(spark, settings)])
+    assert rows(jobs.last_readings_table(spark, settings).read()) == rows(measures.last_reading_hash(spark, src))
+
+
+def test_live_bloom_filters_count_as_a_walk_in_order_does(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(keyed.bloom_users, "__defaults__", (60, 0.2))  # small filters, so that users are missed
+    src = os.path.join(data_root, "sf0.001")
+    settings, _ = _settings(scratch, f"{scratch}/landing", "bloom")
+    for parts in ([0, 1], [2]):
+        _land(f"{src}/activity_log.parquet", f"{scratch}/landing", 3, parts)
+        _drain([jobs.start_bloom_users(spark, settings)])
+    got = UpsertTable(spark, f"{scratch}/out/bloom_users", ["aid", "type"]).read()
+    events = records.parse_activity(spark.read.parquet(f"{src}/activity_log.parquet"))
+    assert rows(got) == rows(bloom_distinct_users(events, expected=60, fpp=0.2))
+
+
+def test_words_of_growing_logs_are_counted_across_restarts(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    os.makedirs(f"{scratch}/logs")
+    settings = {"source": {"path": f"{scratch}/logs"}, "output": f"{scratch}/out", "checkpoint": f"{scratch}/ckpt", "trigger": "available_now"}
+    writes = sorted({(r["file_name"], r["chunk_no"], r["data"]) for r in pq.read_table(f"{src}/log_chunks.parquet").to_pylist()})
+    for odd in (0, 1):  # each file grows twice
+        for name in {w[0] for w in writes}:
+            own = [w[2] for w in writes if w[0] == name]
+            half = len(own) // 2
+            with open(f"{scratch}/logs/{name}", "ab") as file:
+                file.writelines(own[half:] if odd else own[:half])
+        _drain([jobs.start_log_word_count(spark, settings)])
+    got = UpsertTable(spark, f"{scratch}/out/log_words", ["word"]).read()
+    assert rows(got) == rows(logs.log_word_count(spark, src))
