@@ -84,8 +84,7 @@ class WordEncoder(dict):
         if not self.by_word:
             return self._packed(self.whole, texts)
         if self.by_letters:
-            # the tokenizer lowers signs one by one; leave what Python lowers otherwise, and special tokens
-            texts = [t if "Σ" in t or "İ" in t or "<|" in t else t.lower() for t in texts]
+            texts = list(map(_lowered, texts))
         words = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > REMEMBERED:
             self.clear()
@@ -112,6 +111,16 @@ class WordEncoder(dict):
         return out
 
 
+def _lowered(text: str) -> str:
+    """The text in lower case where the tokenizer would make the same of it.
+
+    It composes signs before it lowers them one by one.  Left as they are: what Python lowers otherwise,
+    special tokens, and texts with a mark that only joins its letter once that is lowered.
+    """
+    low = text.lower()
+    return text if "Σ" in text or "İ" in text or "<|" in text or not (low.isascii() or is_normalized("NFC", low)) else low
+
+
 def in_pieces(texts: list[str | None], chars: int = 1_000_000):
     """Slices of a list of texts (null: empty) that hold about so many characters, for bounded memory."""
     piece, size = [], 0

@@ -39,11 +39,17 @@ def _letters() -> np.ndarray:
     return fold
 
 
+@functools.cache
+def _marks() -> np.ndarray:
+    """For each code point, whether it is a mark; marks stand in n-grams but make no text readable by themselves."""
+    return np.array([unicodedata.category(chr(point))[0] == "M" for point in range(LETTERS)] + [False])
+
+
 def grams(text: str | None) -> np.ndarray:
-    """For each letter and each gap between words, the last ORDER signs in 16 bits each."""
-    points = np.frombuffer((text or "").encode("utf-32-le"), dtype="<u4")
-    signs = _letters()[np.minimum(points, LETTERS)]
-    if not signs.any():
+    """For each letter and each gap between words, the last ORDER signs in 16 bits each; none for a text without a letter."""
+    points = np.minimum(np.frombuffer((text or "").encode("utf-32-le"), dtype="<u4"), LETTERS)
+    signs = _letters()[points]
+    if not signs.any() or _marks()[points[signs > 0]].all():
         return np.empty(0, dtype=np.uint64)
     signs = np.concatenate([np.zeros(ORDER, np.uint64), signs[(signs > 0) | (np.append(np.uint64(0), signs[:-1]) > 0)]])
     out = signs[ORDER:].copy()

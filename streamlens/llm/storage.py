@@ -30,6 +30,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(stored_in(df, name))
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """A list of files dealt out over as many tasks; left to itself, so small a table ends up in a single one."""
+    return files.repartition(max(1, files.count()))
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder given as a URI or an absolute path; creates the folder."""
     system, path = fs.FileSystem.from_uri(uri)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.encoding import in_pieces, word_encoder
-from streamlens.llm.storage import open_folder, open_input, stored
+from streamlens.llm.storage import spread, open_folder, open_input, stored
 
 FRAME_BYTES = 1 << 20  # before compression; a larger document has a frame of its own
 INDEX_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, id: str, text: str, tokenizer: str, folde
 
     Returns the files: (file, first_id, docs, tokens).  Only they count: a task that ran twice leaves
     a file that is not listed.  Null texts are empty; `end_id` closes each document.  Rows of equal
-    id stay apart, in one file.  An empty table writes nothing.
+    id stay apart, in one file; ids must not be null.  An empty table writes nothing.
     """
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
@@ -155,5 +155,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
                                                          names=["doc_id", "start", "ids"])
 
     before = F.sum("tokens").over(Window.orderBy("first_id")) - F.col("tokens")  # one row for each file
-    return (files.select("file", before.alias("before")).repartition("file")
-            .mapInArrow(read, "doc_id long, start long, ids binary"))
+    return spread(files.select("file", before.alias("before"))).mapInArrow(read, "doc_id long, start long, ids binary")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.storage import open_folder, open_input, stored
+from streamlens.llm.storage import spread, open_folder, open_input, stored
 
 FILE_BYTES = 64 << 20  # an archive is closed beyond this size
 CHUNK_BYTES = 8192  # of the transfer framing
@@ -165,7 +165,7 @@ def read_records(files: DataFrame, segmented: bool) -> DataFrame:
 
     names = [x.split()[0] for x in RECORDS.split(", ")]
     types = [{"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}[x.split()[1]] for x in RECORDS.split(", ")]
-    return files.repartition("file").mapInArrow(read, RECORDS)
+    return spread(files).mapInArrow(read, RECORDS)
 
 
 def joined_payload(parts: list[dict], length: int) -> bytes | None:

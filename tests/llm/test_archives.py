@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamlens.llm import warc
-from streamlens.llm.storage import new_folder
+from streamlens.llm.storage import new_folder, spread
 
 
 def test_chunked_framing():
@@ -45,3 +45,9 @@ def test_a_missing_segment_is_noticed():
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_pages(warc.write_archives(pages, "page_id", "url", "html", new_folder(spark, "test"))).count() == 0
+
+
+def test_files_of_a_list_are_read_by_many_tasks(spark):
+    files = spark.range(40).select(F.format_string("file-%d", "id").alias("file"))
+    tasks = spread(files).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 15 and max(t["count"] for t in tasks) <= 4

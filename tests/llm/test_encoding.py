@@ -7,7 +7,7 @@ from streamlens.llm import attribution
 from streamlens.llm.encoding import WordEncoder
 
 SIGNS = ["a", "B", "É", "é", "Σ", "İ", "ß", "1", "漢", ".", ",", "..", "'s", "'LL", "!", " ", "  ", "\n", "\t", "\xa0", "🙂", "क्", "-",
-         "<|endoftext|>", "<|ENDOFTEXT|>"]
+         "<|endoftext|>", "<|ENDOFTEXT|>", "H\u0331", "E\u0301", "E", "T", "\u0308", "\u0323", "J\u030c"]
 
 
 def test_words_in_a_row_give_the_tokens_of_the_whole_text(tokenizer, odd_texts):

@@ -149,3 +149,8 @@ def test_stages_take_odd_tables(spark, data_root):
         assert out.where("kept = 'own' and score = 1 and fingerprint = 2").count() == out.count() > 0
         assert stage(spark, docs.limit(0), folder).count() == 0
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_marks_alone_are_no_letters():
+    models = language.LanguageModels(["en"], [(np.empty(0, np.uint64), np.empty((0, 1), np.float32))] * 8)
+    assert models.identify(["\u2764\ufe0f 12", "\u0301\u0323", "a\u0301", ""])["lang"].tolist() == ["und", "und", "en", "und"]
