@@ -28,7 +28,7 @@ def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """
     models = language.fit_languages(docs, "text", "lang")
     if models is None:
-        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = stored(language.with_language(docs, "text", models, "__is"), "languages")
     known = found.where(language.accepted(F.col("__is"), language.calibrate(found, "text", "lang", "__is")))
     return known.withColumn("lang", F.coalesce("lang", "__is.lang")).select(docs.columns)
