@@ -20,7 +20,10 @@ offset)`` with buckets cut from ``arrival_ts``.  Keys must not be null.
 
 from __future__ import annotations
 
+import json
 import math
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,27 +58,59 @@ class Scan:
             raise ValueError(f"unknown scan kind {self.kind!r}")
 
 
-def plan_time_buckets(df: DataFrame, ts_col: str = "arrival_ts",
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
-    """A bucket-number column cutting ``ts_col`` into equal time slices of about
-    ``rows_per_bucket`` rows each.
+def plan_time_buckets(df: DataFrame, ts_col: str = "arrival_ts", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                      split_ties: bool = False) -> Column:
+    """A bucket-number column that cuts ``ts_col`` where about ``rows_per_bucket`` rows have gone by.
 
-    Runs one small aggregate (min, max and count of one column, pruned at the scan) and returns an
-    expression; the bucket count grows with the data, so a bucket stays task-sized at any scale.
+    Cuts lie at quantiles, so bursts are cut finer than quiet times and buckets stay task-sized at any
+    scale.  Rows of one time stay together, unless ``split_ties`` says that the scan orders them by
+    ``kafka_partition`` and ``kafka_offset``: a time with more rows than a bucket is then cut by these.
+    Only row counts and cuts come to the driver, a few for each bucket.
     """
-    us = F.unix_micros(F.col(ts_col))
-    row = df.agg(F.min(us).alias("lo"), F.max(us).alias("hi"), F.count(us).alias("n")).first()
-    if row is None or row["n"] == 0:
+    at = F.unix_micros(F.col(ts_col))
+    buckets = math.ceil(df.where(F.col(ts_col).isNotNull()).count() / max(1, rows_per_bucket))
+    if buckets <= 1:
         return F.lit(0).cast("bigint")
-    return fixed_time_buckets(ts_col, row["lo"], row["hi"], row["n"], rows_per_bucket)
-
-
-def fixed_time_buckets(ts_col: str, lo_us: int, hi_us: int, rows: int,
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
-    """Bucket expression for a known time span (microseconds) and row count."""
-    n_buckets = max(1, math.ceil(rows / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((hi_us - lo_us + 1) / n_buckets))
-    return F.floor((F.unix_micros(F.col(ts_col)) - F.lit(lo_us)) / F.lit(width)).cast("bigint")
+    shares = [n / buckets for n in range(1, buckets)]
+    times = df.agg(F.percentile_approx(at, shares, 10 * buckets)).first()[0]
+    cuts = {(t, -1, -1) for t in times}
+    full = {t for t, n in Counter(times).items() if n > 1}
+    if split_ties and full:
+        most = 2 * max(Counter(times).values()) + 2
+        groups = (df.where(at.isin(*full)).groupBy(at.alias("at"), "kafka_partition")
+                  .agg(F.count("*").alias("n"), F.percentile_approx("kafka_offset", [n / most for n in range(most)], 10 * most).alias("offsets")))
+        held = 0
+        for time, partition, n, offsets in sorted(groups.collect()):
+            if held + n > rows_per_bucket:
+                pieces = math.ceil(n / rows_per_bucket)
+                cuts |= {(time, partition, offsets[i * most // pieces] if i else -1) for i in range(pieces)}
+                held = 0
+            held += n
+        cuts |= {(t + 1, -1, -1) for t in full}
+    ties = ["kafka_partition", "kafka_offset"] if split_ties else [F.lit(0), F.lit(0)]
+    return _place(sorted(cuts), at, F.struct(at, *ties))
+
+
+def _place(cuts: list[tuple[int, int, int]], at: Column, row: Column) -> Column:
+    """How many of the sorted ``cuts`` lie at or before a ``row``, whose time is ``at``.
+
+    A table of equal time slices answers for rows in a slice without a cut; the others need a search.
+    """
+    low, high = cuts[0][0], cuts[-1][0]
+    width = max(1, (high - low) // (8 * len(cuts)))
+    table = []
+    for start in range(low, high + 1, width):
+        before = bisect_right(cuts, (start, -1, -1))
+        table.append(before if before == bisect_left(cuts, (start + width, -1, -1)) else None)
+    quick = F.get(F.from_json(F.lit(json.dumps(table)), "array<int>"), F.floor((at - low) / width).cast("int"))
+    return F.when(at < low, 0).when(at > high, len(cuts)).otherwise(F.coalesce(quick, _searched(cuts, row))).cast("bigint")
+
+
+def _searched(cuts: list[tuple[int, int, int]], row: Column) -> Column:
+    known = F.from_json(F.lit(json.dumps([{"a": a, "b": b, "c": c} for a, b, c in cuts])), "array<struct<a:bigint,b:int,c:bigint>>")
+    steps = F.array(*[F.lit(1 << n) for n in reversed(range(len(cuts).bit_length()))])
+    row = row.cast("struct<a:bigint,b:int,c:bigint>")
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= row, at + step).otherwise(at))
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Column | str,

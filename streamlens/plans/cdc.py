@@ -61,7 +61,7 @@ def enriched_events(spark: SparkSession, data_dir: str, look_ahead: bool = False
     events = records.parse_activity(raw_events, dedupe=False).select(
         "aid", "arrival_ts", "kafka_partition", "kafka_offset", "uid", "type", "time", "province")
     flat = _changes_with_copies(spark, data_dir)
-    return cdc.enrich_as_of(events, flat, arrival_buckets(raw_events), look_ahead=look_ahead)
+    return cdc.enrich_as_of(events, flat, arrival_buckets(raw_events, split_ties=False), look_ahead=look_ahead)
 
 
 def activity_name_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

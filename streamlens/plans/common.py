@@ -21,12 +21,13 @@ def rows_per_time_bucket(spark: SparkSession) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_BUCKET
 
 
-def arrival_buckets(raw: DataFrame, rows_per_bucket: int | None = None) -> Column:
+def arrival_buckets(raw: DataFrame, rows_per_bucket: int | None = None, split_ties: bool = True) -> Column:
     """Time buckets of ``arrival_ts`` sized to the raw topic (see ``ordered_scan``).
 
     The size comes from the argument, else the session setting ``streamlens.rowsPerBucket``,
-    else ``DEFAULT_ROWS_PER_BUCKET``.
+    else ``DEFAULT_ROWS_PER_BUCKET``.  Scans that do not order records of one time by partition and
+    offset must not ``split_ties``.
     """
     if rows_per_bucket is None:
         rows_per_bucket = rows_per_time_bucket(raw.sparkSession)
-    return plan_time_buckets(raw.select("arrival_ts"), "arrival_ts", rows_per_bucket)
+    return plan_time_buckets(raw, "arrival_ts", rows_per_bucket, split_ties)

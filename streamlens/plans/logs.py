@@ -52,7 +52,8 @@ SELECT file_name, i AS piece_no, piece,
        CAST(sum(strlen(piece)) OVER (PARTITION BY file_name ORDER BY i
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
        AS end_offset,
-       regexp_matches(piece, '[\r\n]$') AS terminated
+       regexp_matches(piece, '[\r\n]$') AS terminated,
+       regexp_matches(piece, '\r$') AND i = max(i) OVER (PARTITION BY file_name) AS open
 FROM (SELECT file_name, pieces[i] AS piece, i
       FROM (SELECT file_name, pieces, unnest(range(1, len(pieces) + 1)) AS i
             FROM (SELECT file_name,
@@ -63,13 +64,13 @@ FROM (SELECT file_name, pieces[i] AS piece, i
                         GROUP BY file_name))))"""
 
 _FILE_LINES = rf"""
-SELECT file_name, piece_no AS line_no, end_offset, terminated,
+SELECT file_name, piece_no AS line_no, end_offset, terminated, open,
        regexp_replace(piece, '(\r\n|\r|\n)$', '') AS line
 FROM ({_FILE_PIECES})"""
 
 TAILED_LINES_SQL = rf"""
 SELECT regexp_replace(file_name, '\.[^.]*$', '') AS source_id, end_offset AS "offset", line
-FROM ({_FILE_LINES}) WHERE terminated AND regexp_matches(line, '[^\s]')"""
+FROM ({_FILE_LINES}) WHERE terminated AND NOT open AND regexp_matches(line, '[^\s]')"""
 
 LANDED_LINES_SQL = f"""
 SELECT file_name, line_no, line FROM ({_FILE_LINES}) WHERE terminated OR line <> ''"""

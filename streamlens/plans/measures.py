@@ -113,7 +113,7 @@ def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = []
     for name in ("measure_lines", "burst_lines"):
         raw = topic(spark, data_dir, name)
-        bucket = arrival_buckets(raw)
+        bucket = arrival_buckets(raw, split_ties=False)
         m = records.parse_key_value(raw)
         kinds = {"tumbling": windows.tumbling_sum(m, "5 seconds"),
                  "sliding": windows.sliding_sum(m, "10 seconds", "5 seconds"),

@@ -32,10 +32,11 @@ def distinct_writes(chunks: DataFrame) -> DataFrame:
 
 
 def assemble_lines(chunks: DataFrame) -> DataFrame:
-    """All lines of all files: ``file_name, line_no, end_offset, terminated, line``.
+    """All lines of all files: ``file_name, line_no, end_offset, terminated, open, line``.
 
     ``end_offset`` is the byte just after the line's terminator (for the unterminated last line,
-    the end of the file).  ``terminated`` is false only for a last line still being written.
+    the end of the file).  ``terminated`` is false only for a last line still being written.  ``open``
+    marks a line whose ``\\r`` is the file's last byte: a ``\\n`` may still follow.
     """
     writes = distinct_writes(chunks).select(
         "file_name", "chunk_no",
@@ -52,10 +53,11 @@ def assemble_lines(chunks: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_len").over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_start"),
         F.coalesce((F.col("_last") == "\r") & (F.lead("_first").over(by_file) == "\n"),
-                   F.lit(False)).alias("_cr_open"))
+                   F.lit(False)).alias("_cr_open"),
+        F.sum("_len").over(Window.partitionBy("file_name")).alias("_size"))
 
     pieces = (writes.join(meta.drop("_len"), ["file_name", "chunk_no"])
-              .select("file_name", "chunk_no", "_start", "_len", "_cr_open",
+              .select("file_name", "chunk_no", "_start", "_len", "_cr_open", "_size",
                       F.posexplode(F.split("_s", _CUT, -1)).alias("pos", "piece")))
     in_write = Window.partitionBy("file_name", "chunk_no").orderBy("pos")
     pieces = pieces.withColumn("_local_end", F.sum(F.length("piece")).over(in_write))
@@ -63,7 +65,8 @@ def assemble_lines(chunks: DataFrame) -> DataFrame:
     pieces = pieces.select(
         "file_name", "chunk_no", "pos", "piece",
         (F.col("_start") + F.col("_local_end")).alias("end_offset"),
-        (F.col("piece").rlike("[\\r\\n]\\z") & ~ends_cr_open).alias("terminated"))
+        (F.col("piece").rlike("[\\r\\n]\\z") & ~ends_cr_open).alias("terminated"),
+        (F.col("piece").endswith("\r") & (F.col("_start") + F.col("_local_end") == F.col("_size"))).alias("open"))
 
     per_write = pieces.groupBy("file_name", "chunk_no").agg(
         F.min(F.when(F.col("terminated"), F.col("end_offset"))).alias("_first_end"),
@@ -81,12 +84,12 @@ def assemble_lines(chunks: DataFrame) -> DataFrame:
     # A terminated piece that is not first in its write is a whole line by itself.
     whole = tagged.where(F.col("terminated") & (F.col("pos") > 0)).select(
         "file_name", (F.col("_terms_before") + F.col("pos") + 1).alias("line_no"),
-        "end_offset", F.lit(True).alias("terminated"), F.col("piece").alias("_text"))
+        "end_offset", F.lit(True).alias("terminated"), "open", F.col("piece").alias("_text"))
     # The first piece of a write and unterminated pieces are stitched per line end.
     frag = tagged.where((F.col("terminated") & (F.col("pos") == 0))
                         | (~F.col("terminated") & (F.col("piece") != "")))
     frag = frag.select(
-        "file_name", "chunk_no", "piece", "terminated",
+        "file_name", "chunk_no", "piece", "terminated", "open",
         F.when(F.col("terminated"), F.col("end_offset")).otherwise(F.col("_next_end"))
         .alias("_line_end"),
         F.when(F.col("terminated"), F.col("_terms_before") + 1)
@@ -95,16 +98,16 @@ def assemble_lines(chunks: DataFrame) -> DataFrame:
     stitched = (frag.groupBy("file_name", "_line_end")
                 .agg(F.array_sort(F.collect_list(F.struct("_piece_start", "piece"))).alias("_parts"),
                      F.max(F.col("terminated").cast("int")).alias("_t"),
-                     F.min("_line_no").alias("line_no"),
+                     F.max("open").alias("open"), F.min("_line_no").alias("line_no"),
                      F.max(F.col("_piece_start") + F.length("piece")).alias("_tail_end")))
     stitched = stitched.select(
         "file_name", "line_no",
         F.coalesce(F.col("_line_end"), F.col("_tail_end")).alias("end_offset"),
-        (F.col("_t") == 1).alias("terminated"),
+        (F.col("_t") == 1).alias("terminated"), "open",
         F.array_join(F.transform("_parts", lambda p: p["piece"]), "").alias("_text"))
     lines = whole.unionByName(stitched)
     return lines.select(
-        "file_name", "line_no", "end_offset", "terminated",
+        "file_name", "line_no", "end_offset", "terminated", "open",
         F.decode(F.encode(F.regexp_replace("_text", _TERMINATOR, ""), "ISO-8859-1"), "UTF-8")
         .alias("line"))
 
@@ -117,11 +120,12 @@ def source_id(file_name_col: str = "file_name"):
 def tail_lines(chunks: DataFrame) -> DataFrame:
     """Lines a tailing reader emits: ``source_id, offset, line``.
 
-    Blank lines (empty or only white space) are dropped and an unterminated last line is held
-    back until its terminator arrives; ``offset`` is the byte just after the terminator.
+    Blank lines (empty or only white space) are dropped.  A last line is held back until its
+    terminator arrives, and after a ``\\r`` until the next byte shows whether a ``\\n`` belongs to it;
+    ``offset`` is the byte just after the terminator.
     """
     lines = assemble_lines(chunks)
-    return (lines.where(F.col("terminated") & non_blank(F.col("line")))
+    return (lines.where(F.col("terminated") & ~F.col("open") & non_blank(F.col("line")))
             .select(source_id().alias("source_id"), F.col("end_offset").alias("offset"), "line"))
 
 

@@ -3,8 +3,9 @@
 Spark's file source reads a file once and ignores bytes appended later, so growing logs need a
 source of their own.  The offset of this source is ``{path: byte after the last complete line}``
 and lives in the query checkpoint, so a restarted query reads each byte once.  The driver only
-looks at file sizes and the last few bytes of each file; executors read the new byte ranges, one
-task per file and micro-batch, decode each line as UTF-8 and drop blank lines.  A line whose
+looks at file sizes and the last few bytes of each file; executors read the new byte ranges, a large
+one in several tasks, decode each line as UTF-8 and drop blank lines.  The folder may be a local path
+or a URI of shared storage that ``pyarrow.fs`` knows.  A line whose
 terminator has not arrived yet is held back.  A file that shrinks below its saved offset fails
 the query.
 
@@ -20,14 +21,24 @@ import fnmatch
 import os
 import re
 
+from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 TAIL_SCHEMA = "source_id string, offset bigint, line string"
 BLOCK = 1 << 20  # bytes read at once
+PIECE = 64 << 20  # bytes read by one task
 _LINE = re.compile(rb"[^\r\n]*(?:\r\n|\n|\r)")
 _VISIBLE_SPACES = frozenset("\x85\xa0\u2007\u202f")  # white space to Python, but not to the batch jobs
 
 
+_END = re.compile(rb"\r\n|\n|\r")
+
+
+def _open(path: str):
+    system, place = fs.FileSystem.from_uri(path)
+    return system.open_input_file(place)
+
+
 def lines_end(data: bytes, more: bool = False) -> int:
     """Length of the complete lines at the start of ``data``.
 
@@ -41,7 +52,7 @@ def complete_end(path: str, size: int, start: int) -> int:
 
     A trailing ``\\r`` is not final (a ``\\n`` may follow), so the line before it stays held.
     """
-    with open(path, "rb") as fh:
+    with _open(path) as fh:
         pos = size
         while pos > start:
             lo = max(start, pos - BLOCK)
@@ -53,6 +64,22 @@ def complete_end(path: str, size: int, start: int) -> int:
     return start
 
 
+def line_start(path: str, at: int, end: int) -> int:
+    """The first start of a line at or after ``at``, which is not the first byte; ``end`` if there is none before it."""
+    with _open(path) as fh:
+        fh.seek(at - 1)
+        held, pos = b"", at - 1
+        while pos + len(held) < end:
+            held += fh.read(min(BLOCK, end - pos - len(held)))
+            found = _END.search(held)
+            # a carriage return in the last place may have a line feed behind it
+            if found and (found.end() < len(held) or held.endswith(b"\n")):
+                return pos + found.end()
+            if not found:
+                held, pos = b"", pos + len(held)
+    return end
+
+
 def split_lines(data: bytes, base: int):
     """``(offset after terminator, decoded line)`` for every complete line of ``data``."""
     for m in _LINE.finditer(data):
@@ -63,7 +90,7 @@ def split_lines(data: bytes, base: int):
 
 def read_lines(path: str, start: int, end: int):
     """``(offset after terminator, decoded line)`` of a range that ends with a complete line, read in blocks."""
-    with open(path, "rb") as fh:
+    with _open(path) as fh:
         fh.seek(start)
         held, at = b"", start
         while at + len(held) < end:
@@ -82,20 +109,24 @@ def is_blank(line: str) -> bool:
 
 
 class FileRange(InputPartition):
-    def __init__(self, path: str, start: int, end: int):
-        self.path, self.start, self.end = path, start, end
+    """The lines of a file that start from ``start`` to before ``end``, within the new bytes from ``first`` to ``last``."""
+
+    def __init__(self, path: str, start: int, end: int, first: int, last: int):
+        self.path, self.start, self.end, self.first, self.last = path, start, end, first, last
 
 
 class TailFilesReader(DataSourceStreamReader):
     def __init__(self, options):
-        self.folder = options["path"]
+        self.folder = options["path"].rstrip("/")
+        if "://" not in self.folder:
+            self.folder = os.path.abspath(self.folder)
         self.pattern = options.get("pattern", "*")
 
-    def _files(self):
-        for name in sorted(os.listdir(self.folder)):
-            full = os.path.join(self.folder, name)
-            if os.path.isfile(full) and fnmatch.fnmatch(name, self.pattern):
-                yield full
+    def _sizes(self) -> dict[str, int]:
+        system, place = fs.FileSystem.from_uri(self.folder)
+        files = system.get_file_info(fs.FileSelector(place))
+        return {f"{self.folder}/{f.base_name}": f.size for f in sorted(files, key=lambda f: f.base_name)
+                if f.type == fs.FileType.File and fnmatch.fnmatch(f.base_name, self.pattern)}
 
     def initialOffset(self):
         return {}
@@ -103,8 +134,7 @@ class TailFilesReader(DataSourceStreamReader):
     def latestOffset(self, start=None, limit=None):
         saved = dict(start or {})
         out = dict(saved)
-        for path in self._files():
-            size = os.path.getsize(path)
+        for path, size in self._sizes().items():
             done = saved.get(path, 0)
             if size < done:
                 raise RuntimeError(f"{path} shrank below its saved offset {done}")
@@ -113,16 +143,18 @@ class TailFilesReader(DataSourceStreamReader):
         return out
 
     def partitions(self, start, end):
-        start = start or {}
+        start, sizes = start or {}, self._sizes()
         for path, done in start.items():
-            if end.get(path, 0) < done or (os.path.exists(path) and os.path.getsize(path) < done):
+            if end.get(path, 0) < done or sizes.get(path, done) < done:
                 raise RuntimeError(f"{path} shrank below its saved offset {done}")
-        return [FileRange(p, start.get(p, 0), e) for p, e in sorted(end.items())
-                if e > start.get(p, 0)]
+        return [FileRange(p, at, min(at + PIECE, e), start.get(p, 0), e)
+                for p, e in sorted(end.items()) for at in range(start.get(p, 0), e, PIECE)]
 
     def read(self, partition):
         source_id = os.path.splitext(os.path.basename(partition.path))[0]
-        for offset, line in read_lines(partition.path, partition.start, partition.end):
+        start, end = (at if at in (partition.first, partition.last) else line_start(partition.path, at, partition.last)
+                      for at in (partition.start, partition.end))
+        for offset, line in read_lines(partition.path, start, end):
             if not is_blank(line):
                 yield (source_id, offset, line)
 

@@ -280,7 +280,7 @@ def start_count_windows(spark: SparkSession, settings: dict, size: int = 5,
                         rows_before = r["value"]
                     else:
                         pending.append((r["slot"], r["value"]))
-        bucket = plan_time_buckets(nums, "arrival_ts", rows_per_bucket or 2_000_000)
+        bucket = plan_time_buckets(nums, "arrival_ts", rows_per_bucket or 2_000_000, split_ties=True)
         numbered = ordered_scan(
             nums, [], [F.col("arrival_ts"), F.col("kafka_partition"), F.col("kafka_offset")],
             bucket, [Scan("_rn", "sum", F.lit(1).cast("bigint"))])
@@ -437,7 +437,7 @@ def start_event_window_sums(spark: SparkSession, settings: dict, size_ms: int =
 
     def process(batch: DataFrame, batch_id: int) -> None:
         timed = records.parse_timed_key_value(batch, dedupe=False)
-        bucket = plan_time_buckets(timed, "arrival_ts", rows_per_bucket or 2_000_000)
+        bucket = plan_time_buckets(timed, "arrival_ts", rows_per_bucket or 2_000_000, split_ties=True)
         met = windows.with_watermark_before(timed, bucket, delay_ms, dedupe=False)
         resumed = batch_id > 0 and newest.exists()
         before = newest.read(upto=batch_id - 1).first() if resumed else None
@@ -502,7 +502,7 @@ def _start_running(spark: SparkSession, settings: dict, name: str, parse, key: s
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = parse(batch)
-        bucket = plan_time_buckets(rows, "arrival_ts", rows_per_bucket or 2_000_000)
+        bucket = plan_time_buckets(rows, "arrival_ts", rows_per_bucket or 2_000_000, split_ties=True)
         scanned = ordered_scan(rows, [key], arrival_order(*order), bucket,
                                [Scan("_total", "sum", value.cast("bigint")), Scan("_n", "sum", F.lit(1).cast("bigint"))])
         if batch_id and state.exists():

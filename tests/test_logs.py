@@ -39,7 +39,8 @@ def _whole_file_split(files):
             n += 1
             if terminated or line:
                 landed.append((name, n, line))
-            if terminated and line.strip(" \t\r\n\f\v　") != "":
+            held_back = piece.endswith(b"\r") and pos == len(data)  # a line feed may still follow
+            if terminated and not held_back and line.strip(" \t\r\n\f\v　") != "":
                 tail.append((name.rsplit(".", 1)[0], pos, line))
     return sorted(tail), sorted(landed)
 

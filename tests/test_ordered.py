@@ -1,6 +1,7 @@
 """The bucketed ordered scan against a plain per-key replay, with a hot key and many buckets."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -60,3 +61,18 @@ def test_global_scan_uses_buckets(spark):
                        plan_time_buckets(df, "arrival_ts", 50), [Scan("rn", "sum", F.col("v"))])
     got = sorted((r.kafka_offset, r.rn) for r in out.collect())
     assert got == [(i, i + 1) for i in range(1000)]
+
+
+def test_buckets_stay_level_in_bursts(spark):
+    t0 = datetime(2024, 1, 1)
+    burst = [(t0 + timedelta(seconds=5), n % 3 if n % 2 else 0, n, 1) for n in range(6000)]  # most of them at one instant
+    around = [(t0 + timedelta(milliseconds=9 * n), 1, 6000 + n, 1) for n in range(2000)]
+    df = spark.createDataFrame(burst + around, "arrival_ts timestamp, kafka_partition int, kafka_offset bigint, v int").repartition(5)
+    order = [F.col("arrival_ts"), F.col("kafka_partition"), F.col("kafka_offset")]
+    bucket = plan_time_buckets(df, "arrival_ts", 200, split_ties=True)
+    found = ordered_scan(df, [], order, bucket, [Scan("rn", "sum", F.col("v"))]).select("_bucket", "rn", *order).collect()
+    assert [r.rn for r in sorted(found, key=lambda r: r[2:])] == list(range(1, 8001))
+    sizes = Counter(r[0] for r in found)
+    assert max(sizes.values()) <= 400 and len(sizes) < 100
+    whole = df.groupBy(plan_time_buckets(df, "arrival_ts", 200).alias("b"), "arrival_ts").count()
+    assert whole.groupBy("arrival_ts").count().where("count > 1").isEmpty()  # without it, rows of one time stay together

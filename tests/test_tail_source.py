@@ -38,6 +38,24 @@ def test_any_stops_and_block_sizes_give_every_line_once(scratch, monkeypatch):
         assert got == wanted
 
 
+def test_a_large_range_is_read_by_several_tasks(scratch, monkeypatch):
+    draw = random.Random(6)
+    os.makedirs(f"{scratch}/many")
+    for trial in range(200):
+        monkeypatch.setattr(tail, "BLOCK", draw.choice([1, 2, 5, 1000]))
+        monkeypatch.setattr(tail, "PIECE", draw.choice([1, 3, 8, 20]))
+        name, data = f"r{trial}.log", bytes(draw.choices(b"abc\r\n", k=draw.randrange(60)))
+        with open(f"{scratch}/many/{name}", "wb") as fh:
+            fh.write(data)
+        reader = tail.TailFilesReader({"path": f"{scratch}/many", "pattern": name})
+        end = reader.latestOffset({})
+        tasks = reader.partitions({}, end)
+        held = data[:-1] if data.endswith(b"\r") else data
+        wanted = [(f"r{trial}", m.end(), m[1].decode()) for m in re.finditer(rb"([^\r\n]*)(?:\r\n|\r|\n)", held) if m[1]]
+        assert [row for task in tasks for row in reader.read(task)] == wanted
+        assert all(t.end - t.start <= tail.PIECE for t in tasks)
+
+
 def test_blank_lines_follow_the_batch_rule():
     assert is_blank("") and is_blank(" \t\u3000\x1c")
     assert not is_blank("\xa0") and not is_blank(" \x85 ") and not is_blank("x")
