@@ -46,44 +46,58 @@ class WordForms(dict):
 FORMS = WordForms()
 
 
-def features(text: str | None) -> np.ndarray:
+def features(text: str | None, kinds: int = 2) -> np.ndarray:
     """Slots of the n-grams of a text's word forms; a word like the one before it has a form of its own.
 
     Forms, unlike words, are shared by all topics and languages, so a target of some hundred
-    documents is enough to judge texts that have no word in common with it.
+    documents is enough to judge texts that have no word in common with it.  With 4 `kinds`, words and
+    pairs of words are added, which tell texts apart by what they are about.
     """
     words = (text or "").split()
     both = np.fromiter(map(FORMS.__getitem__, words), dtype=np.uint64, count=len(words))
     form, word = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     form[1:][word[1:] == word[:-1]] = 1
-    pairs = (form[1:] * np.uint64(0x9E3779B97F4A7C15) + form[:-1] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(40)
-    return np.concatenate([form % SLOTS, pairs % SLOTS + SLOTS]).astype(np.int64)
+    grams = [form, _pairs(form)] if kinds == 2 else [form, _pairs(form), word, _pairs(word)]
+    return np.concatenate([g % SLOTS + k * SLOTS for k, g in enumerate(grams)]).astype(np.int64)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2 * SLOTS), dtype=np.int64)
-    for batch in batches:
-        for text, good in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            found = np.bincount(features(text), minlength=2 * SLOTS) if text else 0
-            counts[0] += found
-            if good:
-                counts[1] += found
-    model, slot = np.nonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(model), pa.array(slot), pa.array(counts[model, slot])], names=["model", "slot", "n"])
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    """A hash of each word and the one before it."""
+    return (hashes[1:] * np.uint64(0x9E3779B97F4A7C15) + hashes[:-1] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(40)
 
 
-def fit_importance(docs: DataFrame, text: str, good: Column) -> np.ndarray:
-    """Log ratio of target to raw probability for each slot, fitted to all of `docs`; `good` marks the target."""
-    counts = (docs.select(F.col(text), good).mapInArrow(_counted, "model long, slot long, n long")
+def _counted(kinds: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, kinds * SLOTS), dtype=np.int64)
+        for batch in batches:
+            for text, good in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = np.bincount(features(text, kinds), minlength=kinds * SLOTS) if text else 0
+                counts[0] += found
+                if good:
+                    counts[1] += found
+        model, slot = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(model), pa.array(slot), pa.array(counts[model, slot])], names=["model", "slot", "n"])
+
+    return rows
+
+
+def fit_importance(docs: DataFrame, text: str, good: Column, vocabulary: bool = False) -> np.ndarray:
+    """Log ratio of target to raw probability for each slot, fitted to all of `docs`; `good` marks the target.
+
+    With `vocabulary`, words count as well as their forms.  That takes a target large enough to hold
+    the words of all texts that should be drawn.
+    """
+    kinds = 4 if vocabulary else 2
+    counts = (docs.select(F.col(text), good).mapInArrow(_counted(kinds), "model long, slot long, n long")
               .groupBy("model", "slot").agg(F.sum("n").alias("n")).toPandas())  # at most two rows for each slot
-    n = np.zeros((2, 2, SLOTS))  # raw and target, single forms and pairs
+    n = np.zeros((2, kinds, SLOTS))  # raw and target, by kind of n-gram
     n.reshape(2, -1)[counts.model, counts.slot] = counts.n
     expected = n[0] * (n[1].sum(axis=1) / np.maximum(n[0].sum(axis=1), 1))[:, None]
     return np.log((n[1] + PRIOR) / (expected + PRIOR)).ravel()
 
 
 def importance(text: str | None, ratios: np.ndarray) -> float:
-    found = features(text)
+    found = features(text, len(ratios) // SLOTS)
     return float(ratios[found].sum()) * min(1, COUNTED / max(len(found), 1))
 
 
@@ -130,8 +144,8 @@ def resample(docs: DataFrame, id: str, text: str, ratios: np.ndarray, good_share
     """
     chance = F.least(F.lit(0.0), F.col("log_weight") + math.log(min(max(good_share, 1e-9), 1)))
     noise = -F.log(-F.log((F.pmod(F.xxhash64(F.lit(seed), F.col(id)), F.lit(1 << 40)) + 0.5) / float(1 << 40)))
-    scored = docs.withColumn("log_weight", log_weight(F.col(text), ratios))
-    drawn = stored(scored.select((chance + noise).alias("key"), F.exp(chance).alias("chance")), "draw")
+    scored = stored(docs.withColumn("log_weight", log_weight(F.col(text), ratios)), "scored")
+    drawn = scored.select((chance + noise).alias("key"), F.exp(chance).alias("chance"))
     if lost is None:
         k = drawn.where("chance >= 0.5").count()
     else:  # a key lies below the bound b with probability exp(-chance / e^b); here 1 / e^b is -2 ln(lost)

@@ -13,6 +13,7 @@ from streamlens.llm.storage import new_folder, read_documents_in_small_batches
 
 END_ID = 2  # closes each document
 WINDOW = 4096
+SECTION = r"\n|[^\n]{255}(?:\n|.)"  # a line or 256 characters of one
 LABELLED = 200_000  # good documents, at most, from which the target model is learnt
 MIX = {"weights": [3, 1, 2], "share": 1.5, "epochs": 2, "seed": 17}
 
@@ -47,8 +48,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of each line of each document, from one encoding of the whole document."""
-    return attribution.section_tokens(table(spark, data_dir, "documents"), "doc_id", "text", tokenizer_file())
+    """Tokens of each line of each document, long lines in blocks of fixed length, from one encoding of the whole document.
+
+    A token that a block's end cuts counts for the block in which it begins.
+    """
+    return attribution.section_tokens(table(spark, data_dir, "documents"), "doc_id", "text", tokenizer_file(), end=SECTION)
 
 
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from streamlens.llm import attribution
+from streamlens.llm import attribution, queries
 from streamlens.llm.encoding import WordEncoder
 
 SIGNS = ["a", "B", "É", "é", "Σ", "İ", "ß", "1", "漢", ".", ",", "..", "'s", "'LL", "!", " ", "  ", "\n", "\t", "\xa0", "🙂", "क्", "-",
@@ -37,3 +37,16 @@ def test_sections_add_up_to_the_document(make_docs, tokenizer, odd_texts):
             assert abs(sum(r[3] for r in own) - n) < 1e-6
             assert [r[1] for r in own] == [0, *(r[2] for r in own[:-1])] and own[-1][2] == len(odd_texts[i] or "")
     assert attribution.section_tokens(make_docs([]), "doc_id", "text", tokenizer).count() == 0
+
+
+def test_tokens_of_cut_words_count_where_they_begin(make_docs, tokenizer, odd_texts):
+    whole = Tokenizer.from_file(tokenizer)
+    cut = 0
+    rows = attribution.section_tokens(make_docs(odd_texts), "doc_id", "text", tokenizer, end=queries.SECTION).collect()
+    for i, text in enumerate(odd_texts):
+        own = sorted((r.start, r.end, r.n_tokens) for r in rows if r.doc_id == i)
+        spans = whole.encode(text or "", add_special_tokens=False).offsets
+        assert [n for _, _, n in own] == [sum(a <= s < b for s, _ in spans) for a, b, _ in own]
+        assert all(b - a <= 256 or "\n" not in text[a:b - 1] for a, b, _ in own)
+        cut += sum(s < b < e for _, b, _ in own[:5] for s, e in spans)
+    assert cut > 10

@@ -39,6 +39,27 @@ def test_a_wide_draw_keeps_good_documents_among_much_junk(spark):
     assert good == 500 and both < 12_000
 
 
+def test_a_target_may_differ_in_vocabulary_alone(spark):
+    """The weights are those of counts in dictionaries, and the draw keeps the texts about the target's subject."""
+    draw = np.random.default_rng(7)
+    words = {about: ["".join(draw.choice(list("abcdefgh"), 6)) for _ in range(40)] for about in ("sea", "tax")}
+    texts = [" ".join(draw.choice(words["sea" if n % 2 else "tax"], 60)) for n in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    ratios = quality.fit_importance(docs, "text", F.expr("id % 2 = 1 and id < 400"), vocabulary=True)
+    counts = [Counter(s for n, t in enumerate(texts) if keep(n) for s in quality.features(t, 4).tolist()) for keep in (lambda n: True, lambda n: n % 2 and n < 400)]
+    total = [Counter() for _ in counts]
+    for of, own in zip(total, counts):
+        for slot, n in own.items():
+            of[slot // quality.SLOTS] += n
+    for slot, n in counts[0].items():
+        kind = slot // quality.SLOTS
+        expected = n * total[1][kind] / total[0][kind]
+        assert ratios[slot] == pytest.approx(math.log((counts[1][slot] + quality.PRIOR) / (expected + quality.PRIOR)))
+    kept = [r.id for r in quality.resample(docs, "id", "text", ratios, 0.5, 1).where("kept").collect()]
+    assert len(kept) > 290 and sum(i % 2 for i in kept) > 0.97 * len(kept)
+    assert (quality.features(texts[0]) < 2 * quality.SLOTS).all()
+
+
 def test_odd_documents_have_a_defined_quality(make_docs, odd_texts, spark):
     labels = spark.createDataFrame([(i, 1) for i in range(9)], "doc_id long, quality int")
     rows = {r.doc_id: r for r in queries.with_quality(make_docs(odd_texts), labels).collect()}
