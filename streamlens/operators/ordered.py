@@ -70,7 +70,7 @@ def plan_time_buckets(df: DataFrame, ts_col: str = "arrival_ts", rows_per_bucket
     at = F.unix_micros(F.col(ts_col))
     buckets = math.ceil(df.where(F.col(ts_col).isNotNull()).count() / max(1, rows_per_bucket))
     if buckets <= 1:
-        return F.lit(0).cast("bigint")
+        return F.when(at.isNotNull(), 0).cast("bigint")
     shares = [n / buckets for n in range(1, buckets)]
     times = df.agg(F.percentile_approx(at, shares, 10 * buckets)).first()[0]
     cuts = {(t, -1, -1) for t in times}
@@ -103,7 +103,7 @@ def _place(cuts: list[tuple[int, int, int]], at: Column, row: Column) -> Column:
         before = bisect_right(cuts, (start, -1, -1))
         table.append(before if before == bisect_left(cuts, (start + width, -1, -1)) else None)
     quick = F.get(F.from_json(F.lit(json.dumps(table)), "array<int>"), F.floor((at - low) / width).cast("int"))
-    return F.when(at < low, 0).when(at > high, len(cuts)).otherwise(F.coalesce(quick, _searched(cuts, row))).cast("bigint")
+    return F.when(at.isNull(), None).when(at < low, 0).when(at > high, len(cuts)).otherwise(F.coalesce(quick, _searched(cuts, row))).cast("bigint")
 
 
 def _searched(cuts: list[tuple[int, int, int]], row: Column) -> Column:

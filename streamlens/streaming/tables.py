@@ -31,10 +31,12 @@ class UpsertTable:
         batch_id = int(batch_id)
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         size = MERGED
-        while (batch_id + 1) % size == 0:
-            runs = self._runs(batch_id + 1 - size, batch_id + 1, size // MERGED)
-            if runs:
-                self._latest(runs).write.mode("overwrite").parquet(self._merged(size, batch_id // size))
+        while size <= batch_id + 1:
+            number = (batch_id + 1) // size - 1  # the last full set of runs; its last batch may have had no rows
+            if (batch_id + 1) % size == 0 or not self._is_written(self._merged(size, number)):
+                runs = self._runs(number * size, (number + 1) * size, size // MERGED)
+                if runs:
+                    self._latest(runs).write.mode("overwrite").parquet(self._merged(size, number))
             size *= MERGED
 
     def _merged(self, size: int, number: int) -> str:
