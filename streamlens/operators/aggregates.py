@@ -8,9 +8,11 @@ per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.functions import span_start
+
 # Sketch size for fixed-memory distinct counts: 2^14 registers, relative standard error about
 # 0.8%, at most 16 KiB of state per key.
 HLL_LG_K = 14
@@ -27,6 +29,21 @@ def word_count(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def rising_words(tokens: DataFrame, top: int = 10) -> DataFrame:
+    """Each hour's ``top`` words that rose most over the hour before: ``hour, rank, word, count, rise``.
+
+    ``tokens`` has ``word`` and ``arrival_ts``.  Ties go by the word.  Ranks are cut off in each task
+    before an hour's words meet.
+    """
+    counts = tokens.groupBy("word", span_start(F.col("arrival_ts"), 3600).alias("hour")).agg(F.count("*").alias("count"))
+    hours = Window.partitionBy("word").orderBy("hour")
+    follows = F.unix_micros("hour") - F.unix_micros(F.lag("hour").over(hours)) == 3600 * 1_000_000
+    rise = F.col("count") - F.coalesce(F.when(follows, F.lag("count").over(hours)), F.lit(0))
+    best = Window.partitionBy("hour").orderBy(F.desc("rise"), "word")
+    return (counts.withColumn("rise", rise).where("rise > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("hour", "rank", "word", "count", "rise"))
+
+
 def group_sum(df: DataFrame, key: str = "word", value: str = "cnt",
               out: str = "counts") -> DataFrame:
     """Sum of ``value`` per ``key`` as a 64-bit integer (zero and negative totals kept)."""

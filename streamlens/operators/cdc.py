@@ -133,6 +133,21 @@ def name_versions(changes: DataFrame, bucket: Column | str) -> DataFrame:
         F.col("arrival_ts").alias("valid_from"), "valid_to")
 
 
+def change_conflicts(changes: DataFrame, bucket: Column | str) -> DataFrame:
+    """Changes that do not fit what they meet: inserts of an id that is 'present', updates and deletes
+    of one that is 'absent' (``conflict``), with the name held just before (``held_name``).
+
+    Every change takes effect, so each is compared with the one before it of its id, also within a message.
+    """
+    state = F.struct(*CHANGE_ORDER, _present(F.col("op")).alias("present"), "aname")
+    scanned = ordered_scan(changes.where(F.col("aid").isNotNull()), ["aid"], [F.col(c) for c in CHANGE_ORDER], bucket,
+                           [Scan("_before", "max_before", state)], dedupe_on=["kafka_partition", "kafka_offset", "pos"])
+    present = F.coalesce("_before.present", F.lit(False))
+    return (scanned.where((F.lower("op") == "insert") == present)
+            .select("kafka_partition", "kafka_offset", "pos", "aid", "op", F.when(present, "present").otherwise("absent").alias("conflict"),
+                    F.when(present, F.col("_before.aname")).alias("held_name"), "aname"))
+
+
 def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str,
                  key: str = "aid", look_ahead: bool = False) -> DataFrame:
     """Every event with ``aname``: the name of exactly its id as known when it arrived.

@@ -8,7 +8,7 @@ whole stream in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators.ordered import Scan, ordered_scan
@@ -144,6 +144,41 @@ def window_corrections(rows: DataFrame, key: str = "key", value: str = "value")
             .where("late_records > 0"))
 
 
+def tolerance_curve(rows: DataFrame, key: str = "key") -> DataFrame:
+    """How many (record, window) pairs, ``late_pairs``, and windows of a key, ``short_totals``, each tolerance leaves out.
+
+    ``rows`` are those of ``late_windows`` for a watermark without delay.  There is a row for
+    ``tolerance_s`` 0 and for every larger number of seconds at which fewer pairs are late than at one
+    second less; the last has none.  Pairs are first counted by the tolerance that would admit them.
+    """
+    admitted = F.expr("(unix_millis(watermark) - unix_millis(window_end) + 1) div 1000 + 1")
+    pairs = rows.where(~F.col("on_time")).groupBy(key, "window_start", admitted.alias("tolerance_s")).agg(F.count("*").alias("n"))
+    last = F.max("tolerance_s").over(Window.partitionBy(key, "window_start")) == F.col("tolerance_s")
+    steps = (pairs.withColumn("last", last).groupBy("tolerance_s")
+             .agg(F.sum("n").alias("pairs"), F.count_if("last").alias("totals"))
+             .unionByName(rows.sparkSession.range(1).selectExpr("id as tolerance_s", "0L as pairs", "0L as totals")))
+    # from the largest tolerance down, each leaves out what only larger ones admit
+    scanned = ordered_scan(steps, [], [F.col("tolerance_s").desc()], F.expr("-(tolerance_s div 100000)"),
+                           [Scan("late_pairs", "sum_before", F.col("pairs")), Scan("short_totals", "sum_before", F.col("totals"))])
+    return scanned.select("tolerance_s", "late_pairs", "short_totals")
+
+
+def silences(measures: DataFrame, raw: DataFrame, bucket: Column | str, seconds: int = 10, key: str = "key") -> DataFrame:
+    """Each time a key sent nothing for more than ``seconds``: ``key, last_seen, alert_at, back_at, feed_silent``.
+
+    ``back_at`` is null if the key never returned.  ``feed_silent`` tells whether no record of ``raw`` at
+    all, of any key or none, arrived after ``last_seen`` up to ``alert_at``.
+    """
+    after = ordered_scan(measures.select(key, *ARRIVAL_COLUMNS), [key], _arrival(), bucket,
+                         [Scan("back_at", "min_after", F.col("arrival_ts"))], dedupe_on=RECORD)
+    last, limit = F.unix_micros("arrival_ts"), seconds * 1_000_000
+    silent = (after.where(F.col("back_at").isNull() | (F.unix_micros("back_at") - last > limit))
+              .select(key, F.col("arrival_ts").alias("last_seen"), F.timestamp_micros(last + limit).alias("alert_at"), "back_at",
+                      F.timestamp_micros(last + 1).alias("window_end")))
+    return with_next_arrival(silent, raw, bucket).select(
+        key, "last_seen", "alert_at", "back_at", F.coalesce(F.col("next_arrival") > F.col("alert_at"), F.lit(True)).alias("feed_silent"))
+
+
 def with_next_arrival(wins: DataFrame, raw: DataFrame, bucket: Column | str) -> DataFrame:
     """``wins`` with ``next_arrival``, the first ``arrival_ts`` of ``raw`` at or after ``window_end``
     (null if there is none), and ``gap_us``, the microseconds between the two.

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.operators import aggregates, bloom, changelog, hash_sink, records
+from streamlens.operators import aggregates, audience, bloom, cdc, changelog, hash_sink, records
 from streamlens.plans.common import arrival_buckets, topic
+from streamlens.plans.cdc import CURRENT_DIMENSION_SQL
 from streamlens.plans.sqltext import parsed_activity_sql, records_sql, split_sql, int_sql
 
 ACTIVITY_HASH = "ACTIVITY_UID"
@@ -83,6 +84,25 @@ def activity_province_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_sink.latest_per_field(writes)
 
 
+def activity_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly audience of each activity under its current name: events, users and users new to it."""
+    names = cdc.cdc_dimension(cdc.cdc_flatten(topic(spark, data_dir, "activity_cdc"), dedupe=False))
+    return (audience.hourly_audience(activity_events(spark, data_dir)).join(names, "aid", "left")
+            .select("aid", "hour", "aname", "events", "users", "new_users"))
+
+
+def activity_action_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which action type follows which in each activity, and where users enter and stop."""
+    raw = topic(spark, data_dir, "activity_log")
+    return audience.action_steps(records.parse_activity(raw, dedupe=False), arrival_buckets(raw))
+
+
+def user_peak_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's most events within any 10 seconds, to spot automated users."""
+    raw = topic(spark, data_dir, "activity_log")
+    return audience.peak_pace(records.parse_activity(raw), arrival_buckets(raw, split_ties=False))
+
+
 # ---------------------------------------------------------------- SQL stating each result (DuckDB)
 
 ACTIVITY_EVENTS_SQL = parsed_activity_sql()
@@ -116,3 +136,28 @@ ACTIVITY_PROVINCE_HASH_SQL = f"""
 SELECT 'ACTIVITY_UID' AS hash_key, aid || '_' || province AS field,
        arg_max({{'v': uid}}, (arrival_ts, kafka_partition, kafka_offset)).v AS value
 FROM ({parsed_activity_sql()}) GROUP BY aid || '_' || province"""
+
+ACTIVITY_GROWTH_SQL = f"""
+SELECT e.aid, make_timestamp(h * 3600000000) AS hour, any_value(d.aname) AS aname, count(*) AS events,
+       count(DISTINCT uid) AS users, count(DISTINCT uid) FILTER (WHERE h = first_h) AS new_users
+FROM (SELECT *, min(h) OVER (PARTITION BY aid, uid) AS first_h
+      FROM (SELECT *, epoch_us(arrival_ts) // 3600000000 AS h FROM ({parsed_activity_sql()}))) e
+LEFT JOIN ({CURRENT_DIMENSION_SQL}) d ON e.aid = d.aid
+GROUP BY e.aid, h"""
+
+ACTIVITY_ACTION_PATHS_SQL = f"""
+WITH e AS (SELECT aid, uid, type, lag(type) OVER w AS before, lead(type) OVER w AS after
+           FROM ({parsed_activity_sql()})
+           WINDOW w AS (PARTITION BY aid, uid ORDER BY arrival_ts, kafka_partition, kafka_offset))
+SELECT aid, from_type, to_type, count(*) AS steps, count(DISTINCT uid) AS users
+FROM (SELECT aid, uid, before AS from_type, type AS to_type FROM e
+      UNION ALL SELECT aid, uid, type, NULL FROM e WHERE after IS NULL)
+GROUP BY aid, from_type, to_type"""
+
+USER_PEAK_PACE_SQL = f"""
+SELECT uid, count(*) AS events, count(DISTINCT aid) AS activities, max(held) AS peak_events,
+       arg_min(arrival_ts, (-held, arrival_ts)) AS peak_start
+FROM (SELECT *, count(*) OVER (PARTITION BY uid ORDER BY epoch_us(arrival_ts)
+                               RANGE BETWEEN CURRENT ROW AND 9999999 FOLLOWING) AS held
+      FROM ({parsed_activity_sql()}))
+GROUP BY uid"""

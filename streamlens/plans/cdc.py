@@ -36,6 +36,12 @@ def name_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.name_versions(cdc.cdc_flatten(raw, dedupe=False), arrival_buckets(raw))
 
 
+def change_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts of ids that are there and updates or deletes of ids that are not: signs of lost or reordered changes."""
+    raw = topic(spark, data_dir, "activity_cdc")
+    return cdc.change_conflicts(cdc.cdc_flatten(raw, dedupe=False), arrival_buckets(raw))
+
+
 def feed_midpoint(raw: DataFrame):
     """The middle of the feed's arrival span (one small aggregate)."""
     us = F.unix_micros("arrival_ts")
@@ -128,6 +134,14 @@ SELECT aid,
 FROM ({changes_sql()}) WHERE aid IS NOT NULL
 WINDOW w AS (PARTITION BY aid ORDER BY arrival_ts, kafka_partition, kafka_offset, pos)"""
 
+CHANGE_CONFLICTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, pos, aid, op, CASE WHEN held THEN 'present' ELSE 'absent' END AS conflict,
+       CASE WHEN held THEN name_before END AS held_name, aname
+FROM (SELECT *, coalesce(lag(lower(op)) OVER w <> 'delete', false) AS held, lag(aname) OVER w AS name_before
+      FROM ({changes_sql()}) WHERE aid IS NOT NULL
+      WINDOW w AS (PARTITION BY aid ORDER BY arrival_ts, kafka_partition, kafka_offset, pos))
+WHERE held = (lower(op) = 'insert')"""
+
 _ENRICHED = f"""
 SELECT e.kafka_partition, e.kafka_offset, e.arrival_ts, e.uid, e.aid, e.type, e.time, e.province,
        CASE WHEN c.present THEN c.aname END AS aname

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions import space_tokens
-from streamlens.operators import aggregates
+from streamlens.operators import aggregates, log_entries
 from streamlens.sources import logs
 from streamlens.sources.topics import distinct_records
 from streamlens.plans.common import topic
@@ -31,6 +31,11 @@ def log_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.word_count(lines.select(F.explode(space_tokens(F.col("line"))).alias("word")))
 
 
+def component_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, errors and stack traces of each service component by minute."""
+    return log_entries.component_health(logs.complete_lines(topic(spark, data_dir, "log_chunks")))
+
+
 def topics_once(spark: SparkSession, data_dir: str,
                 topics: str = "activity_log,word_lines") -> DataFrame:
     """Records of several topics (comma-separated table names), each delivered once."""
@@ -81,6 +86,24 @@ FROM ({tokens_sql("SELECT 0 AS kafka_partition, 0 AS kafka_offset, NULL AS arriv
                   "FROM (" + TAILED_LINES_SQL + ")")})
 GROUP BY word"""
 
+COMPONENT_HEALTH_SQL = rf"""
+WITH lines AS (
+    SELECT file_name, end_offset, string_split(line, ' ') AS f
+    FROM ({_FILE_LINES}) WHERE terminated AND NOT open AND regexp_matches(line, '[^\s]')),
+entries AS (
+    SELECT *, CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\.[0-9]{{3}}Z')
+                    AND f[2] <> '' AND f[3] <> '' THEN TRY_CAST(rtrim(f[1], 'Z') AS TIMESTAMP) END AS started
+    FROM lines),
+numbered AS (
+    SELECT *, count(started) OVER (PARTITION BY file_name ORDER BY end_offset ROWS UNBOUNDED PRECEDING) AS entry FROM entries),
+whole AS (
+    SELECT any_value(f[3]) FILTER (WHERE started IS NOT NULL) AS component, any_value(f[2]) FILTER (WHERE started IS NOT NULL) AS level,
+           max(started) AS started, count(*) - 1 AS more
+    FROM numbered WHERE entry > 0 GROUP BY file_name, entry)
+SELECT component, date_trunc('minute', started) AS minute, count(*) AS entries, count(*) FILTER (WHERE level = 'ERROR') AS errors,
+       count(*) FILTER (WHERE more > 0) AS traces, CAST(sum(more) AS BIGINT) AS trace_lines
+FROM whole GROUP BY ALL"""
+
 TOPICS_ONCE_SQL = """
 SELECT DISTINCT 'activity_log' AS topic, kafka_partition, kafka_offset, arrival_ts, line AS value
 FROM activity_log

@@ -78,10 +78,10 @@ def session_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.session_sum(m, arrival_buckets(raw), gap_seconds=10)
 
 
-def _timed_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def _timed_with_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 1000) -> DataFrame:
     raw = topic(spark, data_dir, "timed_lines")
     t = records.parse_timed_key_value(raw, dedupe=False)
-    return windows.with_watermark_before(t, arrival_buckets(raw), delay_ms=1000)
+    return windows.with_watermark_before(t, arrival_buckets(raw), delay_ms)
 
 
 def on_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +108,17 @@ def event_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.window_corrections(windows.late_windows(_timed_with_watermark(spark, data_dir), 10_000, 5_000))
 
 
+def watermark_tolerance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What event-time windows would leave out as late at each whole second of tolerated disorder."""
+    return windows.tolerance_curve(windows.late_windows(_timed_with_watermark(spark, data_dir, delay_ms=0), 10_000, 5_000))
+
+
+def meter_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time a meter sent nothing for over 10 s, when it came back, and whether the whole feed was silent."""
+    raw = topic(spark, data_dir, "burst_lines")
+    return windows.silences(records.parse_key_value(raw, dedupe=False), raw, arrival_buckets(raw, split_ties=False))
+
+
 def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each arrival-time window of the measure and burst feeds waits for a record that could close it."""
     feeds = []
@@ -237,6 +248,23 @@ SELECT key, window_start, window_end, CAST(sum(value) FILTER (WHERE NOT late) AS
 FROM ({_PAIRS}) GROUP BY key, window_start, window_end HAVING bool_or(late)"""
 
 
+WATERMARK_TOLERANCE_CURVE_SQL = f"""
+WITH late AS (SELECT key, s, (wm_ms + 1000 - (s + 10000 - 1)) // 1000 + 1 AS admitted
+              FROM ({_PAIRS}) WHERE wm_ms + 1000 >= s + 10000 - 1)
+SELECT t AS tolerance_s, count(admitted) AS late_pairs,
+       count(DISTINCT CASE WHEN admitted IS NOT NULL THEN (key, s) END) AS short_totals
+FROM (SELECT 0::BIGINT AS t UNION SELECT admitted FROM late) LEFT JOIN late ON admitted > t
+GROUP BY t"""
+
+METER_SILENCE_ALERTS_SQL = f"""
+SELECT key, last_seen, make_timestamp(epoch_us(last_seen) + 10000000) AS alert_at, back_at,
+       a.arrival_ts IS NULL OR epoch_us(a.arrival_ts) > epoch_us(last_seen) + 10000000 AS feed_silent
+FROM (SELECT key, arrival_ts AS last_seen, lead(arrival_ts) OVER (PARTITION BY key ORDER BY {_ARRIVAL}) AS back_at
+      FROM ({parsed_pair_sql("burst_lines", ",", "key", "value")})) m
+ASOF LEFT JOIN (SELECT DISTINCT arrival_ts FROM burst_lines) a ON m.last_seen < a.arrival_ts
+WHERE back_at IS NULL OR epoch_us(back_at) - epoch_us(last_seen) > 10000000"""
+
+
 def _close_latency(feed: str) -> str:
     kinds = " UNION ALL ".join(
         f"SELECT '{feed}' AS source, '{kind}' AS kind, key, window_start, window_end FROM ({sql})"

@@ -55,6 +55,13 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("kafka_partition", "kafka_offset", "pos", "word", "count")
 
 
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's ten words that rose most over the hour before."""
+    lines = records.distinct_records(topic(spark, data_dir, "word_lines").select("kafka_partition", "kafka_offset", "arrival_ts", "line"))
+    toks = lines.select("arrival_ts", F.explode(space_tokens(F.col("line"))).alias("word"))
+    return aggregates.rising_words(toks.where("word <> ''"))
+
+
 def tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ``word cnt`` tallies."""
     return records.parse_tally(topic(spark, data_dir, "tally_lines"))
@@ -105,6 +112,14 @@ SELECT kafka_partition, kafka_offset, pos, word,
        row_number() OVER (PARTITION BY word ORDER BY {_ARRIVAL}, pos) AS count
 FROM ({tokens_sql(_LINES)})"""
 
+TRENDING_WORDS_SQL = f"""
+WITH c AS (SELECT word, epoch_us(arrival_ts) // 3600000000 AS h, count(*) AS n
+           FROM ({tokens_sql(_LINES)}) WHERE word <> '' GROUP BY ALL)
+SELECT make_timestamp(h * 3600000000) AS hour, rank::INTEGER AS rank, word, n AS count, rise
+FROM (SELECT c.*, c.n - coalesce(b.n, 0) AS rise, row_number() OVER (PARTITION BY c.h ORDER BY c.n - coalesce(b.n, 0) DESC, c.word) AS rank
+      FROM c LEFT JOIN c b ON b.word = c.word AND b.h = c.h - 1)
+WHERE rise > 0 AND rank <= 10"""
+
 TALLIES_SQL = parsed_pair_sql("tally_lines", " ", "word", "cnt")
 
 TALLY_GROUP_SUM_SQL = f"""

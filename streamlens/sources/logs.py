@@ -117,6 +117,13 @@ def source_id(file_name_col: str = "file_name"):
     return F.regexp_replace(F.col(file_name_col), "\\.[^.]*\\z", "")
 
 
+def complete_lines(chunks: DataFrame) -> DataFrame:
+    """The lines of ``tail_lines`` with the whole ``file_name``."""
+    lines = assemble_lines(chunks)
+    return (lines.where(F.col("terminated") & ~F.col("open") & non_blank(F.col("line")))
+            .select("file_name", F.col("end_offset").alias("offset"), "line"))
+
+
 def tail_lines(chunks: DataFrame) -> DataFrame:
     """Lines a tailing reader emits: ``source_id, offset, line``.
 
@@ -124,9 +131,7 @@ def tail_lines(chunks: DataFrame) -> DataFrame:
     terminator arrives, and after a ``\\r`` until the next byte shows whether a ``\\n`` belongs to it;
     ``offset`` is the byte just after the terminator.
     """
-    lines = assemble_lines(chunks)
-    return (lines.where(F.col("terminated") & ~F.col("open") & non_blank(F.col("line")))
-            .select(source_id().alias("source_id"), F.col("end_offset").alias("offset"), "line"))
+    return complete_lines(chunks).select(source_id().alias("source_id"), "offset", "line")
 
 
 def file_lines(chunks: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from streamlens.operators.ordered import Scan, ordered_scan, plan_time_buckets
 from streamlens.session import RECOMMENDED_CONF, checkpoint_root
 from streamlens.sources.tail import TailFilesSource
 from streamlens.sources.topics import ARRIVAL_ORDER, RECORD_KEY, arrival_order, kafka_topics
-from streamlens.streaming.keyed import bloom_users, each_record_once, named_events, session_totals, window_totals
+from streamlens.streaming.keyed import bloom_users, each_record_once, named_events, session_totals, window_totals, with_first_visits
 from streamlens.streaming.tables import AppendTable, UpsertTable
 
 TOPIC_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts timestamp, line string")
@@ -488,34 +488,36 @@ def start_topic_ingest(spark: SparkSession, settings: dict):
     return _start(writer, settings)
 
 
-def _start_running(spark: SparkSession, settings: dict, name: str, parse, key: str, value: Column, finish,
-                   order: tuple[str, ...] = (), rows_per_bucket: int | None = None):
+def _start_running(spark: SparkSession, settings: dict, name: str, parse, key: str | list[str], value: Column, finish,
+                   order: tuple[str, ...] = (), rows_per_bucket: int | None = None, prepare=lambda stream: stream):
     """Append a row per record to ``<output>/<name>``, with its key's total right after it.
 
     Each micro-batch is scanned in arrival order, a hot key in pieces, and starts from the totals that
     earlier batches left in ``<output>/<name>_state`` under their batch ids, so a repeated batch gives
     the same rows.  ``parse`` reads a batch; ``finish`` picks the published rows and columns from it,
-    with ``_total`` (sum of ``value``) and ``_n`` (records so far).  Batches must arrive in arrival order.
+    with ``_total`` (sum of ``value``) and ``_n`` (records so far).  ``prepare`` works on the stream
+    itself, before it is cut into batches.  Batches must arrive in arrival order.
     """
+    keys = [key] if isinstance(key, str) else key
     out = AppendTable(spark, f"{settings['output']}/{name}")
-    state = UpsertTable(spark, f"{settings['output']}/{name}_state", [key])
+    state = UpsertTable(spark, f"{settings['output']}/{name}_state", keys)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = parse(batch)
         bucket = plan_time_buckets(rows, "arrival_ts", rows_per_bucket or 2_000_000, split_ties=True)
-        scanned = ordered_scan(rows, [key], arrival_order(*order), bucket,
+        scanned = ordered_scan(rows, keys, arrival_order(*order), bucket,
                                [Scan("_total", "sum", value.cast("bigint")), Scan("_n", "sum", F.lit(1).cast("bigint"))])
         if batch_id and state.exists():
             before = state.read(upto=batch_id - 1).withColumnsRenamed({"total": "_total_before", "n": "_n_before"})
-            scanned = scanned.join(before, key, "left").withColumns(
+            scanned = scanned.join(before, keys, "left").withColumns(
                 {c: F.col(c) + F.coalesce(f"{c}_before", F.lit(0)) for c in ("_total", "_n")})
         scanned = scanned.persist()
         out.write(finish(scanned), batch_id)
         last = F.max_by(F.struct(F.col("_total").alias("total"), F.col("_n").alias("n")), "_n")
-        state.write(scanned.groupBy(key).agg(last.alias("last")).select(key, "last.*"), batch_id)
+        state.write(scanned.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*"), batch_id)
         scanned.unpersist()
 
-    writer = (_in_batches(each_record_once(topic_stream(spark, settings["source"])), process)
+    writer = (_in_batches(prepare(each_record_once(topic_stream(spark, settings["source"]))), process)
               .option("checkpointLocation", _checkpoint(spark, settings, name)))
     return _start(writer, settings)
 
@@ -527,6 +529,13 @@ def start_running_sums(spark: SparkSession, settings: dict, rows_per_bucket: int
                           finish=lambda d: d.select(*RECORD_KEY, "key", F.col("_total").alias("total")))
 
 
+def start_running_users(spark: SparkSession, settings: dict, rows_per_bucket: int | None = None):
+    """After every activity event, the distinct users so far of its (aid, type), in ``<output>/running_users``."""
+    return _start_running(spark, settings, "running_users", lambda b: b, ["aid", "type"], F.col("is_new").cast("int"), rows_per_bucket=rows_per_bucket,
+                          prepare=lambda s: with_first_visits(records.parse_activity(s, dedupe=False).drop("time", "province")),
+                          finish=lambda d: d.select(*RECORD_KEY, "aid", "type", F.col("_total").alias("users")))
+
+
 def start_running_line_counts(spark: SparkSession, settings: dict, rows_per_bucket: int | None = None):
     """After every record, the running count of its whole line, in ``<output>/running_lines``."""
     return _start_running(spark, settings, "running_lines", lambda b: b.where(F.col("line").isNotNull()),

@@ -303,6 +303,36 @@ def named_events(events: DataFrame, changes: DataFrame, key: str = "aid") -> Dat
             .transformWithStateInPandas(_KnownNames(columns), schema, "Append", "None"))
 
 
+# Users seen before
+
+
+class _FirstVisits(_Processor):
+    def __init__(self, columns: list[str]):
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.users = handle.getMapState("users", "uid string", "seen boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(rows)).sort_values(["arrival_ts", "kafka_partition", "kafka_offset"], ignore_index=True)
+        first = ~rows["uid"].duplicated()
+        first[first] = [not self.users.containsKey((uid,)) for uid in rows["uid"][first]]
+        for uid in rows["uid"][first]:
+            self.users.updateValue((uid,), (True,))
+        yield rows.assign(is_new=first)[self.columns]
+
+
+def with_first_visits(events: DataFrame) -> DataFrame:
+    """Events of a stream with ``is_new``: whether ``uid`` comes to this ``aid`` and ``type`` for the first time.
+
+    The state is the set of users of each key, in ``STRIPES`` parts, so a hot activity is shared out too.
+    """
+    stripe = F.pmod(F.xxhash64("uid"), F.lit(STRIPES)).cast("int")
+    schema = events.withColumn("is_new", F.lit(True)).schema
+    return (events.withColumn("_stripe", stripe).groupBy("aid", "type", "_stripe")
+            .transformWithStateInPandas(_FirstVisits(schema.names), schema, "Append", "None"))
+
+
 # Users counted by a Bloom filter
 
 

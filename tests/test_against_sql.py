@@ -22,6 +22,9 @@ JOBS = [
     (activity.users_per_activity_each, activity.USERS_PER_ACTIVITY_EACH_SQL),
     (activity.activity_users_hash, activity.ACTIVITY_USERS_HASH_SQL),
     (activity.activity_province_hash, activity.ACTIVITY_PROVINCE_HASH_SQL),
+    (activity.activity_growth, activity.ACTIVITY_GROWTH_SQL),
+    (activity.activity_action_paths, activity.ACTIVITY_ACTION_PATHS_SQL),
+    (activity.user_peak_pace, activity.USER_PEAK_PACE_SQL),
     (cdc.changes, cdc.CHANGES_SQL),
     (cdc.change_rejects, cdc.CHANGE_REJECTS_SQL),
     (cdc.current_dimension, cdc.CURRENT_DIMENSION_SQL),
@@ -31,6 +34,7 @@ JOBS = [
     (cdc.enrich_miss_count, cdc.ENRICH_MISS_COUNT_SQL),
     (cdc.enrich_backfill, cdc.ENRICH_BACKFILL_SQL),
     (cdc.named_activity_users, cdc.NAMED_ACTIVITY_USERS_SQL),
+    (cdc.change_conflicts, cdc.CHANGE_CONFLICTS_SQL),
     (measures.measures, measures.MEASURES_SQL),
     (measures.timed_events, measures.TIMED_EVENTS_SQL),
     (measures.numbers_or_zero, measures.NUMBERS_OR_ZERO_SQL),
@@ -47,6 +51,8 @@ JOBS = [
     (measures.count_window_sum, measures.COUNT_WINDOW_SUM_SQL),
     (measures.event_window_corrections, measures.EVENT_WINDOW_CORRECTIONS_SQL),
     (measures.window_close_latency, measures.WINDOW_CLOSE_LATENCY_SQL),
+    (measures.watermark_tolerance_curve, measures.WATERMARK_TOLERANCE_CURVE_SQL),
+    (measures.meter_silence_alerts, measures.METER_SILENCE_ALERTS_SQL),
     (words.tokens, words.TOKENS_SQL),
     (words.word_count, words.WORD_COUNT_SQL),
     (words.word_count_hash, words.WORD_COUNT_HASH_SQL),
@@ -54,6 +60,7 @@ JOBS = [
     (jobs.checkpointed_line_totals, words.LINE_COUNT_SQL),
     (words.keyed_line_count, words.KEYED_LINE_COUNT_SQL),
     (words.stream_word_count, words.STREAM_WORD_COUNT_SQL),
+    (words.trending_words, words.TRENDING_WORDS_SQL),
     (words.tallies, words.TALLIES_SQL),
     (words.tally_group_sum, words.TALLY_GROUP_SUM_SQL),
     (words.tally_changelog, words.TALLY_CHANGELOG_SQL),
@@ -61,12 +68,15 @@ JOBS = [
     (logs.tailed_lines, logs.TAILED_LINES_SQL),
     (logs.landed_lines, logs.LANDED_LINES_SQL),
     (logs.log_word_count, logs.LOG_WORD_COUNT_SQL),
+    (logs.component_health, logs.COMPONENT_HEALTH_SQL),
     (logs.topics_once, logs.TOPICS_ONCE_SQL),
     (quality.reject_summary, quality.REJECT_SUMMARY_SQL),
     (quality.topic_delivery_audit, quality.TOPIC_DELIVERY_AUDIT_SQL),
 ]
 
-ORDERED = {activity.users_per_activity_each, cdc.name_versions, cdc.activity_name_enrich,
+ORDERED = {activity.activity_action_paths, activity.user_peak_pace, cdc.change_conflicts,
+           measures.watermark_tolerance_curve, measures.meter_silence_alerts,
+           activity.users_per_activity_each, cdc.name_versions, cdc.activity_name_enrich,
            cdc.enrich_miss_count, cdc.enrich_backfill, quality.topic_delivery_audit,
            measures.event_window_corrections, measures.window_close_latency, measures.measure_running_sum, measures.measure_upserts,
            measures.session_window_sum, measures.on_time_windows, measures.late_event_report,

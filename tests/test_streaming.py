@@ -176,11 +176,12 @@ def test_topic_ingest_delivers_each_record_once(spark, data_root, scratch):
 
 @pytest.mark.parametrize("start,table,name,batch_job", [
     (jobs.start_running_sums, "measure_lines", "running_sums", measures.measure_running_sum),
+    (jobs.start_running_users, "activity_log", "running_users", activity.users_per_activity_each),
     (jobs.start_running_line_counts, "word_lines", "running_lines", words.keyed_line_count),
     (jobs.start_running_word_counts, "word_lines", "running_words", words.stream_word_count),
     (jobs.start_tally_upserts, "tally_lines", "tally_upserts", words.tally_upserts),
     (jobs.start_tally_changes, "tally_lines", "tally_changes", words.tally_changelog),
-], ids=["sums", "lines", "words", "tallies", "changes"])
+], ids=["sums", "users", "lines", "words", "tallies", "changes"])
 def test_per_record_totals_continue_after_a_restart(spark, data_root, scratch, monkeypatch, start, table, name, batch_job):
     monkeypatch.setattr(tables, "MERGED", 2)
     src = os.path.join(data_root, "sf0.001")
