@@ -25,6 +25,8 @@ from streamlens.sources.topics import distinct_records
 KEPT_TYPES = ("insert", "update", "delete")
 ELEMENT_SCHEMA = "struct<a_id:string,a_name:string>"
 MESSAGE_SCHEMA = f"struct<type:string,data:array<{ELEMENT_SCHEMA}>>"
+# a number as an id or a name; a text cannot hold this, as its quotes would be escaped
+NUMBER_FIELD = r'("a_(?:id|name)"[ \t\r\n]*:[ \t\r\n]*)(-?[0-9]+\.[0-9]+)(?=[ \t\r\n]*[,}])'
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 CHANGE_ORDER = ["arrival_ts", "kafka_partition", "kafka_offset", "pos"]
 
@@ -42,7 +44,11 @@ def is_json_object(text: Column) -> Column:
 
 
 def _message(payload: Column) -> Column:
-    """``type`` and ``data`` of a change message; elements of data that are no objects have null fields."""
+    """``type`` and ``data`` of a change message; elements of data that are no objects have null fields.
+
+    Decimals keep the digits they are written with, which the parser would shorten.
+    """
+    payload = F.regexp_replace(payload, NUMBER_FIELD, '$1"$2"')
     message = F.from_json(payload, MESSAGE_SCHEMA)
     # one element that is no object makes the whole array null, so those arrays are read element by element
     elements = F.from_json(payload, "struct<data:array<string>>")["data"]

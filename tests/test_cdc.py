@@ -34,6 +34,16 @@ def test_flatten_and_quarantine(spark):
     assert bad == [(60, "json"), (70, "data"), (80, "null")]
 
 
+def test_numbers_as_ids_keep_their_digits(spark):
+    # made-up messages
+    ids = ["2.50", "7", "-0.10", "12345678901234567890123", '"3.40"', r'"\"a_id\": 1.50}"']
+    payloads = [(0, n, T0, f'{{"type":"INSERT","data":[{{"a_id" : {i} ,"a_name":1.0}}]}}') for n, i in enumerate(ids)]
+    feed = spark.createDataFrame(payloads, "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, payload string")
+    got = rows(cdc.cdc_flatten(feed), ["kafka_offset", "aid", "aname"])
+    assert [r[1] for r in got] == ["2.50", "7", "-0.10", "12345678901234567890123", "3.40", '"a_id": 1.50}']
+    assert {r[2] for r in got} == {"1.0"}
+
+
 def test_payloads_that_break_the_json_standard_are_rejected(spark):
     # made-up messages, broken on purpose
     good = '{"type":"INSERT","data":[{"a_id":"A","a_name":"N"}]}'
