@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import space_tokens
@@ -388,9 +388,10 @@ def run_enrichment_job(spark: SparkSession, settings_path: str) -> list:
     return [start_dimension(spark, settings), start_enrichment(spark, settings)]
 
 
-def _start_closing_windows(spark: SparkSession, settings: dict, name: str, totals):
+def _start_closing_windows(spark: SparkSession, settings: dict, name: str, totals,
+                           parse=lambda stream: records.parse_key_value(stream, dedupe=False)):
     """Publish window totals of the measures to ``<output>/<name>``, with whether each window is ``closed``."""
-    measures = records.parse_key_value(each_record_once(topic_stream(spark, settings["source"])), dedupe=False)
+    measures = parse(each_record_once(topic_stream(spark, settings["source"])))
     table = window_table(spark, settings, name)
     writer = (totals(measures).writeStream.outputMode("update").foreachBatch(table.write)
               .option("checkpointLocation", _checkpoint(spark, settings, name)))
@@ -422,6 +423,36 @@ def start_session_sums(spark: SparkSession, settings: dict, gap_seconds: int = 1
     return _start_closing_windows(spark, settings, "session_windows", lambda m: session_totals(m, gap_seconds))
 
 
+SILENCES = "silences"
+OF_FEED, OF_KEY = "feed", "key:"
+
+
+def start_silence_alerts(spark: SparkSession, settings: dict, seconds: int = 10):
+    """Follow which keys of a measure feed fall silent for more than ``seconds``; ``silence_alerts`` reads them.
+
+    A key is silent between its sessions, and the clock closes a session also while no input arrives.
+    The whole feed, with lines that do not parse, has sessions of its own.
+    """
+    def parse(stream: DataFrame) -> DataFrame:
+        own = F.when(F.col("reason").isNull(), F.concat(F.lit(OF_KEY), F.get("_f", F.lit(0))))
+        return (records.classify_pair(stream, ",")
+                .select(F.explode(F.array_compact(F.array(F.lit(OF_FEED), own))).alias("key"), "arrival_ts", F.lit(0).alias("value")))
+
+    return _start_closing_windows(spark, settings, SILENCES, lambda m: session_totals(m, seconds), parse)
+
+
+def silence_alerts(spark: SparkSession, settings: dict, seconds: int = 10) -> DataFrame:
+    """The alerts raised so far: ``key, last_seen, alert_at, back_at, feed_silent``; ``back_at`` is null until the key returns."""
+    sessions = (window_table(spark, settings, SILENCES).read()
+                .withColumn("last_seen", F.timestamp_micros(F.unix_micros("window_end") - seconds * 1_000_000)))
+    feed = sessions.where(F.col("key") == OF_FEED).select("last_seen", F.lit(True).alias("feed_silent"))
+    back = F.lead("window_start").over(Window.partitionBy("key").orderBy("window_start"))
+    own = sessions.where(F.col("key").startswith(OF_KEY)).withColumn("back_at", back).where("closed")
+    return own.join(feed, "last_seen", "left").select(
+        F.substring("key", len(OF_KEY) + 1, 1 << 30).alias("key"), "last_seen", F.col("window_end").alias("alert_at"), "back_at",
+        F.coalesce("feed_silent", F.lit(False)).alias("feed_silent"))
+
+
 def start_event_window_sums(spark: SparkSession, settings: dict, size_ms: int = 10_000, slide_ms: int = 5_000,
                             delay_ms: int = 1000, rows_per_bucket: int | None = None):
     """Per-key sums over event-time windows, late records left out per window, in ``<output>/event_windows``.

@@ -132,6 +132,21 @@ def test_windows_match_the_batch_jobs_whatever_order_files_land_in(spark, data_r
         assert rows(got.drop("closed")) == rows(batch_job(spark, src)), name
 
 
+def test_silence_alerts_match_the_batch_job_and_clear_when_a_key_returns(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    landing = f"{scratch}/landing"
+    settings, _ = _settings(scratch, landing, "silences")
+    _land(f"{src}/burst_lines.parquet", landing, 2, [0])
+    _drain([jobs.start_silence_alerts(spark, settings)])
+    alerts = lambda which: {(r.key, r.last_seen) for r in jobs.silence_alerts(spark, settings).where(which).collect()}
+    raised = alerts("back_at is null")
+    _land(f"{src}/burst_lines.parquet", landing, 2, [1])
+    _drain([jobs.start_silence_alerts(spark, settings)])
+    got = jobs.silence_alerts(spark, settings)
+    assert rows(got) == rows(measures.meter_silence_alerts(spark, src))
+    assert raised & alerts("back_at is not null")
+
+
 def test_windows_close_while_no_input_arrives_and_after_a_restart(spark, scratch):
     landing = f"{scratch}/landing"
     settings, _ = _settings(scratch, landing, "idle")
