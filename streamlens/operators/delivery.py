@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import BUCKET, Scan, ordered_scan
+from streamlens.operators.ordered import BUCKET, Scan, deal, ordered_scan, tasks_for
 
 
 def audit_deliveries(rows: DataFrame, offsets_per_bucket: int) -> DataFrame:
@@ -14,11 +14,12 @@ def audit_deliveries(rows: DataFrame, offsets_per_bucket: int) -> DataFrame:
     ``rows`` holds every delivered row as ``topic, kafka_partition, kafka_offset, arrival_ts,
     is_null``.  A record is a distinct offset and further rows of it are copies.  A clock jump is a
     record that arrived before the one at the next lower offset present.  Partitions are cut into
-    ranges of offsets, so a hot one is read by many tasks.
+    ranges of offsets, so a hot one is read by many tasks,
+    whose number follows that of the rows.
     """
     partition = ["topic", "kafka_partition"]
-    records = (rows.withColumn(BUCKET, F.floor(F.col("kafka_offset") / offsets_per_bucket))
-               .repartition(*partition, BUCKET)
+    ranges = rows.withColumn(BUCKET, F.floor(F.col("kafka_offset") / offsets_per_bucket))
+    records = (deal(ranges, tasks_for(rows.count()), *partition, BUCKET)
                .groupBy(*partition, BUCKET, "kafka_offset", "arrival_ts", "is_null").agg(F.count("*").alias("rows")))
     # the largest (offset, time) before a record is that of the next lower offset
     before = Scan("before", "max_before", F.struct("kafka_offset", "arrival_ts"))

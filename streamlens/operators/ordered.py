@@ -13,7 +13,8 @@ buckets* (contiguous ranges of ``arrival_ts``):
 
 The only large exchange is step 1 (the summary and join reuse it); the summary has at most one row
 per occupied ``(key, bucket)``.  ``plan_time_buckets`` sizes buckets from the data so a bucket holds
-about ``rows_per_bucket`` rows, whatever the scale.  The scan's order must be a total order
+about ``rows_per_bucket`` rows, whatever the scale, and ``TimeBuckets`` sets the number of tasks from
+the row count, so what a task sorts does not grow with the input.  The scan's order must be a total order
 (unique per row) that sorts rows of an earlier bucket first, e.g. ``(arrival_ts, partition,
 offset)`` with buckets cut from ``arrival_ts``.  Keys must not be null.
 """
@@ -30,8 +31,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
-# Rows per (key, bucket) task that a single executor core sorts comfortably.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Most rows of one key that are sorted together.
+DEFAULT_ROWS_PER_BUCKET = 250_000
+# Rows dealt to each task of a scan.  Adaptive execution merges tasks by their compressed size, and 64 MB
+# of well compressed records are millions of rows, which take gigabytes once they are sorted.
+ROWS_PER_TASK = 125_000
 
 _KINDS = {"sum", "sum_before", "max", "max_before", "min_after", "last"}
 
@@ -58,6 +62,24 @@ class Scan:
             raise ValueError(f"unknown scan kind {self.kind!r}")
 
 
+@dataclass(frozen=True)
+class TimeBuckets:
+    """A bucket column and the number of ``tasks`` that its scans are dealt to (None: as the session decides)."""
+
+    column: Column
+    tasks: int | None = None
+
+
+def tasks_for(rows: int) -> int | None:
+    """How many tasks share ``rows``; None if they are few enough to leave it to the session."""
+    return math.ceil(rows / ROWS_PER_TASK) if rows > DEFAULT_ROWS_PER_BUCKET else None
+
+
+def deal(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned by ``keys`` over ``tasks`` (see ``tasks_for``)."""
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
 def plan_time_buckets(df: DataFrame, ts_col: str = "arrival_ts", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                       split_ties: bool = False) -> Column:
     """A bucket-number column that cuts ``ts_col`` where about ``rows_per_bucket`` rows have gone by.
@@ -113,18 +135,21 @@ def _searched(cuts: list[tuple[int, int, int]], row: Column) -> Column:
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= row, at + step).otherwise(at))
 
 
-def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Column | str,
+def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Column | str | TimeBuckets,
                  scans: list[Scan], dedupe_on: list[str] | None = None,
                  repartition: bool = True) -> DataFrame:
     """``df`` plus one column per ``Scan``, computed per ``keys`` in ``order``.
 
-    ``bucket`` is a bucket expression (see ``plan_time_buckets``) or the name of a column that
-    already holds one.  ``dedupe_on`` lists columns that, with the keys and bucket, identify a
+    ``bucket`` is a bucket expression (see ``plan_time_buckets``), alone or with a number of tasks
+    (``TimeBuckets``), or the name of a column that already holds one.  ``dedupe_on`` lists columns that, with the keys and bucket, identify a
     record whose copies are identical rows: copies are dropped right after the exchange, without a
     shuffle of their own.  Pass
     ``repartition=False`` when ``df`` is already hash-partitioned by ``keys`` and the bucket column
     (for example the output of an earlier scan with the same keys).
     """
+    tasks = None
+    if isinstance(bucket, TimeBuckets):
+        bucket, tasks = bucket.column, bucket.tasks
     if isinstance(bucket, str):
         d = df if bucket == BUCKET else df.withColumn(BUCKET, F.col(bucket))
     else:
@@ -138,7 +163,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
         d = d.where(F.col(k).isNotNull())
     if repartition or dedupe_on:
         if repartition:
-            d = d.repartition(*part)
+            d = deal(d, tasks, *part)
         if dedupe_on:
             # Copies are identical rows: a hash distinct, clustered by the exchange above.
             d = d.distinct()

@@ -50,7 +50,8 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [topic(spark, data_dir, name).select(F.lit(name).alias("topic"), "kafka_partition", "kafka_offset",
                                                 "arrival_ts", F.col(value).isNull().alias("is_null"))
             for name, value in VALUES.items()]
-    return audit_deliveries(reduce(DataFrame.unionByName, rows), rows_per_time_bucket(spark))
+    # ranges smaller than a task's share even out over the tasks
+    return audit_deliveries(reduce(DataFrame.unionByName, rows), max(1, rows_per_time_bucket(spark) // 5))
 
 
 _REJECTS = " UNION ALL ".join([

@@ -1,7 +1,9 @@
 """Physical-plan properties the jobs rely on at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from streamlens.operators.delivery import audit_deliveries
 from streamlens.plans import activity, cdc, measures, words
 
 PYTHON_EVAL = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -41,3 +43,11 @@ def test_ordered_scans_shuffle_the_data_once(spark, sf001, job):
     exchanges = [line for line in plan.splitlines()
                  if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
     assert len(exchanges) == 1
+
+
+def test_audit_tasks_follow_the_rows(spark):
+    rows = spark.range(600_000).select(F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+                                       F.timestamp_micros("id").alias("arrival_ts"), F.lit(False).alias("is_null"))
+    audit = audit_deliveries(rows, 50_000)
+    assert "REPARTITION_BY_NUM" in (plan := audit._jdf.queryExecution().executedPlan().toString()) and "_bucket" in plan
+    assert [tuple(r) for r in audit.collect()] == [("t", 0, 0, 599_999, 600_000, 0, 0, 0, 0)]
