@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import span_start
-from streamlens.operators.ordered import Scan, ordered_scan
+from streamlens.operators.ordered import Scan, TimeBuckets, ordered_scan
 from streamlens.sources.topics import ARRIVAL_ORDER, RECORD_KEY, arrival_order
 
 
@@ -22,7 +22,7 @@ def hourly_audience(events: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("events"), F.count("*").alias("users"), F.count_if("is_first").alias("new_users")))
 
 
-def action_steps(events: DataFrame, bucket: Column | str) -> DataFrame:
+def action_steps(events: DataFrame, bucket: Column | str | TimeBuckets) -> DataFrame:
     """How often one action type follows another, per activity: ``aid, from_type, to_type, steps, users``.
 
     A user enters an activity with a step from null and leaves it, after the last event, with one to null.
@@ -37,7 +37,7 @@ def action_steps(events: DataFrame, bucket: Column | str) -> DataFrame:
             .groupBy("aid", "from_type", "to_type").agg(F.sum("n").alias("steps"), F.count("*").alias("users")))
 
 
-def peak_pace(events: DataFrame, bucket: Column | str, seconds: int = 10) -> DataFrame:
+def peak_pace(events: DataFrame, bucket: Column | str | TimeBuckets, seconds: int = 10) -> DataFrame:
     """Each user's most events within any ``seconds``: ``uid, events, activities, peak_events, peak_start``.
 
     ``peak_start`` is the first event from which so many follow in time.  Each moment with events is

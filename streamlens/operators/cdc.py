@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import Scan, ordered_scan
+from streamlens.operators.ordered import Scan, TimeBuckets, ordered_scan
 from streamlens.sources.topics import distinct_records
 
 KEPT_TYPES = ("insert", "update", "delete")
@@ -118,7 +118,7 @@ def cdc_dimension_as_of(changes: DataFrame, as_of) -> DataFrame:
     return cdc_dimension(changes.where(F.col("arrival_ts") <= F.lit(as_of).cast("timestamp")))
 
 
-def name_versions(changes: DataFrame, bucket: Column | str) -> DataFrame:
+def name_versions(changes: DataFrame, bucket: Column | str | TimeBuckets) -> DataFrame:
     """Version history per id: ``aid, version, present, aname, valid_from, valid_to``.
 
     ``version`` numbers an id's changes in change order; a version is valid from its arrival until
@@ -139,7 +139,7 @@ def name_versions(changes: DataFrame, bucket: Column | str) -> DataFrame:
         F.col("arrival_ts").alias("valid_from"), "valid_to")
 
 
-def change_conflicts(changes: DataFrame, bucket: Column | str) -> DataFrame:
+def change_conflicts(changes: DataFrame, bucket: Column | str | TimeBuckets) -> DataFrame:
     """Changes that do not fit what they meet: inserts of an id that is 'present', updates and deletes
     of one that is 'absent' (``conflict``), with the name held just before (``held_name``).
 
@@ -154,7 +154,7 @@ def change_conflicts(changes: DataFrame, bucket: Column | str) -> DataFrame:
                     F.when(present, F.col("_before.aname")).alias("held_name"), "aname"))
 
 
-def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str,
+def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str | TimeBuckets,
                  key: str = "aid", look_ahead: bool = False) -> DataFrame:
     """Every event with ``aname``: the name of exactly its id as known when it arrived.
 

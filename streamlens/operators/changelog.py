@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import Scan, ordered_scan
+from streamlens.operators.ordered import Scan, TimeBuckets, ordered_scan
 
 RECORD = ["kafka_partition", "kafka_offset"]
 
@@ -19,7 +19,7 @@ def _order(extra: list[str] | None = None) -> list[Column]:
     return [F.col(c) for c in ["arrival_ts", *RECORD, *(extra or [])]]
 
 
-def running_sum(df: DataFrame, bucket: Column | str, key: str = "key", value: str = "value",
+def running_sum(df: DataFrame, bucket: Column | str | TimeBuckets, key: str = "key", value: str = "value",
                 out: str = "total", order_extra: list[str] | None = None,
                 dedupe: bool = True) -> DataFrame:
     """Each row with its key's cumulative sum of ``value`` up to and including it (64-bit).
@@ -32,7 +32,7 @@ def running_sum(df: DataFrame, bucket: Column | str, key: str = "key", value: st
                         dedupe_on=(RECORD + (order_extra or [])) if dedupe else None)
 
 
-def running_count(df: DataFrame, bucket: Column | str, key: str, out: str = "count",
+def running_count(df: DataFrame, bucket: Column | str | TimeBuckets, key: str, out: str = "count",
                   order_extra: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Each row with the number of rows of its key up to and including it."""
     return ordered_scan(df, [key], _order(order_extra), bucket,
@@ -40,7 +40,7 @@ def running_count(df: DataFrame, bucket: Column | str, key: str, out: str = "cou
                         dedupe_on=(RECORD + (order_extra or [])) if dedupe else None)
 
 
-def running_distinct_count(events: DataFrame, bucket: Column | str,
+def running_distinct_count(events: DataFrame, bucket: Column | str | TimeBuckets,
                            keys: tuple[str, ...] = ("aid", "type"), user: str = "uid",
                            out: str = "users") -> DataFrame:
     """Each event with the number of distinct users of its key up to and including it.
@@ -65,7 +65,7 @@ def running_distinct_count(events: DataFrame, bucket: Column | str,
     return scanned.where(F.col("_is_event") == 1).drop("_is_event")
 
 
-def key_sum_changes(df: DataFrame, bucket: Column | str, key: str, value: str) -> DataFrame:
+def key_sum_changes(df: DataFrame, bucket: Column | str | TimeBuckets, key: str, value: str) -> DataFrame:
     """Rows with ``_total`` (sum so far) and ``_n`` (records so far) of their key."""
     return ordered_scan(df, [key], _order(), bucket,
                         [Scan("_total", "sum", F.col(value).cast("bigint")),
@@ -73,7 +73,7 @@ def key_sum_changes(df: DataFrame, bucket: Column | str, key: str, value: str) -
                         dedupe_on=RECORD)
 
 
-def retract_changelog(df: DataFrame, bucket: Column | str, key: str = "word",
+def retract_changelog(df: DataFrame, bucket: Column | str | TimeBuckets, key: str = "word",
                       value: str = "cnt", out: str = "counts") -> DataFrame:
     """The grouped sum published as changes: ``kafka_partition, kafka_offset, is_add, key, out``.
 
@@ -97,7 +97,7 @@ def sum_changes(s: DataFrame, key: str, value: str, out: str) -> DataFrame:
             .select(*RECORD, "_c.is_add", key, "_c." + out))
 
 
-def upserts(df: DataFrame, bucket: Column | str, key: str, value: str,
+def upserts(df: DataFrame, bucket: Column | str | TimeBuckets, key: str, value: str,
             out: str = "total") -> DataFrame:
     """The additions of the retract changelog: a key's first record and every record that
     changes its sum, with the new sum (``kafka_partition, kafka_offset, key, out``)."""

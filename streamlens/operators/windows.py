@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import Scan, ordered_scan
+from streamlens.operators.ordered import Scan, TimeBuckets, ordered_scan
 
 RECORD = ["kafka_partition", "kafka_offset"]
 ARRIVAL_COLUMNS = ["arrival_ts", "kafka_partition", "kafka_offset"]
@@ -41,7 +41,7 @@ def sliding_sum(df: DataFrame, size: str = "10 seconds", slide: str = "5 seconds
     return _window_sum(df, key, F.window(time, size, slide), value, out)
 
 
-def session_sum(df: DataFrame, bucket: Column | str, gap_seconds: int = 10,
+def session_sum(df: DataFrame, bucket: Column | str | TimeBuckets, gap_seconds: int = 10,
                 key: str = "key", value: str = "value", out: str = "total",
                 dedupe: bool = True) -> DataFrame:
     """Sum per key over sessions of ``arrival_ts`` that end after ``gap_seconds`` of silence.
@@ -68,7 +68,7 @@ def session_sum(df: DataFrame, bucket: Column | str, gap_seconds: int = 10,
                     .alias("window_end"), out))
 
 
-def with_watermark_before(df: DataFrame, bucket: Column | str, delay_ms: int = 1000,
+def with_watermark_before(df: DataFrame, bucket: Column | str | TimeBuckets, delay_ms: int = 1000,
                           event_time: str = "event_ts", dedupe: bool = True) -> DataFrame:
     """Each record with ``watermark``: the largest ``event_time`` of all earlier records (arrival
     order, over all keys) minus ``delay_ms``; null for the first record.
@@ -163,7 +163,7 @@ def tolerance_curve(rows: DataFrame, key: str = "key") -> DataFrame:
     return scanned.select("tolerance_s", "late_pairs", "short_totals")
 
 
-def silences(measures: DataFrame, raw: DataFrame, bucket: Column | str, seconds: int = 10, key: str = "key") -> DataFrame:
+def silences(measures: DataFrame, raw: DataFrame, bucket: Column | str | TimeBuckets, seconds: int = 10, key: str = "key") -> DataFrame:
     """Each time a key sent nothing for more than ``seconds``: ``key, last_seen, alert_at, back_at, feed_silent``.
 
     ``back_at`` is null if the key never returned.  ``feed_silent`` tells whether no record of ``raw`` at
@@ -179,7 +179,7 @@ def silences(measures: DataFrame, raw: DataFrame, bucket: Column | str, seconds:
         key, "last_seen", "alert_at", "back_at", F.coalesce(F.col("next_arrival") > F.col("alert_at"), F.lit(True)).alias("feed_silent"))
 
 
-def with_next_arrival(wins: DataFrame, raw: DataFrame, bucket: Column | str) -> DataFrame:
+def with_next_arrival(wins: DataFrame, raw: DataFrame, bucket: Column | str | TimeBuckets) -> DataFrame:
     """``wins`` with ``next_arrival``, the first ``arrival_ts`` of ``raw`` at or after ``window_end``
     (null if there is none), and ``gap_us``, the microseconds between the two.
 
@@ -195,7 +195,7 @@ def with_next_arrival(wins: DataFrame, raw: DataFrame, bucket: Column | str) ->
         (F.unix_micros("next_arrival") - F.unix_micros("window_end")).alias("gap_us"))
 
 
-def count_window_sum(df: DataFrame, bucket: Column | str, size: int = 5, value: str = "value",
+def count_window_sum(df: DataFrame, bucket: Column | str | TimeBuckets, size: int = 5, value: str = "value",
                      dedupe: bool = True) -> DataFrame:
     """Sum of every ``size`` consecutive records of the whole stream, in arrival order.
 

@@ -51,3 +51,22 @@ def test_audit_tasks_follow_the_rows(spark):
     audit = audit_deliveries(rows, 50_000)
     assert "REPARTITION_BY_NUM" in (plan := audit._jdf.queryExecution().executedPlan().toString()) and "_bucket" in plan
     assert [tuple(r) for r in audit.collect()] == [("t", 0, 0, 599_999, 600_000, 0, 0, 0, 0)]
+
+
+@pytest.fixture(scope="module")
+def large_topics(spark, tmp_path_factory):
+    """Made-up topics whose scans have just too many rows to leave the number of tasks to the session."""
+    folder = str(tmp_path_factory.mktemp("topics"))
+    records = lambda n, value: spark.range(n).select(F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+                                                     F.timestamp_micros("id").alias("arrival_ts"), value)
+    records(260_000, F.format_string("u%d,a,t,1,p", "id").alias("line")).write.parquet(f"{folder}/activity_log.parquet")
+    records(1, F.lit('{"type":"insert","data":[{"a_id":"a","a_name":"n"}]}').alias("payload")).write.parquet(f"{folder}/activity_cdc.parquet")
+    records(26_000, F.repeat(F.lit("w "), 10).alias("line")).write.parquet(f"{folder}/word_lines.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    activity.users_per_activity_each,
+])
+def test_scan_tasks_follow_the_rows(spark, large_topics, job):
+    assert "REPARTITION_BY_NUM" in _plan(spark, job, large_topics)
