@@ -48,9 +48,9 @@ def keyed_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every token, the running count of its word."""
     raw = topic(spark, data_dir, "word_lines")
-    toks = raw.select("arrival_ts", "kafka_partition", "kafka_offset",
-                      F.posexplode(space_tokens(F.col("line"))).alias("pos", "word"))
-    out = changelog.running_count(toks, arrival_buckets(raw), key="word", out="count",
+    words = space_tokens(F.col("line"))
+    toks = raw.select("arrival_ts", "kafka_partition", "kafka_offset", F.posexplode(words).alias("pos", "word"))
+    out = changelog.running_count(toks, arrival_buckets(raw, rows_each=F.array_size(words)), key="word", out="count",
                                   order_extra=["pos"])
     return out.select("kafka_partition", "kafka_offset", "pos", "word", "count")
 
