@@ -67,6 +67,7 @@ def large_topics(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     activity.users_per_activity_each,
+    cdc.enrich_backfill,
     words.stream_word_count,
 ])
 def test_scan_tasks_follow_the_rows(spark, large_topics, job):
