@@ -67,6 +67,7 @@ def large_topics(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     activity.users_per_activity_each,
+    activity.activity_action_paths,
     cdc.enrich_backfill,
     words.stream_word_count,
 ])
