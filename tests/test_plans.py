@@ -69,6 +69,7 @@ def large_topics(spark, tmp_path_factory):
     activity.users_per_activity_each,
     activity.activity_action_paths,
     cdc.enrich_backfill,
+    cdc.named_activity_users,
     words.stream_word_count,
 ])
 def test_scan_tasks_follow_the_rows(spark, large_topics, job):
