@@ -69,6 +69,7 @@ def large_topics(spark, tmp_path_factory):
     activity.users_per_activity_each,
     activity.activity_action_paths,
     cdc.enrich_backfill,
+    cdc.enrich_miss_count,
     cdc.activity_name_enrich,
     cdc.named_activity_users,
     words.stream_word_count,
