@@ -186,6 +186,9 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
             summary_aggs.append(
                 F.max_by(v, F.when(v.isNotNull(), order_struct)).alias(vals[s.name]))
     summary = d.groupBy(*part).agg(*summary_aggs)
+    if tasks and keys:
+        # With many rare keys the summary has nearly as many rows as the data.
+        summary = deal(summary, tasks, *keys)
 
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
     over_buckets = by_key.orderBy(BUCKET)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pandas as pd
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import Scan, ordered_scan, plan_time_buckets
+from streamlens.operators.ordered import Scan, TimeBuckets, ordered_scan, plan_time_buckets
 
 
 def test_scan_matches_replay(spark):
@@ -76,3 +76,12 @@ def test_buckets_stay_level_in_bursts(spark):
     assert max(sizes.values()) <= 400 and len(sizes) < 100
     whole = df.groupBy(plan_time_buckets(df, "arrival_ts", 200).alias("b"), "arrival_ts").count()
     assert whole.groupBy("arrival_ts").count().where("count > 1").isEmpty()  # without it, rows of one time stay together
+
+
+def test_number_of_tasks_leaves_results_alone(spark):
+    df = spark.range(2000).select((F.col("id") % 7).alias("key"), F.timestamp_micros("id").alias("arrival_ts"), F.col("id").alias("v"))
+    bucket = plan_time_buckets(df, "arrival_ts", 100)
+    found = ordered_scan(df, ["key"], [F.col("arrival_ts")], TimeBuckets(bucket, 5), [Scan("before", "max_before", F.col("v")), Scan("after", "min_after", F.col("v"))])
+    assert found.rdd.getNumPartitions() == 5
+    assert sorted(found.select("v", "before", "after").collect()) == [
+        (n, n - 7 if n >= 7 else None, n + 7 if n + 7 < 2000 else None) for n in range(2000)]

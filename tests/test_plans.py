@@ -1,5 +1,7 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,15 @@ def large_topics(spark, tmp_path_factory):
 ])
 def test_scan_tasks_follow_the_rows(spark, large_topics, job):
     assert "REPARTITION_BY_NUM" in _plan(spark, job, large_topics)
+
+
+def _exchanges(spark, job, folder):
+    return re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", _plan(spark, job, folder))
+
+
+@pytest.mark.parametrize("job", [
+    cdc.enrich_backfill,
+])
+def test_totals_carried_by_a_scan_are_dealt_like_its_rows(spark, large_topics, job):
+    # the session has 8 shuffle partitions
+    assert any(re.fullmatch(r"aid#\d+", keys) and tasks == "3" for keys, tasks in _exchanges(spark, job, large_topics))
