@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.operators.ordered import Scan, TimeBuckets, ordered_scan
+from streamlens.operators.ordered import BUCKET, Scan, TimeBuckets, deal, ordered_scan
 from streamlens.sources.topics import distinct_records
 
 KEPT_TYPES = ("insert", "update", "delete")
@@ -165,7 +165,7 @@ def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str | T
     that exchange.  Later changes never revise earlier events.
 
     With ``look_ahead``, ``next_named`` holds the first change after the event that gives its id a
-    name (``arrival_ts`` and ``aname``, among others), null if none does.
+    name (``arrival_ts`` and ``aname``, among others), null if none does.  The scan's time bucket comes last.
     """
     ch = (changes.where(F.col("aid").isNotNull())
           .select(F.col("aid").alias(key), "arrival_ts", "kafka_partition", "kafka_offset", "pos",
@@ -195,4 +195,15 @@ def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str | T
     return (scanned.where(F.col("_is_event") == 1)
             .select(key, "arrival_ts", "kafka_partition", "kafka_offset", *ev_cols,
                     F.when(F.col("_seen.present"), F.col("_seen.aname")).alias("aname"),
-                    *(["next_named"] if look_ahead else [])))
+                    *(["next_named"] if look_ahead else []), BUCKET))
+
+
+def users_per_name(enriched: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Distinct users per name known at arrival and action type: ``aname, type, users``.
+
+    ``enriched`` comes from ``enrich_as_of``, ``tasks`` from the time buckets it was given.  Repeated visits
+    collapse where the scan left them, before users are dealt out by name.
+    """
+    visits = enriched.select("aid", BUCKET, "aname", "type", "uid").distinct()
+    return (deal(visits.select("aname", "type", "uid"), tasks, "aname", "type", "uid").distinct()
+            .groupBy("aname", "type").agg(F.count(F.lit(1)).alias("users")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators import cdc, records
+from streamlens.operators.ordered import TimeBuckets
 from streamlens.plans.common import arrival_buckets, topic
 from streamlens.plans.sqltext import changes_sql, parsed_activity_sql, records_sql
 
@@ -61,13 +62,13 @@ def dimension_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     return cdc.cdc_dimension(flat.where(F.col("arrival_ts") <= cutoff))
 
 
-def enriched_events(spark: SparkSession, data_dir: str, look_ahead: bool = False) -> DataFrame:
+def enriched_events(spark: SparkSession, data_dir: str, look_ahead: bool = False, bucket: TimeBuckets | None = None) -> DataFrame:
     """Every activity event with the activity name known when it arrived, plus its aid and type."""
     raw_events = topic(spark, data_dir, "activity_log")
     events = records.parse_activity(raw_events, dedupe=False).select(
         "aid", "arrival_ts", "kafka_partition", "kafka_offset", "uid", "type", "time", "province")
     flat = _changes_with_copies(spark, data_dir)
-    return cdc.enrich_as_of(events, flat, arrival_buckets(raw_events, split_ties=False), look_ahead=look_ahead)
+    return cdc.enrich_as_of(events, flat, bucket or arrival_buckets(raw_events, split_ties=False), look_ahead=look_ahead)
 
 
 def activity_name_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +93,8 @@ def enrich_miss_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_activity_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per (name known at arrival, type); unnamed events form the null group."""
-    e = enriched_events(spark, data_dir)
-    return (e.select("aname", "type", "uid").distinct()
-            .groupBy("aname", "type").agg(F.count(F.lit(1)).alias("users")))
+    bucket = arrival_buckets(topic(spark, data_dir, "activity_log"), split_ties=False)
+    return cdc.users_per_name(enriched_events(spark, data_dir, bucket=bucket), bucket.tasks)
 
 
 # ---------------------------------------------------------------- SQL stating each result (DuckDB)

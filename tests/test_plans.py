@@ -90,3 +90,10 @@ def _exchanges(spark, job, folder):
 def test_totals_carried_by_a_scan_are_dealt_like_its_rows(spark, large_topics, job):
     # the session has 8 shuffle partitions
     assert any(re.fullmatch(r"aid#\d+", keys) and tasks == "3" for keys, tasks in _exchanges(spark, job, large_topics))
+
+
+@pytest.mark.parametrize("job", [
+    cdc.named_activity_users,
+])
+def test_users_are_dealt_like_the_rows_of_the_scan(spark, large_topics, job):
+    assert {tasks for keys, tasks in _exchanges(spark, job, large_topics) if "uid#" in keys} == {"3"}
