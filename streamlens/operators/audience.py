@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import span_start
-from streamlens.operators.ordered import Scan, TimeBuckets, ordered_scan
+from streamlens.operators.ordered import BUCKET, Scan, TimeBuckets, deal, ordered_scan
 from streamlens.sources.topics import ARRIVAL_ORDER, RECORD_KEY, arrival_order
 
 
@@ -32,8 +32,11 @@ def action_steps(events: DataFrame, bucket: Column | str | TimeBuckets) -> DataF
                            [Scan("_before", "max_before", event), Scan("_after", "min_after", event)], dedupe_on=RECORD_KEY)
     step = F.struct(F.col("_before.type").alias("from_type"), F.col("type").alias("to_type"))
     leave = F.struct(F.col("type").alias("from_type"), F.lit(None).cast("int").alias("to_type"))
-    steps = scanned.select("aid", "uid", F.explode(F.when(F.col("_after").isNull(), F.array(step, leave)).otherwise(F.array(step))).alias("s"))
-    return (steps.groupBy("aid", "s.from_type", "s.to_type", "uid").agg(F.count("*").alias("n"))
+    steps = scanned.select("aid", "uid", BUCKET, F.explode(F.when(F.col("_after").isNull(), F.array(step, leave)).otherwise(F.array(step))).alias("s"))
+    # Counted where the scan left them, so that only few rows of a very active user move on.
+    counted = steps.groupBy("aid", "uid", BUCKET, "s.from_type", "s.to_type").agg(F.count("*").alias("n"))
+    tasks = bucket.tasks if isinstance(bucket, TimeBuckets) else None
+    return (deal(counted, tasks, "aid", "uid").groupBy("aid", "from_type", "to_type", "uid").agg(F.sum("n").alias("n"))
             .groupBy("aid", "from_type", "to_type").agg(F.sum("n").alias("steps"), F.count("*").alias("users")))
 
 
