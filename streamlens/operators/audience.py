user_peak_pace: deal out events once and cut only busy users

Symptom: user_peak_pace wrote 471 MB of shuffle and read 504 MB for 0.04 GB of input.
Evidence: Whole events were shuffled twice to drop copies, then again by moment, by time bucket, for the totals carried between buckets and to pair the marks of each moment, although most users have a dozen events.
Fix: A sketch finds the few busy users, and only these are cut into time buckets. All other users are dealt out once with the columns in use; copies are dropped and paces counted where the events lie, in one pass without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1294 -> 673 s, shuffle 5.31 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.21 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 503 -> 101 MB; at 6 GB of input CPU 6994 -> 2458 s, shuffle 37.91 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 7.18 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 1116 -> 648 s, shuffle 5.30 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.21 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 503 -> 101 MB.

@@ -6,11 +6,13 @@ is read; a hot user is cut into time buckets, so nobody's events are sorted in o
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import span_start
-from streamlens.operators.ordered import BUCKET, Scan, TimeBuckets, deal, ordered_scan
+from streamlens.operators.ordered import BUCKET, Scan, TimeBuckets, deal, is_cut, ordered_scan, pieces, place, split_busy
 from streamlens.sources.topics import ARRIVAL_ORDER, RECORD_KEY, arrival_order
 
 
@@ -43,21 +45,32 @@ def action_steps(events: DataFrame, bucket: Column | str | TimeBuckets) -> DataF
 def peak_pace(events: DataFrame, bucket: Column | str | TimeBuckets, seconds: int = 10) -> DataFrame:
     """Each user's most events within any ``seconds``: ``uid, events, activities, peak_events, peak_start``.
 
-    ``peak_start`` is the first event from which so many follow in time.  Each moment with events is
-    marked twice, when it comes and when it has been left behind by ``seconds``; the events counted up
-    to the two marks differ by those in between.  ``bucket`` must keep equal times together.
+    ``peak_start`` is the first event from which so many follow in time.  ``events`` may hold copies of a
+    record.  ``bucket`` must keep equal times together.
+    """
+    return reduce(DataFrame.unionByName, [_paces(part, cut, seconds) for part, cut in split_busy(events, "uid", bucket)])
+
+
+def _paces(events: DataFrame, bucket: Column | str | TimeBuckets, seconds: int) -> DataFrame:
+    """``peak_pace`` of users who are all cut at ``bucket``, or all left in one piece.
+
+    Each event is counted from when it comes until it has been left behind by ``seconds``.  Just before
+    that, the count holds all events since it came.  Users in one piece are dealt out once, with all their
+    events, and every later step finds them in place.
     """
-    span = seconds * 1_000_000
-    moments = events.groupBy("uid", "arrival_ts").agg(F.count("*").alias("n"))
-    mark = lambda time, is_start, n: F.struct(time.alias("arrival_ts"), F.lit(is_start).alias("is_start"), n.alias("n"))
-    ends = F.timestamp_micros(F.unix_micros("arrival_ts") + span)
-    marks = moments.select("uid", F.explode(F.array(mark(F.col("arrival_ts"), True, F.col("n")), mark(ends, False, F.lit(0).cast("long")))).alias("m"))
-    counted = ordered_scan(marks.select("uid", "m.*"), ["uid"], [F.col("arrival_ts"), F.col("is_start")], bucket,
-                           [Scan("before", "sum_before", F.col("n"))])
-    start = F.unix_micros("arrival_ts") - F.when(F.col("is_start"), 0).otherwise(span)
-    held = counted.groupBy("uid", start.alias("start")).agg(F.sum(F.when(F.col("is_start"), -F.col("before")).otherwise(F.col("before"))).alias("held"))
-    peaks = held.groupBy("uid").agg(F.max(F.struct("held", (-F.col("start")).alias("back"))).alias("peak"))
-    totals = (events.groupBy("uid", "aid").agg(F.count("*").alias("n"))
-              .groupBy("uid").agg(F.sum("n").alias("events"), F.count("*").alias("activities")))
-    return totals.join(peaks, "uid").select("uid", "events", "activities", F.col("peak.held").alias("peak_events"),
-                                            F.timestamp_micros(-F.col("peak.back")).alias("peak_start"))
+    placed = place(events.select("uid", "aid", *ARRIVAL_ORDER), ["uid"], bucket)
+    # Copies of a record lie next to each other, and so do the events of an activity.
+    record = F.struct("aid", *ARRIVAL_ORDER)
+    by_activity = Window.partitionBy(*pieces(["uid"], bucket)).orderBy("aid", *ARRIVAL_ORDER)
+    records = placed.withColumn("last", F.lag(record).over(by_activity)).where(~F.col("last").eqNullSafe(record))
+    new_activity = F.when(F.col("last").isNull() | ~F.col("aid").eqNullSafe(F.col("last.aid")), F.struct("aid"))
+    left = F.timestamp_micros(F.unix_micros("arrival_ts") + seconds * 1_000_000)
+    mark = lambda time, is_start, new: F.struct(time.alias("arrival_ts"), F.lit(is_start).alias("is_start"), new.alias("new_activity"))
+    marks = records.select("uid", F.inline(F.array(mark(F.col("arrival_ts"), True, F.lit(None)), mark(left, False, new_activity))))
+    counted = ordered_scan(marks, ["uid"], [F.col("arrival_ts"), F.col("is_start")], bucket,
+                           [Scan("held", "sum_before", F.when(F.col("is_start"), 1).otherwise(-1))], repartition=is_cut(bucket))
+    activities = F.count_distinct("new_activity") if is_cut(bucket) else F.count("new_activity")  # new in each bucket, or once
+    start = F.unix_micros("arrival_ts") - seconds * 1_000_000
+    return (counted.where(~F.col("is_start")).groupBy("uid")
+            .agg(F.count("*").alias("events"), activities.alias("activities"), F.max(F.struct("held", (-start).alias("back"))).alias("peak"))
+            .select("uid", "events", "activities", F.col("peak.held").alias("peak_events"), F.timestamp_micros(-F.col("peak.back")).alias("peak_start")))

@@ -17,6 +17,9 @@ about ``rows_per_bucket`` rows, whatever the scale, and ``TimeBuckets`` sets the
 the row count, so what a task sorts does not grow with the input.  The scan's order must be a total order
 (unique per row) that sorts rows of an earlier bucket first, e.g. ``(arrival_ts, partition,
 offset)`` with buckets cut from ``arrival_ts``.  Keys must not be null.
+
+Where most keys have few rows, the summary is nearly as large as the data.  ``split_busy`` leaves such
+keys in one piece, so that nothing is carried for them, and has only busy ones cut.
 """
 
 from __future__ import annotations
@@ -64,10 +67,12 @@ class Scan:
 
 @dataclass(frozen=True)
 class TimeBuckets:
-    """A bucket column and the number of ``tasks`` that its scans are dealt to (None: as the session decides)."""
+    """A bucket column, the number of ``tasks`` that its scans are dealt to (None: as the session decides)
+    and about how many ``rows`` a bucket holds.  With None for a column, keys are not cut at all."""
 
-    column: Column
+    column: Column | None
     tasks: int | None = None
+    rows: int | None = None
 
 
 def tasks_for(rows: int) -> int | None:
@@ -80,6 +85,35 @@ def deal(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
 
 
+def is_cut(bucket: Column | str | TimeBuckets) -> bool:
+    """Whether scans with ``bucket`` cut the rows of a key."""
+    return not isinstance(bucket, TimeBuckets) or bucket.column is not None
+
+
+def pieces(keys: list[str], bucket: Column | str | TimeBuckets) -> list[str]:
+    """The columns that tell apart what scans with ``bucket`` sort in one piece."""
+    return [*keys, BUCKET] if is_cut(bucket) else list(keys)
+
+
+def split_busy(df: DataFrame, key: str, bucket: Column | str | TimeBuckets) -> list[tuple[DataFrame, Column | str | TimeBuckets]]:
+    """``df`` in parts, each with the buckets for its scans: first keys left in one piece, then busy ones, cut at ``bucket``.
+
+    A key is busy if its rows would fill a quarter of a task.  The sketch that finds such keys tracks a
+    few for each task of the scan and cannot miss one that would fill a whole task.  Rows without a key or an
+    ``arrival_ts`` are left out.  If ``bucket`` does not say how many rows it holds, all keys are cut.
+    """
+    if not isinstance(bucket, TimeBuckets) or not bucket.rows:
+        return [(df, bucket)]
+    tracked = min(1_000_000, 1_000 + 10 * (bucket.tasks or 0))
+    top = F.call_function("approx_top_k", F.col(key), F.lit(tracked), F.lit(tracked))
+    found = df.where(F.col(key).isNotNull()).agg(F.filter(top, lambda k: k["count"] > bucket.rows // 8)["item"].alias("keys")).first()["keys"]
+    rows, whole = df.where(F.col("arrival_ts").isNotNull()), TimeBuckets(None, bucket.tasks)
+    if not found:
+        return [(rows.where(F.col(key).isNotNull()), whole)]
+    is_busy = F.col(key).isin(found)
+    return [(rows.where(~is_busy), whole), (rows.where(is_busy), bucket)]
+
+
 def plan_time_buckets(df: DataFrame, ts_col: str = "arrival_ts", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                       split_ties: bool = False) -> Column:
     """A bucket-number column that cuts ``ts_col`` where about ``rows_per_bucket`` rows have gone by.
@@ -135,42 +169,81 @@ def _searched(cuts: list[tuple[int, int, int]], row: Column) -> Column:
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= row, at + step).otherwise(at))
 
 
+def place(df: DataFrame, keys: list[str], bucket: Column | str | TimeBuckets, repartition: bool = True) -> DataFrame:
+    """``df`` with its time bucket, hash-partitioned by ``keys`` and, if these are cut, the bucket."""
+    column, tasks = (bucket.column, bucket.tasks) if isinstance(bucket, TimeBuckets) else (bucket, None)
+    if column is None:
+        column = F.lit(0).cast("bigint")
+    if isinstance(column, str):
+        d = df if column == BUCKET else df.withColumn(BUCKET, F.col(column))
+    else:
+        d = df.withColumn(BUCKET, column)
+    # The join of a scan would infer these not-null filters and push them into one branch only;
+    # stating them up front keeps both branches identical, so the exchange is computed once and
+    # reused by the summary.
+    d = d.where(F.col(BUCKET).isNotNull())
+    for k in keys:
+        d = d.where(F.col(k).isNotNull())
+    return deal(d, tasks, *pieces(keys, bucket)) if repartition else d
+
+
 def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Column | str | TimeBuckets,
                  scans: list[Scan], dedupe_on: list[str] | None = None,
                  repartition: bool = True) -> DataFrame:
     """``df`` plus one column per ``Scan``, computed per ``keys`` in ``order``.
 
     ``bucket`` is a bucket expression (see ``plan_time_buckets``), alone or with a number of tasks
-    (``TimeBuckets``), or the name of a column that already holds one.  ``dedupe_on`` lists columns that, with the keys and bucket, identify a
+    (``TimeBuckets``, which may also leave keys in one piece), or the name of a column that already holds one.  ``dedupe_on`` lists columns that, with the keys and bucket, identify a
     record whose copies are identical rows: copies are dropped right after the exchange, without a
     shuffle of their own.  Pass
     ``repartition=False`` when ``df`` is already hash-partitioned by ``keys`` and the bucket column
     (for example the output of an earlier scan with the same keys).
     """
-    tasks = None
-    if isinstance(bucket, TimeBuckets):
-        bucket, tasks = bucket.column, bucket.tasks
-    if isinstance(bucket, str):
-        d = df if bucket == BUCKET else df.withColumn(BUCKET, F.col(bucket))
-    else:
-        d = df.withColumn(BUCKET, bucket)
-    part = list(keys) + [BUCKET]
-    # The join below would infer these not-null filters and push them into one branch only;
-    # stating them up front keeps both branches identical, so the exchange is computed once and
-    # reused by the summary.
-    d = d.where(F.col(BUCKET).isNotNull())
-    for k in keys:
-        d = d.where(F.col(k).isNotNull())
-    if repartition or dedupe_on:
-        if repartition:
-            d = deal(d, tasks, *part)
-        if dedupe_on:
-            # Copies are identical rows: a hash distinct, clustered by the exchange above.
-            d = d.distinct()
+    part = pieces(keys, bucket)
+    d = place(df, keys, bucket, repartition)
+    if dedupe_on:
+        # Copies are identical rows: a hash distinct, clustered by the exchange above.
+        d = d.distinct()
 
     # Values are materialised as columns once, so summary and finishing window share them.
     vals = {s.name: f"_v_{i}" for i, s in enumerate(scans)}
     d = d.select("*", *[s.value.alias(vals[s.name]) for s in scans])
+    if is_cut(bucket):
+        tasks = bucket.tasks if isinstance(bucket, TimeBuckets) else None
+        j = d.join(_carry(d, keys, order, scans, vals, tasks), on=part, how="inner")
+    else:
+        j = d.select("*", *[F.lit(None).alias("_c" + v) for v in vals.values()])
+    inside = Window.partitionBy(*part).orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prior = inside.rowsBetween(Window.unboundedPreceding, -1)
+    later = (Window.partitionBy(*part).orderBy(*[(F.col(o) if isinstance(o, str) else o).desc() for o in order])
+             .rowsBetween(Window.unboundedPreceding, -1))
+    outs = []
+    for s in scans:
+        v = F.col(vals[s.name])
+        c = F.col("_c" + vals[s.name])
+        if s.kind == "sum":
+            o = F.coalesce(c, F.lit(0)) + F.coalesce(F.sum(v).over(upto), F.lit(0))
+        elif s.kind == "sum_before":
+            o = F.coalesce(c, F.lit(0)) + F.coalesce(F.sum(v).over(prior), F.lit(0))
+        elif s.kind == "max":
+            o = F.greatest(c, F.max(v).over(upto))
+        elif s.kind == "max_before":
+            o = F.greatest(c, F.max(v).over(prior))
+        elif s.kind == "min_after":
+            o = F.least(c, F.min(v).over(later))
+        else:
+            o = F.coalesce(F.last(v, ignorenulls=True).over(upto), c)
+        outs.append(o.alias(s.name))
+    keep = [c for c in df.columns if c not in {s.name for s in scans}]
+    if BUCKET not in keep:
+        keep.append(BUCKET)
+    return j.select(*keep, *outs)
+
+
+def _carry(d: DataFrame, keys: list[str], order: list[Column], scans: list[Scan], vals: dict[str, str], tasks: int | None) -> DataFrame:
+    """Per ``keys`` and bucket, what all earlier (or later) buckets of the key add up to for each scan."""
+    part = [*keys, BUCKET]
     order_struct = F.struct(*order)
 
     summary_aggs = []
@@ -207,32 +280,4 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
         else:
             c = F.last(v, ignorenulls=True).over(before)
         carry_cols.append(c.alias("_c" + vals[s.name]))
-    carry = summary.select(*part, *carry_cols)
-
-    j = d.join(carry, on=part, how="inner")
-    inside = Window.partitionBy(*part).orderBy(*order)
-    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prior = inside.rowsBetween(Window.unboundedPreceding, -1)
-    later = (Window.partitionBy(*part).orderBy(*[(F.col(o) if isinstance(o, str) else o).desc() for o in order])
-             .rowsBetween(Window.unboundedPreceding, -1))
-    outs = []
-    for s in scans:
-        v = F.col(vals[s.name])
-        c = F.col("_c" + vals[s.name])
-        if s.kind == "sum":
-            o = F.coalesce(c, F.lit(0)) + F.coalesce(F.sum(v).over(upto), F.lit(0))
-        elif s.kind == "sum_before":
-            o = F.coalesce(c, F.lit(0)) + F.coalesce(F.sum(v).over(prior), F.lit(0))
-        elif s.kind == "max":
-            o = F.greatest(c, F.max(v).over(upto))
-        elif s.kind == "max_before":
-            o = F.greatest(c, F.max(v).over(prior))
-        elif s.kind == "min_after":
-            o = F.least(c, F.min(v).over(later))
-        else:
-            o = F.coalesce(F.last(v, ignorenulls=True).over(upto), c)
-        outs.append(o.alias(s.name))
-    keep = [c for c in df.columns if c not in {s.name for s in scans}]
-    if BUCKET not in keep:
-        keep.append(BUCKET)
-    return j.select(*keep, *outs)
+    return summary.select(*part, *carry_cols)

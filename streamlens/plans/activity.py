@@ -100,7 +100,7 @@ def activity_action_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_peak_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most events within any 10 seconds, to spot automated users."""
     raw = topic(spark, data_dir, "activity_log")
-    return audience.peak_pace(records.parse_activity(raw), arrival_buckets(raw, split_ties=False))
+    return audience.peak_pace(records.parse_activity(raw, dedupe=False), arrival_buckets(raw, split_ties=False))
 
 
 # ---------------------------------------------------------------- SQL stating each result (DuckDB)

@@ -37,4 +37,4 @@ def arrival_buckets(raw: DataFrame, rows_per_bucket: int | None = None, split_ti
     records, rows = raw.agg(F.count("*"), F.count("*") if rows_each is None else F.sum(rows_each)).first()
     if rows and rows > records:
         rows_per_bucket = max(1, rows_per_bucket * records // rows)
-    return TimeBuckets(plan_time_buckets(raw, "arrival_ts", rows_per_bucket, split_ties), tasks_for(rows or 0))
+    return TimeBuckets(plan_time_buckets(raw, "arrival_ts", rows_per_bucket, split_ties), tasks_for(rows or 0), rows_per_bucket)

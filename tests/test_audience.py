@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import audience, windows
 from streamlens.operators.log_entries import component_health
+from streamlens.operators.ordered import TimeBuckets, is_cut, split_busy
 from tests.conftest import rows
 
 START = datetime(2026, 5, 4, tzinfo=timezone.utc)
@@ -31,6 +32,16 @@ def test_pace_counts_half_open_spans_and_equal_times(spark):
     assert rows(got) == [("", 1, 1, 1, 3.0), ("a", 8, 2, 3, 10.0)]
 
 
+def test_pace_is_the_same_for_users_in_one_piece_and_busy_ones(spark):
+    events = [(at, uid, "x" if at % 3 else None, 1) for uid in ("busy", "b") for at in (0, 4, 8, 11, 13, 30, 39.999999, 40)]
+    events = _events(spark, [*events, *[(60 + at, "busy", "y", 1) for at in range(12)], (1, None, "x", 1), (2, "", "", 1)])
+    cut = TimeBuckets(_bucket(), None, rows=80)  # users with more than 10 events are busy; copies count
+    for copies in (events, events.union(events.where("uid = 'busy'"))):
+        assert [(part.select("uid").distinct().count(), is_cut(b)) for part, b in split_busy(copies, "uid", cut)] == [(2, False), (1, True)]
+        assert rows(_seconds(audience.peak_pace(copies, cut), "peak_start")) == [("", 1, 1, 1, 2.0), ("b", 8, 2, 4, 4.0), ("busy", 20, 3, 10, 60.0)]
+    assert rows(audience.peak_pace(events.where("false"), cut)) == []
+
+
 def test_paths_begin_and_end_with_null(spark):
     events = _events(spark, [(0, "a", "x", 1), (1, "a", "x", 1), (2, "a", "x", 3), (2, "b", "x", 3)])
     assert rows(audience.action_steps(events.union(events), _bucket())) == [

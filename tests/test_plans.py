@@ -100,3 +100,8 @@ def test_totals_carried_by_a_scan_are_dealt_like_its_rows(spark, large_topics, j
 ])
 def test_users_are_dealt_like_the_rows_of_the_scan(spark, large_topics, job):
     assert {tasks for keys, tasks in _exchanges(spark, job, large_topics) if "uid#" in keys} == {"3"}
+
+
+def test_paces_deal_out_events_once(spark, large_topics):
+    (keys, tasks), = _exchanges(spark, activity.user_peak_pace, large_topics)
+    assert re.fullmatch(r"uid#\d+", keys) and tasks == "3"
