activity_action_paths: cut only busy users and look back only

Symptom: activity_action_paths wrote 265 MB of shuffle and read 335 MB for 0.04 GB of input.
Evidence: Every user was cut into time buckets, so the events before and after each bucket were summarised, dealt out by user and joined back. With few events a user these summaries were as large as the events.
Fix: Only busy users are cut; for all others nothing is carried and steps are counted where the events lie. The scan looks back only, which also shows copies of a record; how many users left after an action type follows from the steps into it and on from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 651 s, shuffle 3.10 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.21 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 306 -> 169 MB; at 6 GB of input CPU 4494 -> 2365 s, shuffle 22.12 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 8.12 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 934 -> 609 s, shuffle 3.10 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 306 -> 169 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions import span_start
 from streamlens.operators.ordered import BUCKET, Scan, TimeBuckets, deal, is_cut, ordered_scan, pieces, place, split_busy
-from streamlens.sources.topics import ARRIVAL_ORDER, RECORD_KEY, arrival_order
+from streamlens.sources.topics import ARRIVAL_ORDER, arrival_order
 
 
 def hourly_audience(events: DataFrame) -> DataFrame:
@@ -28,18 +28,29 @@ def action_steps(events: DataFrame, bucket: Column | str | TimeBuckets) -> DataF
     """How often one action type follows another, per activity: ``aid, from_type, to_type, steps, users``.
 
     A user enters an activity with a step from null and leaves it, after the last event, with one to null.
+    ``events`` may hold copies of a record.
     """
+    steps = (reduce(DataFrame.unionByName, [_user_steps(part, cut) for part, cut in split_busy(events, "uid", bucket)])
+             .groupBy("aid", "from_type", "to_type").agg(F.sum("n").alias("steps"), F.count("*").alias("users")))
+    # Who came to an action type and did not go on from it left after it, which each user does once.
+    row = lambda start, end, n, users: F.struct(start.alias("from_type"), end.alias("to_type"), n.alias("steps"), users.alias("users"))
+    start, end, n, left = F.col("from_type"), F.col("to_type"), F.col("steps"), F.lit(None).cast("int")
+    return (steps.select("aid", F.inline(F.array(row(start, end, n, F.col("users")), row(end, left, n, n), row(start, left, -n, -n))))
+            .groupBy("aid", "from_type", "to_type").agg(F.sum("steps").alias("steps"), F.sum("users").alias("users")).where("steps > 0"))
+
+
+def _user_steps(events: DataFrame, bucket: Column | str | TimeBuckets) -> DataFrame:
+    """Each user's ``n`` steps to an action type from the one before; users are all cut at ``bucket``, or all left in one piece."""
     event = F.struct(*ARRIVAL_ORDER, "type")
-    scanned = ordered_scan(events.select("aid", "uid", "type", *ARRIVAL_ORDER), ["aid", "uid"], arrival_order(), bucket,
-                           [Scan("_before", "max_before", event), Scan("_after", "min_after", event)], dedupe_on=RECORD_KEY)
-    step = F.struct(F.col("_before.type").alias("from_type"), F.col("type").alias("to_type"))
-    leave = F.struct(F.col("type").alias("from_type"), F.lit(None).cast("int").alias("to_type"))
-    steps = scanned.select("aid", "uid", BUCKET, F.explode(F.when(F.col("_after").isNull(), F.array(step, leave)).otherwise(F.array(step))).alias("s"))
-    # Counted where the scan left them, so that only few rows of a very active user move on.
-    counted = steps.groupBy("aid", "uid", BUCKET, "s.from_type", "s.to_type").agg(F.count("*").alias("n"))
+    scanned = ordered_scan(events.select("aid", "uid", "type", *ARRIVAL_ORDER), ["aid", "uid"], arrival_order(), bucket, [Scan("_before", "max_before", event)])
+    # A copy of a record comes right after it.  Steps are counted where the scan left them, so that only
+    # few rows of a very active user move on.
+    counted = (scanned.where(~F.col("_before").eqNullSafe(event))
+               .groupBy(*pieces(["aid", "uid"], bucket), F.col("_before.type").alias("from_type"), F.col("type").alias("to_type")).agg(F.count("*").alias("n")))
+    if not is_cut(bucket):
+        return counted
     tasks = bucket.tasks if isinstance(bucket, TimeBuckets) else None
-    return (deal(counted, tasks, "aid", "uid").groupBy("aid", "from_type", "to_type", "uid").agg(F.sum("n").alias("n"))
-            .groupBy("aid", "from_type", "to_type").agg(F.sum("n").alias("steps"), F.count("*").alias("users")))
+    return deal(counted, tasks, "aid", "uid").groupBy("aid", "from_type", "to_type", "uid").agg(F.sum("n").alias("n"))
 
 
 def peak_pace(events: DataFrame, bucket: Column | str | TimeBuckets, seconds: int = 10) -> DataFrame:

@@ -48,6 +48,16 @@ def test_paths_begin_and_end_with_null(spark):
         ("x", 1, 1, 1, 1), ("x", 1, 3, 1, 1), ("x", 3, None, 2, 2), ("x", None, 1, 1, 1), ("x", None, 3, 1, 1)]
 
 
+def test_paths_are_the_same_for_users_in_one_piece_and_busy_ones(spark):
+    walks = [(at, uid, "x", kind) for uid in ("busy", "b") for at, kind in enumerate((1, 1, 2, 1, 2))]
+    events = _events(spark, [*walks, *[(60 + at, "busy", "y", 1) for at in range(12)], (1, None, "x", 1), (1, "b", None, 1)])
+    cut = TimeBuckets(_bucket(), None, rows=80)  # users with more than 10 events are busy
+    assert rows(audience.action_steps(events.union(events.where("uid = 'busy'")), cut)) == [
+        ("x", 1, 1, 2, 2), ("x", 1, 2, 4, 2), ("x", 2, 1, 2, 2), ("x", 2, None, 2, 2), ("x", None, 1, 2, 2),
+        ("y", 1, 1, 11, 1), ("y", 1, None, 1, 1), ("y", None, 1, 1, 1)]
+    assert rows(audience.action_steps(events.where("false"), cut)) == []
+
+
 def test_silence_is_more_than_the_limit(spark):
     events = _events(spark, [(0, "a", "", 0), (10, "a", "", 0), (20.000001, "a", "", 0), (15, "b", "", 0)])
     keyed = events.withColumnRenamed("uid", "key")

@@ -102,6 +102,7 @@ def test_users_are_dealt_like_the_rows_of_the_scan(spark, large_topics, job):
     assert {tasks for keys, tasks in _exchanges(spark, job, large_topics) if "uid#" in keys} == {"3"}
 
 
-def test_paces_deal_out_events_once(spark, large_topics):
-    (keys, tasks), = _exchanges(spark, activity.user_peak_pace, large_topics)
-    assert re.fullmatch(r"uid#\d+", keys) and tasks == "3"
+@pytest.mark.parametrize("job, dealt_by", [(activity.user_peak_pace, r"uid#\d+"), (activity.activity_action_paths, r"aid#\d+, uid#\d+")])
+def test_events_of_users_are_dealt_out_once(spark, large_topics, job, dealt_by):
+    (keys, tasks), = [found for found in _exchanges(spark, job, large_topics) if "uid#" in found[0]]
+    assert re.fullmatch(dealt_by, keys) and tasks == "3"
