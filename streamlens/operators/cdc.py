@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.ordered import BUCKET, Scan, TimeBuckets, deal, ordered_scan
-from streamlens.sources.topics import distinct_records
+from streamlens.sources.topics import RECORD_KEY, distinct_records
 
 KEPT_TYPES = ("insert", "update", "delete")
 ELEMENT_SCHEMA = "struct<a_id:string,a_name:string>"
@@ -162,7 +162,8 @@ def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str | T
     are merged into one stream per id, changes first at equal arrival time, and an ordered scan
     carries the last change (a delete carries "absent") forward to each event.  Hot ids are split
     over time buckets; events are shuffled once, and copies of an event are dropped right after
-    that exchange.  Later changes never revise earlier events.
+    that exchange.  Later changes never revise earlier events.  ``events`` may lack partition and offset
+    where only their other columns matter; events that agree in these then count as one.
 
     With ``look_ahead``, ``next_named`` holds the first change after the event that gives its id a
     name (``arrival_ts`` and ``aname``, among others), null if none does.  The scan's time bucket comes last.
@@ -174,7 +175,8 @@ def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str | T
                            F.col("aname")).alias("_change")))
     ev_cols = [c for c in events.columns if c not in (key, "arrival_ts", "kafka_partition",
                                                       "kafka_offset")]
-    ev = events.select(key, "arrival_ts", "kafka_partition", "kafka_offset",
+    ids = [c for c in RECORD_KEY if c in events.columns]
+    ev = events.select(key, "arrival_ts", *[F.col(c) if c in ids else F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in RECORD_KEY],
                        F.lit(0).alias("pos"), F.lit(1).alias("_is_event"),
                        F.lit(None).cast("struct<present:boolean,aname:string>").alias("_change"),
                        *ev_cols)
@@ -193,7 +195,7 @@ def enrich_as_of(events: DataFrame, changes: DataFrame, bucket: Column | str | T
         bucket, scans,
         dedupe_on=["_is_event", "kafka_partition", "kafka_offset", "pos"])
     return (scanned.where(F.col("_is_event") == 1)
-            .select(key, "arrival_ts", "kafka_partition", "kafka_offset", *ev_cols,
+            .select(key, "arrival_ts", *ids, *ev_cols,
                     F.when(F.col("_seen.present"), F.col("_seen.aname")).alias("aname"),
                     *(["next_named"] if look_ahead else []), BUCKET))
 

@@ -62,11 +62,14 @@ def dimension_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     return cdc.cdc_dimension(flat.where(F.col("arrival_ts") <= cutoff))
 
 
-def enriched_events(spark: SparkSession, data_dir: str, look_ahead: bool = False, bucket: TimeBuckets | None = None) -> DataFrame:
-    """Every activity event with the activity name known when it arrived, plus its aid and type."""
+EVENT_FIELDS = ("kafka_partition", "kafka_offset", "uid", "type", "time", "province")
+
+
+def enriched_events(spark: SparkSession, data_dir: str, look_ahead: bool = False, bucket: TimeBuckets | None = None,
+                    fields: tuple[str, ...] = EVENT_FIELDS) -> DataFrame:
+    """Every activity event with the activity name known when it arrived, plus its aid, time of arrival and ``fields``."""
     raw_events = topic(spark, data_dir, "activity_log")
-    events = records.parse_activity(raw_events, dedupe=False).select(
-        "aid", "arrival_ts", "kafka_partition", "kafka_offset", "uid", "type", "time", "province")
+    events = records.parse_activity(raw_events, dedupe=False).select("aid", "arrival_ts", *fields)
     flat = _changes_with_copies(spark, data_dir)
     return cdc.enrich_as_of(events, flat, bucket or arrival_buckets(raw_events, split_ties=False), look_ahead=look_ahead)
 
@@ -94,7 +97,8 @@ def enrich_miss_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_activity_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per (name known at arrival, type); unnamed events form the null group."""
     bucket = arrival_buckets(topic(spark, data_dir, "activity_log"), split_ties=False)
-    return cdc.users_per_name(enriched_events(spark, data_dir, bucket=bucket), bucket.tasks)
+    # Users count once however often they come, so records need not be told apart.
+    return cdc.users_per_name(enriched_events(spark, data_dir, bucket=bucket, fields=("uid", "type")), bucket.tasks)
 
 
 # ---------------------------------------------------------------- SQL stating each result (DuckDB)

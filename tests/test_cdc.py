@@ -76,3 +76,15 @@ def test_dimension_versions_and_enrichment(spark):
     out = cdc.enrich_as_of(events, changes, plan_time_buckets(events, "arrival_ts", 2))
     assert rows(out, ["kafka_offset", "aname"]) == [
         (5, None), (10, "Launch"), (25, "Sale"), (35, "Sale"), (45, None), (55, "Back"), (99, None)]
+
+
+def test_users_per_name_need_no_record_ids(spark):
+    changes = cdc.cdc_flatten(_feed(spark))
+    visits = [(5, "A1", "u1"), (10, "A1", "u1"), (10, "A1", "u1"), (11, "A1", "u1"), (11, "A1", "u2"), (25, "A1", "u1"), (55, "A1", ""), (15, "2", "u1"), (16, None, "u1"), (17, "2", None)]
+    events = spark.createDataFrame([(0, n, T0 + timedelta(seconds=at), aid, uid, 1) for n, (at, aid, uid) in enumerate(visits)],
+                                   "kafka_partition int, kafka_offset bigint, arrival_ts timestamp, aid string, uid string, type int")
+    bucket = plan_time_buckets(events, "arrival_ts", 2)
+    for given in (events, events.union(events), events.drop("kafka_partition", "kafka_offset")):
+        named = cdc.enrich_as_of(given, changes, bucket)
+        assert ("kafka_offset" in named.columns) == ("kafka_offset" in given.columns)
+        assert rows(cdc.users_per_name(named)) == [("Back", 1, 1), ("Launch", 1, 2), ("Sale", 1, 1), ("Two", 1, 2), (None, 1, 1)]

@@ -106,3 +106,8 @@ def test_users_are_dealt_like_the_rows_of_the_scan(spark, large_topics, job):
 def test_events_of_users_are_dealt_out_once(spark, large_topics, job, dealt_by):
     (keys, tasks), = [found for found in _exchanges(spark, job, large_topics) if "uid#" in found[0]]
     assert re.fullmatch(dealt_by, keys) and tasks == "3"
+
+
+def test_users_per_name_shuffle_only_the_fields_in_use(spark, large_topics):
+    plan = _plan(spark, cdc.named_activity_users, large_topics)
+    assert "uid#" in plan and "province#" not in plan and "ReusedExchange" in plan
